@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from sentiflow.settings import CLASS_NAMES, MAX_TOKENS, TOKEN_PATTERN, WHITESPACE_CLASS
 
@@ -62,7 +63,7 @@ def valid_class(label_id) -> Column:
     return _col(label_id).isNotNull() & _col(label_id).between(0, len(CLASS_NAMES) - 1)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC composition (vectorised over an Arrow batch)."""
     return texts.map(lambda s: None if s is None else unicodedata.normalize("NFC", s))

@@ -68,3 +68,47 @@ def commit_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
             .when(F.col("has_prev") & (F.col("committed_offset") < F.col("prev_offset")), F.lit("backwards")))
     return (j.withColumn("kind", kind).filter(F.col("kind").isNotNull())
             .select(*cm.COMMIT_KEY, "committed_at", "committed_offset", "kind"))
+
+
+# Reference SQL (DuckDB dialect) of the consumer jobs above.
+
+RESUME_POINTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+b AS (SELECT topic, "partition", min("offset") AS log_start FROM r GROUP BY ALL),
+c AS (SELECT topic, "partition", committed_offset,
+             row_number() OVER (PARTITION BY topic, "partition"
+                                ORDER BY committed_at DESC, committed_offset DESC) AS rk
+      FROM offset_commits WHERE group_id = 'trainer'),
+s AS (SELECT b.topic, b."partition", greatest(coalesce(c.committed_offset, b.log_start), b.log_start) AS start
+      FROM b LEFT JOIN c ON b.topic = c.topic AND b."partition" = c."partition" AND c.rk = 1)
+SELECT r.topic, r."partition", r."offset", r.key, r.value, r.ts
+FROM r JOIN s ON r.topic = s.topic AND r."partition" = s."partition" WHERE r."offset" >= s.start
+"""
+
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+b AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end FROM r GROUP BY ALL),
+c AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                   ORDER BY committed_at DESC, committed_offset DESC) AS rk
+      FROM offset_commits),
+j AS (SELECT c.group_id, c.topic, c."partition", c.committed_offset, b.log_end,
+             greatest(c.committed_offset, b.log_start) AS f
+      FROM c JOIN b ON c.topic = b.topic AND c."partition" = b."partition" WHERE c.rk = 1)
+SELECT group_id, topic, "partition", committed_offset, log_end, greatest(log_end - f, 0) AS lag,
+       (SELECT count(*) FROM r WHERE r.topic = j.topic AND r."partition" = j."partition"
+                                 AND r."offset" >= j.f) AS remaining
+FROM j
+"""
+
+COMMIT_ANOMALIES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+b AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end FROM r GROUP BY ALL),
+c AS (SELECT DISTINCT group_id, topic, "partition", committed_at, committed_offset FROM offset_commits),
+l AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                            ORDER BY committed_at, committed_offset) AS prev FROM c),
+k AS (SELECT l.*, CASE WHEN committed_offset > log_end THEN 'past_end'
+                       WHEN committed_offset < log_start THEN 'below_start'
+                       WHEN committed_offset < prev THEN 'backwards' END AS kind
+      FROM l JOIN b ON l.topic = b.topic AND l."partition" = b."partition")
+SELECT group_id, topic, "partition", committed_at, committed_offset, kind FROM k WHERE kind IS NOT NULL
+"""

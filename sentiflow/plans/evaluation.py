@@ -159,3 +159,65 @@ def model_weight_diff(spark: SparkSession, tables_dir: str, model_a: str = "ft-2
     # The ranked side holds at most ``top`` rows, so it is the one broadcast.
     return F.broadcast(ranked).join(vocab, "token_id", "left").select(
         "rank", "token_id", "token", "class_id", "weight_a", "weight_b", "delta")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) of the jobs
+# above. ``scored`` holds the distinct labelled test examples with the logits of
+# model 'ft-2026-12': the start id, the ids of the first 30 tokens (3 when not
+# in the vocabulary) and the end id, each adding its weights.
+
+_SCORED_TEST_CTE = r"""
+WITH d AS (SELECT DISTINCT ON (example_id) example_id, label_id, coalesce(text, '') AS text
+           FROM feedback WHERE split = 'test' AND label_id BETWEEN 0 AND 2),
+t AS (SELECT example_id, unnest(regexp_extract_all(text, '[^ \t\n\r]+')[1:30]) AS tok FROM d),
+ids AS (SELECT t.example_id, coalesce(v.token_id, 3) AS token_id FROM t LEFT JOIN vocab v ON v.token = t.tok
+        UNION ALL SELECT example_id, 0 FROM d
+        UNION ALL SELECT example_id, 2 FROM d),
+w AS (SELECT token_id, sum(weight) FILTER (WHERE class_id = 0) AS w0,
+             sum(weight) FILTER (WHERE class_id = 1) AS w1, sum(weight) FILTER (WHERE class_id = 2) AS w2
+      FROM weights WHERE model_id = 'ft-2026-12' GROUP BY token_id),
+l AS (SELECT ids.example_id, coalesce(sum(w0), 0) AS l0, coalesce(sum(w1), 0) AS l1,
+             coalesce(sum(w2), 0) AS l2
+      FROM ids LEFT JOIN w ON ids.token_id = w.token_id GROUP BY ids.example_id),
+scored AS (SELECT d.example_id, d.label_id, l0, l1, l2,
+                  CASE WHEN l0 >= l1 AND l0 >= l2 THEN 0 WHEN l1 >= l2 THEN 1 ELSE 2 END AS pred
+           FROM d JOIN l ON d.example_id = l.example_id)
+"""
+
+TEST_CONFUSION_SQL = _SCORED_TEST_CTE + """
+SELECT label_id AS gt, pred, count(*) AS n FROM scored GROUP BY ALL
+"""
+
+TEST_MISCLASSIFIED_SQL = _SCORED_TEST_CTE + """
+SELECT example_id, label_id AS gt, pred,
+       exp([l0, l1, l2][pred + 1]) / (exp(l0) + exp(l1) + exp(l2)) AS confidence
+FROM scored WHERE pred <> label_id
+"""
+
+TEST_CALIBRATION_SQL = _SCORED_TEST_CTE + """,
+c AS (SELECT *, exp([l0, l1, l2][pred + 1]) / (exp(l0) + exp(l1) + exp(l2)) AS conf FROM scored)
+SELECT CAST(least(floor(conf * 10), 9) AS INTEGER) AS bin, count(*) AS n, avg(conf) AS mean_confidence,
+       avg(CASE WHEN pred = label_id THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM c GROUP BY ALL
+"""
+
+TEST_CLASS_REPORT_SQL = _SCORED_TEST_CTE + """,
+cm AS (SELECT label_id AS gt, pred, count(*) AS n FROM scored GROUP BY ALL),
+cls AS (SELECT gt AS k FROM cm UNION SELECT pred FROM cm),
+pc AS (SELECT k, sum(n) FILTER (WHERE gt = k AND pred = k) AS tp,
+              sum(n) FILTER (WHERE pred = k) AS predicted, sum(n) FILTER (WHERE gt = k) AS support
+       FROM cls, cm GROUP BY k),
+m AS (SELECT k, coalesce(support, 0) AS support,
+             CASE WHEN coalesce(predicted, 0) = 0 THEN 0.0 ELSE coalesce(tp, 0) / predicted END AS p,
+             CASE WHEN coalesce(support, 0) = 0 THEN 0.0 ELSE coalesce(tp, 0) / support END AS r,
+             CASE WHEN coalesce(support, 0) + coalesce(predicted, 0) = 0 THEN 0.0
+                  ELSE 2.0 * coalesce(tp, 0) / (coalesce(support, 0) + coalesce(predicted, 0)) END AS f
+      FROM pc),
+tot AS (SELECT sum(support) AS n, sum(p * support) / sum(support) AS wp, sum(r * support) / sum(support) AS wr,
+               sum(f * support) / sum(support) AS wf, avg(p) AS mp, avg(r) AS mr, avg(f) AS mf FROM m),
+acc AS (SELECT avg(CASE WHEN pred = label_id THEN 1.0 ELSE 0.0 END) AS a FROM scored)
+SELECT CAST(k AS VARCHAR) AS class_name, p AS precision, r AS recall, f AS f1, support FROM m
+UNION ALL SELECT 'macro', mp, mr, mf, n FROM tot
+UNION ALL SELECT 'weighted', wp, wr, wf, n FROM tot
+UNION ALL SELECT 'accuracy', a, a, a, n FROM tot, acc
+"""

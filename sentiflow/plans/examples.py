@@ -143,3 +143,77 @@ def shuffle_split(spark: SparkSession, tables_dir: str, split: str = "test", see
     """A seeded random order of a split's distinct examples as dense positions."""
     d = ex.select_split(_distinct(spark, tables_dir), split).select("example_id")
     return shuffle_rows(d, seed, "example_id", "row_idx")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) of the jobs above.
+
+QUARANTINE_REASONS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (example_id) *,
+                  lower(regexp_replace(label, '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g')) AS nl
+           FROM feedback),
+r AS (SELECT example_id, split,
+             CASE WHEN text IS NULL THEN 'null_text'
+                  WHEN regexp_full_match(text, '[ \t\n\r]*') THEN 'blank_text'
+                  WHEN label_id IS NULL OR label_id NOT BETWEEN 0 AND 2 THEN 'bad_label_id'
+                  WHEN label IS NULL THEN 'null_label'
+                  WHEN nl <> ['negative', 'neutral', 'positive'][label_id + 1] THEN 'label_mismatch'
+             END AS reason
+      FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+LABEL_FORMS_PER_SPLIT_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (example_id) *,
+                  lower(regexp_replace(label, '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g')) AS nl
+           FROM feedback)
+SELECT split, count(*) AS n,
+       count(*) FILTER (WHERE label IS NULL) AS null_label,
+       count(*) FILTER (WHERE label_id IS NULL OR label_id NOT BETWEEN 0 AND 2) AS bad_label_id,
+       count(*) FILTER (WHERE label IS NOT NULL AND nl IN ('negative', 'neutral', 'positive')
+                        AND label <> nl) AS variant_form,
+       count(*) FILTER (WHERE label IS NOT NULL AND label_id BETWEEN 0 AND 2
+                        AND nl <> ['negative', 'neutral', 'positive'][label_id + 1]) AS mismatch
+FROM d GROUP BY split
+"""
+
+SHARED_TEXTS_SQL = """
+WITH d AS (SELECT DISTINCT ON (example_id) * FROM feedback WHERE text IS NOT NULL)
+SELECT text, count(*) AS n_examples, count(DISTINCT split) AS n_splits,
+       count(DISTINCT label_id) AS n_label_ids
+FROM d GROUP BY text HAVING count(*) >= 2
+"""
+
+TRAIN_TEXT_LEAKAGE_SQL = """
+WITH d AS (SELECT DISTINCT ON (example_id) * FROM feedback),
+tr AS (SELECT DISTINCT text FROM d WHERE split = 'train' AND text IS NOT NULL),
+s AS (SELECT * FROM (VALUES ('val'), ('test')) AS t(split)),
+x AS (SELECT s.split, d.example_id, d.text IN (SELECT text FROM tr) AS leaked
+      FROM s LEFT JOIN d ON d.split = s.split)
+SELECT split, count(example_id) AS n, count(*) FILTER (WHERE leaked) AS n_in_train,
+       CASE WHEN count(example_id) = 0 THEN 0.0
+            ELSE count(*) FILTER (WHERE leaked) / count(example_id) END AS share
+FROM x GROUP BY split
+"""
+
+CLASS_MIX_SQL = """
+WITH d AS (SELECT DISTINCT ON (example_id) * FROM feedback),
+c AS (SELECT split, label_id, count(*) AS n FROM d GROUP BY ALL)
+SELECT split, label_id, n, n / sum(n) OVER (PARTITION BY split) AS share FROM c
+"""
+
+MAJORITY_CLASS_SQL = """
+WITH d AS (SELECT DISTINCT ON (example_id) * FROM feedback WHERE label_id BETWEEN 0 AND 2),
+c AS (SELECT split, label_id, count(*) AS c FROM d GROUP BY ALL),
+r AS (SELECT *, sum(c) OVER (PARTITION BY split) AS n,
+             row_number() OVER (PARTITION BY split ORDER BY c DESC, label_id) AS rk FROM c)
+SELECT split, n, label_id AS majority_class, c / n AS majority_share FROM r WHERE rk = 1
+"""
+
+DISTINCT_EXAMPLES_SQL = """
+SELECT DISTINCT ON (example_id) example_id, split, text, label, label_id FROM feedback
+"""
+
+TRAIN_POSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT example_id FROM feedback WHERE split = 'train')
+SELECT example_id, row_number() OVER (ORDER BY example_id) - 1 AS row_idx FROM d
+"""

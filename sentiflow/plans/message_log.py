@@ -234,3 +234,83 @@ def approx_top_tokens(spark: SparkSession, tables_dir: str, topic: str = TRAIN_T
     return (counts.filter(F.col("n") >= F.lit(min_share) * total)
             .select("token", F.col("n").cast("double").alias("approx_n"),
                     total.cast("long").alias("n_total")))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# results of the jobs above; the tests compare each job with its statement.
+
+COUNTS_PER_PARTITION_SQL = """
+SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS n_records,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM messages GROUP BY topic, "partition"
+"""
+
+OFFSET_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
+l AS (SELECT topic, "partition", "offset",
+             coalesce(lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset"), -1) AS prev
+      FROM r)
+SELECT topic, "partition", prev AS after_offset, "offset" AS next_offset,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev - 1 > 0
+"""
+
+PRODUCER_RETRIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value
+           FROM messages),
+l AS (SELECT *, lag(key) OVER w AS pk, lag(value) OVER w AS pv, row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")),
+f AS (SELECT *, coalesce(rn > 1 AND value IS NOT NULL AND value = pv
+                         AND key IS NOT DISTINCT FROM pk, false) AS rep FROM l),
+g AS (SELECT *, max(CASE WHEN NOT rep THEN "offset" END) OVER (
+          PARTITION BY topic, "partition" ORDER BY "offset"
+          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_start FROM f)
+SELECT topic, "partition", "offset", run_start AS original_offset FROM g WHERE rep
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", ts FROM messages),
+l AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM r)
+SELECT topic, "partition", "offset", ts, (epoch_us(pm) - epoch_us(ts)) / 1e6 AS lateness_seconds
+FROM l WHERE ts < pm
+"""
+
+RECORDS_PER_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", ts FROM messages),
+l AS (SELECT *, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm FROM r)
+SELECT topic, make_timestamp(epoch_us(ts) - epoch_us(ts) % 3600000000) AS hour,
+       count(*) AS n_records, count(*) FILTER (WHERE ts < pm) AS n_late
+FROM l GROUP BY ALL
+"""
+
+KEY_SEQUENCE_BREAKS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key
+           FROM messages WHERE key IS NOT NULL),
+b AS (SELECT *, CASE WHEN regexp_full_match(decode(key), '[0-9]{1,18}')
+                     THEN CAST(decode(key) AS BIGINT) END AS batch FROM r),
+l AS (SELECT *, lag(batch) OVER w AS prev_batch, row_number() OVER w AS rn
+      FROM b WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset"))
+SELECT topic, "partition", "offset", prev_batch, batch FROM l
+WHERE rn > 1 AND (batch IS NULL OR NOT coalesce(batch = prev_batch + 1 OR batch = 0, false))
+"""
+
+FIRST_RECORDS_PER_PARTITION_SQL = """
+WITH r AS (SELECT DISTINCT "partition", "offset" FROM messages WHERE topic = 'coursefb.main.train'),
+n AS (SELECT "partition", row_number() OVER (PARTITION BY "partition" ORDER BY "offset") - 1 AS batch_id,
+             "offset" FROM r)
+SELECT "partition", batch_id, "offset" FROM n WHERE batch_id < 250
+"""
+
+EPOCH_REPLAY_SQL = """
+WITH r AS (SELECT DISTINCT "offset" FROM messages
+           WHERE topic = 'coursefb.main.train' AND "partition" = 0),
+n AS (SELECT row_number() OVER (ORDER BY "offset") AS rn, "offset" FROM r),
+p AS (SELECT rn - 1 AS batch_id, "offset" FROM n WHERE rn <= 250),
+m AS (SELECT count(*) AS m FROM p),
+e AS (SELECT range AS epoch FROM range(3))
+SELECT CAST(e.epoch AS INTEGER) AS epoch, p.batch_id, p."offset", e.epoch * m.m + p.batch_id AS step
+FROM p, e, m
+"""

@@ -13,6 +13,12 @@ Record status, the first that applies:
 ``empty`` (null or zero bytes), ``not_utf8``, ``malformed`` (not a JSON object,
 an array field of another JSON type, or an element of the wrong type),
 ``missing_field`` (an array absent or null), ``unequal_lengths``, else ``ok``.
+
+The parsed value is bound once per row (as the argument of a one-element
+``transform``), so the expression may be copied by the optimizer, for example
+into a pushed-down filter, without parsing the JSON once per reference.
+Consumers should still avoid filtering on the status directly; see
+:func:`sentiflow.operators.messages.unpack_examples`.
 """
 
 from __future__ import annotations
@@ -21,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ARRAY_FIELDS = ("sentences", "labels", "label_ids")
-TEXT_FIELDS = ("sentences", "labels")
 
 STATUS_OK = "ok"
 STATUS_EMPTY = "empty"
@@ -47,54 +52,53 @@ def _int_element_ok(e: Column) -> Column:
                & F.try_variant_get(e, "$", "int").isNotNull()))
 
 
-def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status``, ``n_examples`` and the parsed ``sentences``, ``labels`` and ``label_ids``.
-
-    The arrays are filled when the payload is a JSON object with no element of the
-    wrong type (a missing field stays null); they are null for empty, non-UTF-8 and
-    malformed payloads. ``n_examples`` is the common array length for ``ok`` and 0
-    otherwise.
-    """
-    text = F.col(value).cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
-    out = df.withColumn("_v", parsed).withColumn("_utf8", utf8)
-    v = F.col("_v")
+def _checked(raw: Column, v: Column) -> Column:
+    """Struct of status and arrays from the raw bytes and the parsed variant ``v``."""
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    out = out.withColumn("_obj", is_object)
-
-    raw = {f: F.variant_get(v, f"$.{f}", "variant") for f in ARRAY_FIELDS}
-    items = {f: F.try_variant_get(v, f"$.{f}", "array<variant>") for f in ARRAY_FIELDS}
-    present = {f: ~_is_json_null(raw[f]) for f in ARRAY_FIELDS}
-    wrong_type = None
+    wrong_type = F.lit(False)
+    missing = F.lit(False)
     for f in ARRAY_FIELDS:
+        node = F.variant_get(v, f"$.{f}", "variant")
+        items = F.try_variant_get(v, f"$.{f}", "array<variant>")
         check = _int_element_ok if f == "label_ids" else _text_element_ok
-        bad = present[f] & (items[f].isNull() | ~F.forall(items[f], check))
-        wrong_type = bad if wrong_type is None else (wrong_type | bad)
-    missing = None
-    for f in ARRAY_FIELDS:
-        m = ~present[f]
-        missing = m if missing is None else (missing | m)
-    out = out.withColumn("_bad", F.when(F.col("_obj"), wrong_type)).withColumn(
-        "_missing", F.when(F.col("_obj"), missing))
-
-    arrays_ok = F.col("_obj") & ~F.col("_bad")
-    out = (out
-           .withColumn("sentences", F.when(arrays_ok, F.try_variant_get(v, "$.sentences", "array<string>")))
-           .withColumn("labels", F.when(arrays_ok, F.try_variant_get(v, "$.labels", "array<string>")))
-           .withColumn("label_ids", F.when(arrays_ok, F.try_variant_get(v, "$.label_ids", "array<int>"))))
-    sizes_equal = ((F.size("sentences") == F.size("labels"))
-                   & (F.size("labels") == F.size("label_ids")))
-    status = (F.when(F.col(value).isNull() | (F.octet_length(F.col(value)) == 0), F.lit(STATUS_EMPTY))
-              .when(~F.col("_utf8"), F.lit(STATUS_NOT_UTF8))
-              .when(~F.col("_obj") | F.col("_bad"), F.lit(STATUS_MALFORMED))
-              .when(F.col("_missing"), F.lit(STATUS_MISSING))
-              .when(~sizes_equal, F.lit(STATUS_UNEQUAL))
+        present = ~_is_json_null(node)
+        wrong_type = wrong_type | (present & (items.isNull() | ~F.forall(items, check)))
+        missing = missing | ~present
+    readable = is_object & ~wrong_type
+    sentences = F.when(readable, F.try_variant_get(v, "$.sentences", "array<string>"))
+    labels = F.when(readable, F.try_variant_get(v, "$.labels", "array<string>"))
+    label_ids = F.when(readable, F.try_variant_get(v, "$.label_ids", "array<int>"))
+    equal = (F.size(sentences) == F.size(labels)) & (F.size(labels) == F.size(label_ids))
+    status = (F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit(STATUS_EMPTY))
+              .when(~F.is_valid_utf8(raw.cast("string")), F.lit(STATUS_NOT_UTF8))
+              .when(~readable, F.lit(STATUS_MALFORMED))
+              .when(missing, F.lit(STATUS_MISSING))
+              .when(~equal, F.lit(STATUS_UNEQUAL))
               .otherwise(F.lit(STATUS_OK)))
-    out = out.withColumn("status", status)
-    out = out.withColumn("n_examples",
-                         F.when(F.col("status") == STATUS_OK, F.size("sentences")).otherwise(F.lit(0)))
-    return out.drop("_v", "_utf8", "_obj", "_bad", "_missing")
+    n = F.when(status == STATUS_OK, F.size(sentences)).otherwise(F.lit(0))
+    return F.struct(status.alias("status"), n.alias("n_examples"), sentences.alias("sentences"),
+                    labels.alias("labels"), label_ids.alias("label_ids"))
+
+
+def payload(value) -> Column:
+    """Struct ``(status, n_examples, sentences, labels, label_ids)`` of a payload column.
+
+    The arrays are filled when the payload is a JSON object with no element of
+    the wrong type (a missing field stays null); they are null for empty,
+    non-UTF-8 and malformed payloads. ``n_examples`` is the common array length
+    for ``ok`` and 0 otherwise.
+    """
+    raw = F.col(value) if isinstance(value, str) else value
+    text = raw.cast("string")
+    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    return F.element_at(F.transform(F.array(parsed), lambda v: _checked(raw, v)), 1)
+
+
+def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``status``, ``n_examples``, ``sentences``, ``labels`` and ``label_ids``."""
+    cols = [c for c in df.columns if c not in ("status", "n_examples", *ARRAY_FIELDS)]
+    return df.select(*cols, payload(value).alias("_p")).select(
+        *cols, "_p.status", "_p.n_examples", "_p.sentences", "_p.labels", "_p.label_ids")
 
 
 def is_accepted(status: str = "status") -> Column:

@@ -40,9 +40,12 @@ def unpack_examples(classified: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, position, text, label, label_id, ts.
     Records with empty arrays give no rows.
     """
-    ok = classified.filter(is_accepted())
-    zipped = ok.select(*RECORD_KEY, "ts",
-                       F.posexplode(F.arrays_zip("sentences", "labels", "label_ids")).alias("position", "e"))
+    # Exploding a null array gives no rows, so rejected records drop out inside the
+    # generator instead of through a filter on the status, which the optimizer
+    # would push below the projection and evaluate a second time.
+    zipped_arrays = F.when(is_accepted(), F.arrays_zip("sentences", "labels", "label_ids"))
+    zipped = classified.select(*RECORD_KEY, "ts",
+                               F.posexplode(zipped_arrays).alias("position", "e"))
     return zipped.select(*RECORD_KEY, F.col("position").cast("int").alias("position"),
                          F.col("e.sentences").alias("text"), F.col("e.labels").alias("label"),
                          F.col("e.label_ids").alias("label_id"), "ts")
@@ -56,7 +59,8 @@ def scoring_examples(classified: DataFrame) -> DataFrame:
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Rejected records with their reason: topic, partition, offset, reason."""
-    return classified.filter(~is_accepted()).select(*RECORD_KEY, F.col("status").alias("reason"))
+    reason = F.when(~is_accepted(), F.array(F.col("status")))
+    return classified.select(*RECORD_KEY, F.explode(reason).alias("reason"))
 
 
 def decode_key(key: str = "key"):

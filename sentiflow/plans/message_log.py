@@ -204,9 +204,12 @@ def stream_class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def batch_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records per topic and number of examples they carry."""
-    c = _classified(spark, tables_dir).filter(F.col("status") == STATUS_OK)
-    return c.groupBy("topic", F.col("n_examples").cast("int").alias("n_examples")).agg(
-        F.count(F.lit(1)).alias("n_records"))
+    c = _classified(spark, tables_dir)
+    # Counting accepted records per group, instead of filtering on the status
+    # first, keeps the payload check in one place of the plan.
+    per = c.groupBy("topic", F.col("n_examples").cast("int").alias("n_examples")).agg(
+        F.sum((F.col("status") == STATUS_OK).cast("long")).alias("n_records"))
+    return per.filter(F.col("n_records") > 0)
 
 
 def approx_distinct_texts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -47,7 +47,9 @@ def merge_examples(spark: SparkSession, incoming: DataFrame, table_path: str) ->
     else:
         merged = new
     staging = f"{table_path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").partitionBy("split", "id_bucket").parquet(staging)
+    # One task per (split, bucket) writes one file per partition folder.
+    (merged.repartition("split", "id_bucket").write.mode("errorifexists")
+     .partitionBy("split", "id_bucket").parquet(staging))
     (spark.read.parquet(staging).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("split", "id_bucket").parquet(table_path))

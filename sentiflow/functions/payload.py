@@ -14,10 +14,10 @@ Record status, the first that applies:
 an array field of another JSON type, or an element of the wrong type),
 ``missing_field`` (an array absent or null), ``unequal_lengths``, else ``ok``.
 
-The parsed value is bound once per row (as the argument of a one-element
-``transform``), so the expression may be copied by the optimizer, for example
-into a pushed-down filter, without parsing the JSON once per reference.
-Consumers should still avoid filtering on the status directly; see
+The parsed value is its own column, so the checks that read it many times
+stay in generated code and parse the JSON once per row. A filter on the status
+would be pushed below that projection by the optimizer and parse again, so
+consumers drop rejected records inside a generator or an aggregate instead; see
 :func:`sentiflow.operators.messages.unpack_examples`.
 """
 
@@ -40,65 +40,84 @@ def _is_json_null(c: Column) -> Column:
     return c.isNull() | F.is_variant_null(c)
 
 
+# Merged element types (as reported for a whole JSON array) that a text field accepts.
+TEXT_ARRAY_KINDS = ("ARRAY<STRING>", "ARRAY<BIGINT>", "ARRAY<DOUBLE>", "ARRAY<FLOAT>", "ARRAY<VOID>")
+ID_ARRAY_KINDS = ("ARRAY<BIGINT>", "ARRAY<VOID>")
+MIXED_ARRAY_KIND = "ARRAY<VARIANT>"
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
 def _text_element_ok(e: Column) -> Column:
     kind = F.schema_of_variant(e)
     return (e.isNull() | F.is_variant_null(e) | kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT")
             | kind.startswith("DECIMAL"))
 
 
-def _int_element_ok(e: Column) -> Column:
-    return (e.isNull() | F.is_variant_null(e)
-            | ((F.schema_of_variant(e) == F.lit("BIGINT"))
-               & F.try_variant_get(e, "$", "int").isNotNull()))
+def _text_array_ok(node: Column) -> Column:
+    """Strings, numbers or nulls. The merged type settles most arrays; mixed ones are checked per element."""
+    kind = F.schema_of_variant(node)
+    uniform = kind.isin(*TEXT_ARRAY_KINDS) | kind.startswith("ARRAY<DECIMAL")
+    mixed = (kind == MIXED_ARRAY_KIND) & F.forall(
+        F.try_variant_get(node, "$", "array<variant>"), _text_element_ok)
+    return uniform | F.coalesce(mixed, F.lit(False))
 
 
-def _checked(raw: Column, v: Column) -> Column:
-    """Struct of status and arrays from the raw bytes and the parsed variant ``v``."""
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    wrong_type = F.lit(False)
-    missing = F.lit(False)
-    for f in ARRAY_FIELDS:
-        node = F.variant_get(v, f"$.{f}", "variant")
-        items = F.try_variant_get(v, f"$.{f}", "array<variant>")
-        check = _int_element_ok if f == "label_ids" else _text_element_ok
-        present = ~_is_json_null(node)
-        wrong_type = wrong_type | (present & (items.isNull() | ~F.forall(items, check)))
-        missing = missing | ~present
-    readable = is_object & ~wrong_type
-    sentences = F.when(readable, F.try_variant_get(v, "$.sentences", "array<string>"))
-    labels = F.when(readable, F.try_variant_get(v, "$.labels", "array<string>"))
-    label_ids = F.when(readable, F.try_variant_get(v, "$.label_ids", "array<int>"))
-    equal = (F.size(sentences) == F.size(labels)) & (F.size(labels) == F.size(label_ids))
-    status = (F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit(STATUS_EMPTY))
-              .when(~F.is_valid_utf8(raw.cast("string")), F.lit(STATUS_NOT_UTF8))
-              .when(~readable, F.lit(STATUS_MALFORMED))
-              .when(missing, F.lit(STATUS_MISSING))
-              .when(~equal, F.lit(STATUS_UNEQUAL))
-              .otherwise(F.lit(STATUS_OK)))
-    n = F.when(status == STATUS_OK, F.size(sentences)).otherwise(F.lit(0))
-    return F.struct(status.alias("status"), n.alias("n_examples"), sentences.alias("sentences"),
-                    labels.alias("labels"), label_ids.alias("label_ids"))
-
+def _id_array_ok(node: Column) -> Column:
+    """Integers in the 32-bit range or nulls."""
+    kind = F.schema_of_variant(node)
+    ints = F.try_variant_get(node, "$", "array<bigint>")
+    in_range = F.coalesce((F.array_min(ints) >= INT_MIN) & (F.array_max(ints) <= INT_MAX), F.lit(True))
+    return kind.isin(*ID_ARRAY_KINDS) & in_range
 
-def payload(value) -> Column:
-    """Struct ``(status, n_examples, sentences, labels, label_ids)`` of a payload column.
 
-    The arrays are filled when the payload is a JSON object with no element of
-    the wrong type (a missing field stays null); they are null for empty,
-    non-UTF-8 and malformed payloads. ``n_examples`` is the common array length
-    for ``ok`` and 0 otherwise.
-    """
+def parse_payload(value) -> Column:
+    """The payload parsed into a VARIANT; null when it is not UTF-8 or not JSON."""
     raw = F.col(value) if isinstance(value, str) else value
     text = raw.cast("string")
-    parsed = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    return F.element_at(F.transform(F.array(parsed), lambda v: _checked(raw, v)), 1)
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status``, ``n_examples``, ``sentences``, ``labels`` and ``label_ids``."""
+    """Add ``status``, ``n_examples``, ``sentences``, ``labels`` and ``label_ids``.
+
+    The arrays are filled when the payload is a JSON object with no element of
+    the wrong type (a missing field stays null); they are null for empty,
+    non-UTF-8 and malformed payloads. ``n_examples`` is the common array length
+    for ``ok`` and 0 otherwise. Each step is its own projection, so every value
+    is computed once per row.
+    """
     cols = [c for c in df.columns if c not in ("status", "n_examples", *ARRAY_FIELDS)]
-    return df.select(*cols, payload(value).alias("_p")).select(
-        *cols, "_p.status", "_p.n_examples", "_p.sentences", "_p.labels", "_p.label_ids")
+    raw = F.col(value)
+    step = df.select(*cols, parse_payload(value).alias("_v"))
+    v = F.col("_v")
+    step = step.select(*cols, "_v", (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")).alias("_obj"),
+                       *[F.variant_get(v, f"$.{f}", "variant").alias(f"_n_{f}") for f in ARRAY_FIELDS])
+    wrong = F.lit(False)
+    missing = F.lit(False)
+    for f in ARRAY_FIELDS:
+        node = F.col(f"_n_{f}")
+        present = ~_is_json_null(node)
+        ok = _id_array_ok(node) if f == "label_ids" else _text_array_ok(node)
+        wrong = wrong | (present & ~ok)
+        missing = missing | ~present
+    readable = F.col("_obj") & ~wrong
+    step = step.select(*cols, "_v", readable.alias("_readable"), missing.alias("_missing"))
+    r = F.col("_readable")
+    step = step.select(
+        *cols, "_readable", "_missing",
+        F.when(r, F.try_variant_get(v, "$.sentences", "array<string>")).alias("sentences"),
+        F.when(r, F.try_variant_get(v, "$.labels", "array<string>")).alias("labels"),
+        F.when(r, F.try_variant_get(v, "$.label_ids", "array<int>")).alias("label_ids"))
+    equal = (F.size("sentences") == F.size("labels")) & (F.size("labels") == F.size("label_ids"))
+    status = (F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit(STATUS_EMPTY))
+              .when(~F.is_valid_utf8(raw.cast("string")), F.lit(STATUS_NOT_UTF8))
+              .when(~r, F.lit(STATUS_MALFORMED))
+              .when(F.col("_missing"), F.lit(STATUS_MISSING))
+              .when(~equal, F.lit(STATUS_UNEQUAL))
+              .otherwise(F.lit(STATUS_OK)))
+    step = step.select(*cols, status.alias("status"), "sentences", "labels", "label_ids")
+    n = F.when(F.col("status") == STATUS_OK, F.size("sentences")).otherwise(F.lit(0))
+    return step.select(*cols, "status", n.alias("n_examples"), "sentences", "labels", "label_ids")
 
 
 def is_accepted(status: str = "status") -> Column:

@@ -17,7 +17,6 @@ equals that of an uninterrupted run.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +31,11 @@ from sentiflow.streaming.runner import run_available
 
 MARKER = "_COMMITTED"
 LOG_SCHEMA = "step long, partition int, offset long, n int, lr double, loss double"
+# One row per commit: counters, cursor, shape, the flattened (row-major) arrays
+# and the log of the steps since the previous commit.
+STATE_SCHEMA = ("step long, partition long, offset long, n_ids int, n_classes int, "
+                "weight array<double>, m array<double>, v array<double>, "
+                f"log array<struct<{LOG_SCHEMA.replace(' ', ':').replace(',:', ', ')}>>")
 
 
 def prepare_steps(records: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -54,11 +58,16 @@ def count_steps(records: DataFrame) -> DataFrame:
 
 
 def initial_weights(weights: DataFrame, size: int, num_classes: int = NUM_CLASSES) -> np.ndarray:
-    """Dense ids-by-classes weights of one model (missing rows are 0)."""
+    """Dense ids-by-classes weights of one model (missing rows are 0).
+
+    The model's rows are gathered into three arrays by one aggregation, so a
+    single row of model size reaches the driver.
+    """
     w = np.zeros((size, num_classes))
-    pdf = weights.select("token_id", "class_id", "weight").toPandas()
-    if len(pdf):
-        w[pdf.token_id.to_numpy(), pdf.class_id.to_numpy()] = pdf.weight.to_numpy()
+    packed = weights.agg(F.collect_list("token_id").alias("t"), F.collect_list("class_id").alias("c"),
+                         F.collect_list("weight").alias("w")).first()
+    if packed is not None and packed.t:
+        w[np.asarray(packed.t), np.asarray(packed.c)] = np.asarray(packed.w)
     return w
 
 
@@ -86,31 +95,23 @@ class StreamTrainer:
         done = self._committed_steps()
         if not done:
             return AdamState(start_weights.copy()), (-1, -1)
-        folder = f"{self.state_dir}/step={max(done)}"
-        p = self.spark.read.parquet(f"{folder}/params").toPandas()
-        shape = start_weights.shape
-        def dense(col: str) -> np.ndarray:
-            a = np.zeros(shape)
-            a[p.token_id.to_numpy(), p.class_id.to_numpy()] = p[col].to_numpy()
-            return a
-        meta = self.spark.read.parquet(f"{folder}/meta").first()
-        state = AdamState(dense("weight"), dense("m"), dense("v"), int(meta.step))
-        return state, (int(meta.partition), int(meta.offset))
+        row = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_dir}/step={max(done)}/state").first()
+        shape = (row.n_ids, row.n_classes)
+        def dense(values) -> np.ndarray:
+            return np.asarray(values, dtype=np.float64).reshape(shape)
+        state = AdamState(dense(row.weight), dense(row.m), dense(row.v), int(row.step))
+        return state, (int(row.partition), int(row.offset))
 
     def commit(self) -> None:
         """Write weights, moments, step counter, cursor and step log; mark the folder committed."""
         folder = f"{self.state_dir}/step={self.state.step}"
         if path_exists(self.spark, f"{folder}/{MARKER}"):
             return
-        ids, cls = np.indices(self.state.weights.shape)
-        params = pd.DataFrame({
-            "token_id": ids.ravel().astype("int32"), "class_id": cls.ravel().astype("int32"),
-            "weight": self.state.weights.ravel(), "m": self.state.m.ravel(), "v": self.state.v.ravel()})
-        self.spark.createDataFrame(params).write.mode("overwrite").parquet(f"{folder}/params")
-        meta = pd.DataFrame({"step": [self.state.step], "partition": [self.cursor[0]],
-                             "offset": [self.cursor[1]]})
-        self.spark.createDataFrame(meta).write.mode("overwrite").parquet(f"{folder}/meta")
-        self.spark.createDataFrame(self._log, LOG_SCHEMA).write.mode("overwrite").parquet(f"{folder}/log")
+        n_ids, n_classes = self.state.weights.shape
+        row = (self.state.step, self.cursor[0], self.cursor[1], n_ids, n_classes,
+               self.state.weights.ravel().tolist(), self.state.m.ravel().tolist(),
+               self.state.v.ravel().tolist(), self._log)
+        self.spark.createDataFrame([row], STATE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/state")
         write_marker(self.spark, f"{folder}/{MARKER}")
         self._log = []
 
@@ -151,12 +152,14 @@ class StreamTrainer:
 
     # -- results -------------------------------------------------------------------------------
     def weights_frame(self, model_id: str | None = None, nonzero: bool = True) -> DataFrame:
-        ids, cls = np.indices(self.state.weights.shape)
-        pdf = pd.DataFrame({"token_id": ids.ravel().astype("int32"), "class_id": cls.ravel().astype("int32"),
-                            "weight": self.state.weights.ravel()})
+        """The current weights as rows of (token_id, class_id, weight)."""
+        n_classes = self.state.weights.shape[1]
+        flat = self.spark.createDataFrame([(self.state.weights.ravel().tolist(),)], "w array<double>")
+        cells = flat.select(F.posexplode("w").alias("i", "weight"))
+        df = cells.select((F.col("i") / n_classes).cast("int").alias("token_id"),
+                          (F.col("i") % n_classes).cast("int").alias("class_id"), "weight")
         if nonzero:
-            pdf = pdf[pdf.weight != 0.0]
-        df = self.spark.createDataFrame(pdf, "token_id int, class_id int, weight double")
+            df = df.filter(F.col("weight") != 0.0)
         if model_id is not None:
             df = df.select(F.lit(model_id).alias("model_id"), "token_id", "class_id", "weight")
         return df
@@ -168,5 +171,6 @@ def read_step_log(spark: SparkSession, state_dir: str) -> DataFrame:
             if n.startswith("step=") and path_exists(spark, f"{state_dir}/{n}/{MARKER}")]
     if not done:
         return spark.createDataFrame([], LOG_SCHEMA)
-    paths = [f"{state_dir}/{n}/log" for n in done]
-    return spark.read.schema(LOG_SCHEMA).parquet(*paths).dropDuplicates(["step"])
+    paths = [f"{state_dir}/{n}/state" for n in done]
+    logs = spark.read.schema(STATE_SCHEMA).parquet(*paths).select(F.explode("log").alias("e"))
+    return logs.select("e.*").dropDuplicates(["step"])

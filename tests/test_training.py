@@ -118,3 +118,42 @@ def test_table_fit_beats_majority(spark, sf001):
 def test_stream_fit_beats_majority(spark, sf001):
     w = streams.train_from_stream(spark, sf001)
     assert _accuracy(spark, sf001, w, "ft-stream") >= _majority_share(spark, sf001) + 0.1
+
+
+def test_table_adam_steps_match_numpy(spark):
+    from sentiflow.operators.training import fit_table_adam
+    # Made-up encoded examples: id sequences with repeats, one per label.
+    rows = [(1, 0, [0, 5, 5, 7, 2]), (2, 1, [0, 6, 2]), (3, 2, [0, 7, 3, 2]), (4, 0, [0, 5, 2]),
+            (5, 2, [0, 3, 3, 3, 2]), (6, 1, [0, 4, 6, 2]), (7, 0, [0, 2])]
+    enc = spark.createDataFrame(rows, "example_id long, label_id int, input_ids array<int>")
+    start = np.linspace(-0.3, 0.3, 8 * 3).reshape(8, 3)
+    got, log = fit_table_adam(spark, enc, start, steps_per_epoch=2, epochs=2, lr=0.1, warmup=1, seed=7)
+    deal = {r.example_id: r.b for r in enc.select(
+        "example_id", F.pmod(F.xxhash64(F.lit(7), F.col("example_id")), F.lit(2)).alias("b")).collect()}
+    w = start.copy()
+    m = np.zeros_like(w)
+    v = np.zeros_like(w)
+    total = 4
+    for t in range(total):
+        b = t % 2
+        lr = 0.1 * t / 1 if t < 1 else 0.1 * max(0, total - t) / max(1, total - 1)
+        batch = [r for r in rows if deal[r[0]] == b]
+        g = np.zeros_like(w)
+        for _, y, ids in batch:
+            z = w[ids].sum(axis=0)
+            p = np.exp(z - z.max())
+            p /= p.sum()
+            p[y] -= 1
+            for i in ids:
+                g[i] += p / len(batch)
+        m = 0.9 * m + 0.1 * g
+        v = 0.999 * v + 0.001 * g * g
+        k = t + 1
+        w = w - lr / (1 - 0.9 ** k) * m / (np.sqrt(v) / math.sqrt(1 - 0.999 ** k) + 1e-8)
+        assert log[t][3] == len(batch)
+    assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
+
+
+def test_table_adam_beats_majority(spark, sf001):
+    w = models.train_table_adam(spark, sf001)
+    assert _accuracy(spark, sf001, w, "table-adam") >= _majority_share(spark, sf001) + 0.1

@@ -72,7 +72,10 @@ def scan_in_order(
     for out, c in max_before.items():
         b = b.withColumn(f"_lmax_{out}", F.max(c).over(earlier))
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    # The summary reads the window's output, which is already partitioned by
+    # (keys, bucket): it needs no exchange of its own, and both branches share
+    # the one exchange, so the input is computed once.
+    aggs = [F.max("_rn").alias("_n")]
     if previous:
         last = F.struct(*[F.col(c).alias(out) for out, c in previous.items()])
         order_key = F.struct(*order)
@@ -91,10 +94,19 @@ def scan_in_order(
         cols.append(F.max(f"_bmax_{out}").over(before).alias(f"_pmax_{out}"))
     summary = summary.select(*cols)
 
-    j = b.join(summary, on=[*keys, "_bucket"], how="left")
+    # Joining on one non-nullable struct adds no inferred null filters to either
+    # branch, so the plans below the shared exchange stay identical and Spark
+    # reuses it instead of computing the input twice.
+    join_key = F.struct(*keys, "_bucket")
+    summary = summary.select(join_key.alias("_jk"), *[c for c in summary.columns
+                                                        if c not in (*keys, "_bucket")])
+    j = b.withColumn("_jk", join_key).join(summary, on="_jk", how="left").drop("_jk")
     first_in_bucket = F.col("_rn") == 1
+    # The coalesce keeps later filters on the results from turning the outer join
+    # into an inner one, which would add inferred filters to one branch only and
+    # keep the two branches' shared input from being reused.
     if index:
-        j = j.withColumn(index, (F.col("_rn") - 1 + F.col("_n_before")).cast("long"))
+        j = j.withColumn(index, (F.col("_rn") - 1 + F.coalesce(F.col("_n_before"), F.lit(0))).cast("long"))
     for out in previous:
         j = j.withColumn(out, F.when(first_in_bucket, F.col("_prev_last")[out])
                          .otherwise(F.col(f"_lag_{out}")))

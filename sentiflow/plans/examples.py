@@ -56,13 +56,12 @@ def label_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Texts held by two or more examples, with how many splits and label ids they carry.
 
-    Counting happens per (text, split, label_id) first, so a text repeated many
-    times is combined map-side before it reaches its reducer.
+    Counts and the small sets of splits and label ids are combined map-side, so
+    a text repeated many times reaches its reducer as one partial row per task.
     """
     d = _distinct(spark, tables_dir).filter(F.col("text").isNotNull())
-    per = d.groupBy("text", "split", "label_id").agg(F.count(F.lit(1)).alias("n"))
-    out = per.groupBy("text").agg(
-        F.sum("n").alias("n_examples"),
+    out = d.groupBy("text").agg(
+        F.count(F.lit(1)).alias("n_examples"),
         F.size(F.collect_set("split")).cast("long").alias("n_splits"),
         F.size(F.collect_set("label_id")).cast("long").alias("n_label_ids"))
     return out.filter(F.col("n_examples") >= 2)

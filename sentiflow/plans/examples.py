@@ -71,23 +71,28 @@ def split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation and test examples whose text also occurs in the train split.
 
     One aggregation by text finds texts present in train and counts the other
-    splits' examples per text; no join of examples against examples is needed.
+    splits' examples per text (null text is its own group and never matches);
+    a second, global aggregation adds them up. No join of examples against
+    examples is needed, and a text repeated many times is combined map-side.
     """
     d = _distinct(spark, tables_dir)
-    per_text = d.filter(F.col("text").isNotNull()).groupBy("text").agg(
-        F.max((F.col("split") == "train").cast("int")).alias("in_train"),
+    has_text = F.col("text").isNotNull()
+    per_text = d.groupBy("text").agg(
+        F.max(has_text & (F.col("split") == "train")).alias("in_train"),
         F.sum((F.col("split") == "val").cast("long")).alias("n_val"),
         F.sum((F.col("split") == "test").cast("long")).alias("n_test"))
-    leaked = per_text.filter(F.col("in_train") == 1).agg(
-        F.coalesce(F.sum("n_val"), F.lit(0)).alias("val"), F.coalesce(F.sum("n_test"), F.lit(0)).alias("test"))
-    leaked = leaked.select(F.explode(F.array(
-        F.struct(F.lit("val").alias("split"), F.col("val").alias("n_in_train")),
-        F.struct(F.lit("test").alias("split"), F.col("test").alias("n_in_train")))).alias("r")).select("r.*")
-    totals = d.filter(F.col("split").isin("val", "test")).groupBy("split").agg(F.count(F.lit(1)).alias("n"))
-    splits = leaked.join(totals, "split", "left")
-    return splits.select(
-        "split", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-        F.col("n_in_train").cast("long"),
+    leaked = F.col("in_train")
+    totals = per_text.agg(
+        F.coalesce(F.sum("n_val"), F.lit(0)).alias("val_n"),
+        F.coalesce(F.sum(F.when(leaked, F.col("n_val"))), F.lit(0)).alias("val_in"),
+        F.coalesce(F.sum("n_test"), F.lit(0)).alias("test_n"),
+        F.coalesce(F.sum(F.when(leaked, F.col("n_test"))), F.lit(0)).alias("test_in"))
+    rows = totals.select(F.explode(F.array(
+        F.struct(F.lit("val").alias("split"), F.col("val_n").alias("n"), F.col("val_in").alias("n_in_train")),
+        F.struct(F.lit("test").alias("split"), F.col("test_n").alias("n"), F.col("test_in").alias("n_in_train")),
+    )).alias("r")).select("r.*")
+    return rows.select(
+        "split", F.col("n").cast("long"), F.col("n_in_train").cast("long"),
         F.coalesce(F.try_divide(F.col("n_in_train").cast("double"), F.col("n").cast("double")),
                    F.lit(0.0)).alias("share"))
 

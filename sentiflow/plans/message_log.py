@@ -106,12 +106,19 @@ def replay_epochs(spark: SparkSession, tables_dir: str, topic: str = TRAIN_TOPIC
 
 
 def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows, distinct records, offset range and time range per topic partition."""
+    """Rows, distinct records, offset range and time range per topic partition.
+
+    Copies are first counted per record (shuffled by the full record key), then
+    rolled up per partition with map-side partial aggregation, so a partition
+    holding most of the log never sends all its offsets to one task.
+    """
     m = tables.messages(spark, tables_dir)
-    return m.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("offset").alias("n_records"),
+    per_record = m.groupBy(*msg.RECORD_KEY).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("ts").alias("ts_min"), F.max("ts").alias("ts_max"))
+    return per_record.groupBy("topic", "partition").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_records"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        F.min("ts_min").alias("first_ts"), F.max("ts_max").alias("last_ts"))
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:

@@ -36,45 +36,29 @@ STATUS_MISSING = "missing_field"
 STATUS_UNEQUAL = "unequal_lengths"
 
 
-def _is_json_null(c: Column) -> Column:
-    return c.isNull() | F.is_variant_null(c)
-
-
-# Merged element types (as reported for a whole JSON array) that a text field accepts.
+# Merged element types (as reported for a whole JSON array) that a text field
+# and the id field accept; a mixed array is checked element by element.
 TEXT_ARRAY_KINDS = ("ARRAY<STRING>", "ARRAY<BIGINT>", "ARRAY<DOUBLE>", "ARRAY<FLOAT>", "ARRAY<VOID>")
 ID_ARRAY_KINDS = ("ARRAY<BIGINT>", "ARRAY<VOID>")
 MIXED_ARRAY_KIND = "ARRAY<VARIANT>"
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _text_element_ok(e: Column) -> Column:
-    kind = F.schema_of_variant(e)
-    return (e.isNull() | F.is_variant_null(e) | kind.isin("STRING", "BIGINT", "DOUBLE", "FLOAT")
-            | kind.startswith("DECIMAL"))
-
-
-def _text_array_ok(node: Column) -> Column:
-    """Strings, numbers or nulls. The merged type settles most arrays; mixed ones are checked per element."""
-    kind = F.schema_of_variant(node)
-    uniform = kind.isin(*TEXT_ARRAY_KINDS) | kind.startswith("ARRAY<DECIMAL")
-    mixed = (kind == MIXED_ARRAY_KIND) & F.forall(
-        F.try_variant_get(node, "$", "array<variant>"), _text_element_ok)
-    return uniform | F.coalesce(mixed, F.lit(False))
-
-
-def _id_array_ok(node: Column) -> Column:
-    """Integers in the 32-bit range or nulls."""
-    kind = F.schema_of_variant(node)
-    ints = F.try_variant_get(node, "$", "array<bigint>")
-    in_range = F.coalesce((F.array_min(ints) >= INT_MIN) & (F.array_max(ints) <= INT_MAX), F.lit(True))
-    return kind.isin(*ID_ARRAY_KINDS) & in_range
+def _text_array_ok_sql(node: str) -> str:
+    kind = f"schema_of_variant({node})"
+    kinds = ", ".join(f"'{k}'" for k in TEXT_ARRAY_KINDS)
+    element_ok = ("e IS NULL OR is_variant_null(e) OR schema_of_variant(e) IN ('STRING', 'BIGINT', 'DOUBLE', 'FLOAT') "
+                  "OR startswith(schema_of_variant(e), 'DECIMAL')")
+    mixed = (f"coalesce({kind} = '{MIXED_ARRAY_KIND}' AND "
+             f"forall(try_variant_get({node}, '$', 'array<variant>'), e -> {element_ok}), false)")
+    return f"({kind} IN ({kinds}) OR startswith({kind}, 'ARRAY<DECIMAL') OR {mixed})"
 
 
-def parse_payload(value) -> Column:
-    """The payload parsed into a VARIANT; null when it is not UTF-8 or not JSON."""
-    raw = F.col(value) if isinstance(value, str) else value
-    text = raw.cast("string")
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+def _id_array_ok_sql(node: str) -> str:
+    kinds = ", ".join(f"'{k}'" for k in ID_ARRAY_KINDS)
+    ints = f"try_variant_get({node}, '$', 'array<bigint>')"
+    return (f"(schema_of_variant({node}) IN ({kinds}) AND "
+            f"coalesce(array_min({ints}) >= {INT_MIN} AND array_max({ints}) <= {INT_MAX}, true))")
 
 
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
@@ -84,40 +68,37 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     the wrong type (a missing field stays null); they are null for empty,
     non-UTF-8 and malformed payloads. ``n_examples`` is the common array length
     for ``ok`` and 0 otherwise. Each step is its own projection, so every value
-    is computed once per row.
+    is computed once per row; the steps are SQL expressions, so building the
+    plan costs a few calls, which matters when it is rebuilt every micro-batch.
     """
-    cols = [c for c in df.columns if c not in ("status", "n_examples", *ARRAY_FIELDS)]
-    raw = F.col(value)
-    step = df.select(*cols, parse_payload(value).alias("_v"))
-    v = F.col("_v")
-    step = step.select(*cols, "_v", (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")).alias("_obj"),
-                       *[F.variant_get(v, f"$.{f}", "variant").alias(f"_n_{f}") for f in ARRAY_FIELDS])
-    wrong = F.lit(False)
-    missing = F.lit(False)
-    for f in ARRAY_FIELDS:
-        node = F.col(f"_n_{f}")
-        present = ~_is_json_null(node)
-        ok = _id_array_ok(node) if f == "label_ids" else _text_array_ok(node)
-        wrong = wrong | (present & ~ok)
-        missing = missing | ~present
-    readable = F.col("_obj") & ~wrong
-    step = step.select(*cols, "_v", readable.alias("_readable"), missing.alias("_missing"))
-    r = F.col("_readable")
-    step = step.select(
+    cols = [f"`{c}`" for c in df.columns if c not in ("status", "n_examples", *ARRAY_FIELDS)]
+    text = f"CAST(`{value}` AS STRING)"
+    step = df.selectExpr(*cols, f"CASE WHEN is_valid_utf8({text}) THEN try_parse_json({text}) END AS _v")
+    step = step.selectExpr(
+        *cols, "_v", "(_v IS NOT NULL AND startswith(schema_of_variant(_v), 'OBJECT')) AS _obj",
+        *[f"variant_get(_v, '$.{f}', 'variant') AS _n_{f}" for f in ARRAY_FIELDS])
+    present = {f: f"NOT (_n_{f} IS NULL OR is_variant_null(_n_{f}))" for f in ARRAY_FIELDS}
+    ok = {f: (_id_array_ok_sql(f"_n_{f}") if f == "label_ids" else _text_array_ok_sql(f"_n_{f}"))
+          for f in ARRAY_FIELDS}
+    wrong = " OR ".join(f"({present[f]} AND NOT {ok[f]})" for f in ARRAY_FIELDS)
+    missing = " OR ".join(f"NOT ({present[f]})" for f in ARRAY_FIELDS)
+    step = step.selectExpr(*cols, "_v", f"(_obj AND NOT ({wrong})) AS _readable", f"({missing}) AS _missing")
+    step = step.selectExpr(
         *cols, "_readable", "_missing",
-        F.when(r, F.try_variant_get(v, "$.sentences", "array<string>")).alias("sentences"),
-        F.when(r, F.try_variant_get(v, "$.labels", "array<string>")).alias("labels"),
-        F.when(r, F.try_variant_get(v, "$.label_ids", "array<int>")).alias("label_ids"))
-    equal = (F.size("sentences") == F.size("labels")) & (F.size("labels") == F.size("label_ids"))
-    status = (F.when(raw.isNull() | (F.octet_length(raw) == 0), F.lit(STATUS_EMPTY))
-              .when(~F.is_valid_utf8(raw.cast("string")), F.lit(STATUS_NOT_UTF8))
-              .when(~r, F.lit(STATUS_MALFORMED))
-              .when(F.col("_missing"), F.lit(STATUS_MISSING))
-              .when(~equal, F.lit(STATUS_UNEQUAL))
-              .otherwise(F.lit(STATUS_OK)))
-    step = step.select(*cols, status.alias("status"), "sentences", "labels", "label_ids")
-    n = F.when(F.col("status") == STATUS_OK, F.size("sentences")).otherwise(F.lit(0))
-    return step.select(*cols, "status", n.alias("n_examples"), "sentences", "labels", "label_ids")
+        "CASE WHEN _readable THEN try_variant_get(_v, '$.sentences', 'array<string>') END AS sentences",
+        "CASE WHEN _readable THEN try_variant_get(_v, '$.labels', 'array<string>') END AS labels",
+        "CASE WHEN _readable THEN try_variant_get(_v, '$.label_ids', 'array<int>') END AS label_ids")
+    raw = f"`{value}`"
+    status = (f"CASE WHEN {raw} IS NULL OR octet_length({raw}) = 0 THEN '{STATUS_EMPTY}' "
+              f"WHEN NOT is_valid_utf8(CAST({raw} AS STRING)) THEN '{STATUS_NOT_UTF8}' "
+              f"WHEN NOT _readable THEN '{STATUS_MALFORMED}' "
+              f"WHEN _missing THEN '{STATUS_MISSING}' "
+              f"WHEN NOT (size(sentences) = size(labels) AND size(labels) = size(label_ids)) "
+              f"THEN '{STATUS_UNEQUAL}' ELSE '{STATUS_OK}' END AS status")
+    step = step.selectExpr(*cols, status, "sentences", "labels", "label_ids")
+    return step.selectExpr(*cols, "status",
+                           f"CASE WHEN status = '{STATUS_OK}' THEN size(sentences) ELSE 0 END AS n_examples",
+                           "sentences", "labels", "label_ids")
 
 
 def is_accepted(status: str = "status") -> Column:

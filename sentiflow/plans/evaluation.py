@@ -162,28 +162,38 @@ def model_weight_diff(spark: SparkSession, tables_dir: str, model_a: str = "ft-2
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) of the jobs
-# above. ``scored`` holds the distinct labelled test examples with the logits of
-# model 'ft-2026-12': the start id, the ids of the first 30 tokens (3 when not
-# in the vocabulary) and the end id, each adding its weights.
+# above. ``scored`` holds distinct examples with one row per model and the
+# model's logits: the start id, the ids of the first 30 tokens (3 when not in
+# the vocabulary) and the end id, each adding its weights.
 
-_SCORED_TEST_CTE = r"""
+
+def scored_examples_cte(example_filter: str, models: str) -> str:
+    """A ``WITH`` clause ending in ``scored(example_id, label_id, model_id, l0, l1, l2, pred)``."""
+    return rf"""
 WITH d AS (SELECT DISTINCT ON (example_id) example_id, label_id, coalesce(text, '') AS text
-           FROM feedback WHERE split = 'test' AND label_id BETWEEN 0 AND 2),
+           FROM feedback WHERE {example_filter}),
 t AS (SELECT example_id, unnest(regexp_extract_all(text, '[^ \t\n\r]+')[1:30]) AS tok FROM d),
 ids AS (SELECT t.example_id, coalesce(v.token_id, 3) AS token_id FROM t LEFT JOIN vocab v ON v.token = t.tok
         UNION ALL SELECT example_id, 0 FROM d
         UNION ALL SELECT example_id, 2 FROM d),
-w AS (SELECT token_id, sum(weight) FILTER (WHERE class_id = 0) AS w0,
+mw AS (SELECT DISTINCT model_id FROM weights WHERE {models}),
+w AS (SELECT model_id, token_id, sum(weight) FILTER (WHERE class_id = 0) AS w0,
              sum(weight) FILTER (WHERE class_id = 1) AS w1, sum(weight) FILTER (WHERE class_id = 2) AS w2
-      FROM weights WHERE model_id = 'ft-2026-12' GROUP BY token_id),
-l AS (SELECT ids.example_id, coalesce(sum(w0), 0) AS l0, coalesce(sum(w1), 0) AS l1,
+      FROM weights WHERE {models} GROUP BY model_id, token_id),
+l AS (SELECT ids.example_id, mw.model_id, coalesce(sum(w0), 0) AS l0, coalesce(sum(w1), 0) AS l1,
              coalesce(sum(w2), 0) AS l2
-      FROM ids LEFT JOIN w ON ids.token_id = w.token_id GROUP BY ids.example_id),
-scored AS (SELECT d.example_id, d.label_id, l0, l1, l2,
+      FROM ids CROSS JOIN mw LEFT JOIN w ON ids.token_id = w.token_id AND w.model_id = mw.model_id
+      GROUP BY ids.example_id, mw.model_id),
+scored AS (SELECT d.example_id, d.label_id, l.model_id, l0, l1, l2,
                   CASE WHEN l0 >= l1 AND l0 >= l2 THEN 0 WHEN l1 >= l2 THEN 1 ELSE 2 END AS pred
            FROM d JOIN l ON d.example_id = l.example_id)
 """
 
+
+_TEST_LABELLED = "split = 'test' AND label_id BETWEEN 0 AND 2"
+_EVAL_MODEL = "model_id = 'ft-2026-12'"
+_SCORED_TEST_CTE = scored_examples_cte(_TEST_LABELLED, _EVAL_MODEL)
+
 TEST_CONFUSION_SQL = _SCORED_TEST_CTE + """
 SELECT label_id AS gt, pred, count(*) AS n FROM scored GROUP BY ALL
 """
@@ -201,23 +211,67 @@ SELECT CAST(least(floor(conf * 10), 9) AS INTEGER) AS bin, count(*) AS n, avg(co
 FROM c GROUP BY ALL
 """
 
-TEST_CLASS_REPORT_SQL = _SCORED_TEST_CTE + """,
-cm AS (SELECT label_id AS gt, pred, count(*) AS n FROM scored GROUP BY ALL),
-cls AS (SELECT gt AS k FROM cm UNION SELECT pred FROM cm),
-pc AS (SELECT k, sum(n) FILTER (WHERE gt = k AND pred = k) AS tp,
+_CLASS_SCORES_CTE = """,
+cm AS (SELECT model_id, label_id AS gt, pred, count(*) AS n FROM scored GROUP BY ALL),
+cls AS (SELECT model_id, gt AS k FROM cm UNION SELECT model_id, pred FROM cm),
+pc AS (SELECT cls.model_id, k, sum(n) FILTER (WHERE gt = k AND pred = k) AS tp,
               sum(n) FILTER (WHERE pred = k) AS predicted, sum(n) FILTER (WHERE gt = k) AS support
-       FROM cls, cm GROUP BY k),
-m AS (SELECT k, coalesce(support, 0) AS support,
+       FROM cls JOIN cm ON cls.model_id = cm.model_id GROUP BY cls.model_id, k),
+m AS (SELECT model_id, k, coalesce(support, 0) AS support,
              CASE WHEN coalesce(predicted, 0) = 0 THEN 0.0 ELSE coalesce(tp, 0) / predicted END AS p,
              CASE WHEN coalesce(support, 0) = 0 THEN 0.0 ELSE coalesce(tp, 0) / support END AS r,
              CASE WHEN coalesce(support, 0) + coalesce(predicted, 0) = 0 THEN 0.0
                   ELSE 2.0 * coalesce(tp, 0) / (coalesce(support, 0) + coalesce(predicted, 0)) END AS f
       FROM pc),
-tot AS (SELECT sum(support) AS n, sum(p * support) / sum(support) AS wp, sum(r * support) / sum(support) AS wr,
-               sum(f * support) / sum(support) AS wf, avg(p) AS mp, avg(r) AS mr, avg(f) AS mf FROM m),
-acc AS (SELECT avg(CASE WHEN pred = label_id THEN 1.0 ELSE 0.0 END) AS a FROM scored)
+tot AS (SELECT model_id, sum(support) AS n, sum(p * support) / sum(support) AS wp,
+               sum(r * support) / sum(support) AS wr, sum(f * support) / sum(support) AS wf,
+               avg(p) AS mp, avg(r) AS mr, avg(f) AS mf FROM m GROUP BY model_id),
+acc AS (SELECT model_id, avg(CASE WHEN pred = label_id THEN 1.0 ELSE 0.0 END) AS a FROM scored GROUP BY model_id)
+"""
+
+TEST_CLASS_REPORT_SQL = _SCORED_TEST_CTE + _CLASS_SCORES_CTE + """
 SELECT CAST(k AS VARCHAR) AS class_name, p AS precision, r AS recall, f AS f1, support FROM m
 UNION ALL SELECT 'macro', mp, mr, mf, n FROM tot
 UNION ALL SELECT 'weighted', wp, wr, wf, n FROM tot
-UNION ALL SELECT 'accuracy', a, a, a, n FROM tot, acc
+UNION ALL SELECT 'accuracy', a, a, a, n FROM tot JOIN acc ON tot.model_id = acc.model_id
+"""
+
+ALL_EXAMPLE_SCORES_SQL = scored_examples_cte("true", _EVAL_MODEL) + """
+SELECT example_id, l0 AS logit_0, l1 AS logit_1, l2 AS logit_2,
+       exp(l0) / (exp(l0) + exp(l1) + exp(l2)) AS prob_0,
+       exp(l1) / (exp(l0) + exp(l1) + exp(l2)) AS prob_1,
+       exp(l2) / (exp(l0) + exp(l1) + exp(l2)) AS prob_2, pred
+FROM scored
+"""
+
+TEST_LOW_CONFIDENCE_SQL = scored_examples_cte("split = 'test'", _EVAL_MODEL) + """,
+c AS (SELECT *, exp([l0, l1, l2][pred + 1]) / (exp(l0) + exp(l1) + exp(l2)) AS confidence,
+             list_sort([l0, l1, l2], 'DESC') AS s FROM scored)
+SELECT example_id, pred, confidence, s[1] - s[2] AS margin FROM c WHERE confidence < 0.5
+"""
+
+TEST_MODEL_AGREEMENT_SQL = scored_examples_cte("split = 'test'", "true") + """
+SELECT a.model_id AS model_a, b.model_id AS model_b, count(*) AS n,
+       avg(CASE WHEN a.pred = b.pred THEN 1.0 ELSE 0.0 END) AS agree_share
+FROM scored a JOIN scored b ON a.example_id = b.example_id AND a.model_id < b.model_id
+GROUP BY ALL
+"""
+
+VAL_MODEL_RANKING_SQL = scored_examples_cte("split = 'val' AND label_id BETWEEN 0 AND 2", "true") + \
+    _CLASS_SCORES_CTE + """
+SELECT tot.model_id, a AS accuracy, mf AS macro_f1,
+       CAST(row_number() OVER (ORDER BY mf DESC, tot.model_id) AS INTEGER) AS rank
+FROM tot JOIN acc ON tot.model_id = acc.model_id
+"""
+
+WEIGHT_CHANGES_SQL = """
+WITH a AS (SELECT token_id, class_id, weight FROM weights WHERE model_id = 'ft-2026-10'),
+b AS (SELECT token_id, class_id, weight FROM weights WHERE model_id = 'ft-2026-12'),
+j AS (SELECT coalesce(a.token_id, b.token_id) AS token_id, coalesce(a.class_id, b.class_id) AS class_id,
+             coalesce(a.weight, 0) AS weight_a, coalesce(b.weight, 0) AS weight_b
+      FROM a FULL JOIN b ON a.token_id = b.token_id AND a.class_id = b.class_id),
+r AS (SELECT *, weight_b - weight_a AS delta,
+             row_number() OVER (ORDER BY abs(weight_b - weight_a) DESC, token_id, class_id) AS rk FROM j)
+SELECT CAST(rk AS INTEGER) AS rank, r.token_id, v.token, class_id, weight_a, weight_b, delta
+FROM r LEFT JOIN vocab v ON v.token_id = r.token_id WHERE rk <= 20
 """

@@ -32,6 +32,22 @@ def range_bucket(order_col: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
+def spread_bucket(df: DataFrame, order_col: str, target_rows: int = DEFAULT_BUCKET_WIDTH) -> Column:
+    """Bucket of a unique integer key whose width follows the data.
+
+    The width is chosen from the key's minimum, maximum and count (one small
+    scalar subquery) so that keys spread evenly over any range give about
+    ``target_rows`` rows per bucket and about count / ``target_rows`` buckets:
+    dense ids and sparse ids both keep the summary table small.
+    """
+    stats = df.select(F.struct(
+        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+        F.count(F.lit(1)).alias("n"))).scalar()
+    buckets = F.greatest(F.lit(1), F.ceil(stats["n"] / F.lit(target_rows)))
+    width = F.greatest(F.lit(1), F.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
+    return F.floor((F.col(order_col) - stats["lo"]) / width).cast("long")
+
+
 def hash_bucket(hash_col: str, bits: int = 20) -> Column:
     """Bucket of a 64-bit hash order key: its top ``bits`` bits (order preserving)."""
     return F.shiftright(F.col(hash_col), 64 - bits)

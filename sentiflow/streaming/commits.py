@@ -36,7 +36,8 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/v={v}").select(*STATE_COLUMNS)
 
 
-def merge_commits(source: DataFrame, state_dir: str, checkpoint: str) -> StreamingQuery:
+def merge_commits(source: DataFrame, state_dir: str, checkpoint: str,
+                  continuous_every: str | None = None) -> StreamingQuery:
     """Upsert the latest commit of each (group_id, topic, partition) into a versioned table.
 
     A streaming aggregation keeps the latest commit per key (greatest
@@ -65,5 +66,5 @@ def merge_commits(source: DataFrame, state_dir: str, checkpoint: str) -> Streami
         write_marker(spark, f"{target}/_COMMITTED")
 
     writer = latest.writeStream.outputMode("update").foreachBatch(handle)
-    return run_available(writer, checkpoint)
+    return run_available(writer, checkpoint, continuous_every=continuous_every)
 

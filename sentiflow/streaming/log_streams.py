@@ -25,7 +25,7 @@ def distinct_stream(source: DataFrame) -> DataFrame:
     return source.dropDuplicates(msg.RECORD_KEY)
 
 
-def ingest(source: DataFrame, out_dir: str) -> StreamingQuery:
+def ingest(source: DataFrame, out_dir: str, continuous_every: str | None = None) -> StreamingQuery:
     """Validate and unpack the log into ``out_dir/examples`` and ``out_dir/rejects``.
 
     Each micro-batch writes its own folders (overwritten if the micro-batch is
@@ -41,10 +41,10 @@ def ingest(source: DataFrame, out_dir: str) -> StreamingQuery:
             c.unpersist()
 
     writer = distinct_stream(source).writeStream.foreachBatch(handle)
-    return run_available(writer, f"{out_dir}/_checkpoint")
+    return run_available(writer, f"{out_dir}/_checkpoint", continuous_every=continuous_every)
 
 
-def clean_copy(source: DataFrame, out_dir: str) -> StreamingQuery:
+def clean_copy(source: DataFrame, out_dir: str, continuous_every: str | None = None) -> StreamingQuery:
     """Append each distinct record once to a Parquet table partitioned by topic.
 
     The file sink commits every micro-batch in its own log, so a restart or a
@@ -52,10 +52,11 @@ def clean_copy(source: DataFrame, out_dir: str) -> StreamingQuery:
     """
     writer = (distinct_stream(source).select(*RECORD_COLUMNS).writeStream
               .format("parquet").partitionBy("topic").outputMode("append"))
-    return run_available(writer, f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
+    return run_available(writer, f"{out_dir}/_checkpoint", path=f"{out_dir}/table",
+                         continuous_every=continuous_every)
 
 
-def topic_counts(source: DataFrame, out_dir: str) -> StreamingQuery:
+def topic_counts(source: DataFrame, out_dir: str, continuous_every: str | None = None) -> StreamingQuery:
     """Running records, rejected records and accepted examples per topic.
 
     The counts are a streaming aggregation whose state is checkpointed; every
@@ -71,10 +72,11 @@ def topic_counts(source: DataFrame, out_dir: str) -> StreamingQuery:
         write_batch(batch, f"{out_dir}/snapshots", batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(handle)
-    return run_available(writer, f"{out_dir}/_checkpoint")
+    return run_available(writer, f"{out_dir}/_checkpoint", continuous_every=continuous_every)
 
 
-def hourly_counts(source: DataFrame, out_dir: str, delay: str = "1 hour") -> StreamingQuery:
+def hourly_counts(source: DataFrame, out_dir: str, delay: str = "1 hour",
+                  continuous_every: str | None = None) -> StreamingQuery:
     """Records per topic and UTC hour of create time, emitted once per hour.
 
     A watermark of ``delay`` behind the latest create time closes an hour; records
@@ -87,7 +89,8 @@ def hourly_counts(source: DataFrame, out_dir: str, delay: str = "1 hour") -> Str
          .agg(F.count(F.lit(1)).alias("n_records"))
          .select("topic", F.col("w.start").alias("hour"), "n_records"))
     writer = w.writeStream.format("parquet").outputMode("append")
-    return run_available(writer, f"{out_dir}/_checkpoint", path=f"{out_dir}/table")
+    return run_available(writer, f"{out_dir}/_checkpoint", path=f"{out_dir}/table",
+                         continuous_every=continuous_every)
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running a streaming query to the end of the available input."""
+"""Starting streaming queries: run to the end of the available input, or keep running."""
 
 from __future__ import annotations
 
@@ -9,12 +9,21 @@ DEFAULT_TIMEOUT_S = 600
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S,
-                  path: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with a checkpoint, process all available input, then stop.
-
-    Raises when the query fails or does not finish within ``timeout_s``.
+                  path: str | None = None, continuous_every: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with a checkpoint.
+
+    By default all available input is processed and the query stops; it raises
+    when the query fails or does not finish within ``timeout_s``. With
+    ``continuous_every`` (a processing-time interval such as ``"30 seconds"``)
+    the query keeps running and is returned at once; the caller stops it with
+    ``StreamingQuery.stop()``, and a later start from the same checkpoint
+    resumes where it stopped.
     """
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    w = writer.option("checkpointLocation", checkpoint)
+    if continuous_every:
+        w = w.trigger(processingTime=continuous_every)
+        return w.start(path) if path else w.start()
+    w = w.trigger(availableNow=True)
     q = w.start(path) if path else w.start()
     finished = q.awaitTermination(timeout_s)
     if not finished:

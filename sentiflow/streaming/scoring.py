@@ -30,7 +30,7 @@ def predict_batch(batch: DataFrame, vocab: DataFrame, weights: DataFrame, model_
 
 
 def score_stream(source: DataFrame, vocab: DataFrame, weights: DataFrame, model_id: str,
-                 out_dir: str) -> StreamingQuery:
+                 out_dir: str, continuous_every: str | None = None) -> StreamingQuery:
     """Score arriving records; write predictions, confusion counts and rejects per micro-batch.
 
     Outputs under ``out_dir``: ``predictions``, ``confusion`` (gt, pred, n) and
@@ -49,7 +49,7 @@ def score_stream(source: DataFrame, vocab: DataFrame, weights: DataFrame, model_
             b.unpersist()
 
     writer = distinct_stream(source).writeStream.foreachBatch(handle)
-    return run_available(writer, f"{out_dir}/_checkpoint")
+    return run_available(writer, f"{out_dir}/_checkpoint", continuous_every=continuous_every)
 
 
 def read_predictions(spark: SparkSession, out_dir: str) -> DataFrame:

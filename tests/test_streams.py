@@ -125,3 +125,21 @@ def test_stream_jobs_on_the_tables(spark, sf0001):
     conf = streams.running_confusion_stream(spark, sf0001)
     assert ev.n == conf.agg(F.sum("n")).first()[0]
     assert 0.0 <= ev.accuracy <= 1.0
+
+
+def test_running_stream_stops_on_request_and_resumes(spark, sf0001, scratch):
+    src = os.path.join(sf0001, "messages.parquet")
+    log_dir = os.path.join(scratch, "log")
+    _split_log(src, log_dir, 2, repeat_first=False)
+    out = os.path.join(scratch, "out")
+    q = log_streams.clean_copy(_stream(spark, log_dir), out, continuous_every="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert not q.isActive
+    pq.write_table(pq.read_table(src), os.path.join(log_dir, "part-1000-replayed.parquet"))
+    q = log_streams.clean_copy(_stream(spark, log_dir), out, continuous_every="1 second")
+    q.processAllAvailable()
+    q.stop()
+    got = spark.read.parquet(f"{out}/table").select(*log_streams.RECORD_COLUMNS)
+    want = msg.distinct_records(spark.read.parquet(src))
+    assert _bag(got) == _bag(want, got.columns)

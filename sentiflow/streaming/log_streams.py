@@ -80,8 +80,10 @@ def hourly_counts(source: DataFrame, out_dir: str, delay: str = "1 hour",
     """Records per topic and UTC hour of create time, emitted once per hour.
 
     A watermark of ``delay`` behind the latest create time closes an hour; records
-    arriving after their hour closed are dropped. Copies of a record within the
-    watermark count once.
+    arriving after their hour closed are dropped. Spark judges lateness against
+    the watermark reached by the previous micro-batch, so a record counts as late
+    from the micro-batch after the one that moved the watermark past its hour.
+    Copies of a record within the watermark count once.
     """
     w = (source.withWatermark("ts", delay)
          .dropDuplicatesWithinWatermark(msg.RECORD_KEY)

@@ -189,3 +189,26 @@ def test_pad_batches(spark, odd):
         ids = seqs[r.position]
         assert r.input_ids == ids + [1] * (longest - len(ids))
         assert r.attention_mask == [1] * len(ids) + [0] * (longest - len(ids))
+
+
+def test_normalized_text_collisions_match_python(spark, odd):
+    import re
+    import unicodedata
+
+    from sentiflow.plans import examples
+
+    def norm(t):
+        t = re.sub(r"[ \t\n\r]+", " ", unicodedata.normalize("NFC", t).lower())
+        return t.strip(" ")
+
+    fb = {r["example_id"]: r for r in pq.read_table(os.path.join(odd, "feedback.parquet")).to_pylist()}
+    groups = defaultdict(lambda: [set(), 0])
+    for r in fb.values():
+        if r["text"] is not None:
+            g = groups[norm(r["text"])]
+            g[0].add(r["text"])
+            g[1] += 1
+    want = {k: (len(v[0]), v[1]) for k, v in groups.items() if len(v[0]) >= 2}
+    got = {r.norm_text: (r.n_variants, r.n_examples)
+           for r in examples.normalized_text_collisions(spark, odd).collect()}
+    assert got == want

@@ -143,3 +143,30 @@ def test_running_stream_stops_on_request_and_resumes(spark, sf0001, scratch):
     got = spark.read.parquet(f"{out}/table").select(*log_streams.RECORD_COLUMNS)
     want = msg.distinct_records(spark.read.parquet(src))
     assert _bag(got) == _bag(want, got.columns)
+
+
+def test_hourly_counts_emit_each_hour_once_and_drop_late_records(spark, scratch):
+    import datetime as dt
+    import time
+
+    from sentiflow.sources.tables import MESSAGES_SCHEMA as schema
+
+    def rec(offset, hh, mm):
+        return ("t", 0, offset, b"k", b"{}", dt.datetime(2026, 10, 1, hh, mm))
+
+    folder = os.path.join(scratch, "log")
+    os.makedirs(folder)
+    # Made-up records. Late rows are judged against the watermark of the batch
+    # before, so the third file (a record older than that watermark and a copy of
+    # an earlier record) arrives after the watermark has moved to 11:30.
+    files = [[rec(0, 10, 0), rec(1, 10, 20), rec(2, 12, 30)],
+             [rec(4, 12, 45), rec(5, 14, 10)],
+             [rec(3, 9, 15), rec(1, 10, 20)]]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"part-{i:03d}"))
+        time.sleep(1.1)
+    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/*")
+    out = os.path.join(scratch, "out")
+    log_streams.hourly_counts(src, out)
+    got = {(r.hour.hour, r.n_records) for r in spark.read.parquet(f"{out}/table").collect()}
+    assert got == {(10, 2), (12, 2)}

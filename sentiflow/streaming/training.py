@@ -6,12 +6,15 @@ prepared steps (a few examples of at most 32 ids each) then reach the optimizer
 one Spark partition at a time through ``toLocalIterator``; the optimizer state
 has the model's size (ids by classes) and never grows with the data.
 
-Adam makes step t depend on step t-1, so steps run in order by design. State is
-committed to ``state_dir/step=<t>/`` (weights, both moments, the step counter,
-the (partition, offset) cursor and the step log of the chunk), with a
+Adam makes step t depend on step t-1, so steps run in order by design: within
+a micro-batch in (partition, offset) order, and across micro-batches in arrival
+order, each partition's records in offset order. State is committed to
+``state_dir/step=<t>/`` (weights, both moments, the step counter, the last
+trained offset of every partition and the step log of the chunk), with a
 ``_COMMITTED`` marker written last. A restarted trainer resumes from the last
-committed step and skips records at or before its cursor, so the final model
-equals that of an uninterrupted run.
+committed step and skips each partition's records at or before its committed
+offset, like a consumer group resuming from its offsets, so the final model
+equals that of an uninterrupted run and no record is trained twice.
 """
 
 from __future__ import annotations
@@ -31,9 +34,9 @@ from sentiflow.streaming.runner import run_available
 
 MARKER = "_COMMITTED"
 LOG_SCHEMA = "step long, partition int, offset long, n int, lr double, loss double"
-# One row per commit: counters, cursor, shape, the flattened (row-major) arrays
-# and the log of the steps since the previous commit.
-STATE_SCHEMA = ("step long, partition long, offset long, n_ids int, n_classes int, "
+# One row per commit: step counter, last trained offset per partition, shape, the
+# flattened (row-major) arrays and the log of the steps since the previous commit.
+STATE_SCHEMA = ("step long, offsets map<int, bigint>, n_ids int, n_classes int, "
                 "weight array<double>, m array<double>, v array<double>, "
                 f"log array<struct<{LOG_SCHEMA.replace(' ', ':').replace(',:', ', ')}>>")
 
@@ -94,13 +97,13 @@ class StreamTrainer:
     def _load(self, start_weights: np.ndarray) -> tuple[AdamState, tuple[int, int]]:
         done = self._committed_steps()
         if not done:
-            return AdamState(start_weights.copy()), (-1, -1)
+            return AdamState(start_weights.copy()), {}
         row = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_dir}/step={max(done)}/state").first()
         shape = (row.n_ids, row.n_classes)
         def dense(values) -> np.ndarray:
             return np.asarray(values, dtype=np.float64).reshape(shape)
         state = AdamState(dense(row.weight), dense(row.m), dense(row.v), int(row.step))
-        return state, (int(row.partition), int(row.offset))
+        return state, {int(k): int(v) for k, v in (row.offsets or {}).items()}
 
     def commit(self) -> None:
         """Write weights, moments, step counter, cursor and step log; mark the folder committed."""
@@ -108,7 +111,7 @@ class StreamTrainer:
         if path_exists(self.spark, f"{folder}/{MARKER}"):
             return
         n_ids, n_classes = self.state.weights.shape
-        row = (self.state.step, self.cursor[0], self.cursor[1], n_ids, n_classes,
+        row = (self.state.step, dict(self.cursor), n_ids, n_classes,
                self.state.weights.ravel().tolist(), self.state.m.ravel().tolist(),
                self.state.v.ravel().tolist(), self._log)
         self.spark.createDataFrame([row], STATE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/state")
@@ -121,12 +124,14 @@ class StreamTrainer:
         return self.stop_after is not None and self.state.step >= self.stop_after
 
     def train_on(self, records: DataFrame) -> None:
-        """Run one Adam step per record after the cursor, in (partition, offset) order."""
+        """Run one Adam step per record not trained yet, in (partition, offset) order."""
         if self.finished:
             return
         steps = prepare_steps(records, self.vocab)
-        p, o = self.cursor
-        steps = steps.filter((F.col("partition") > p) | ((F.col("partition") == p) & (F.col("offset") > o)))
+        if self.cursor:
+            done = F.create_map(*[x for p, o in sorted(self.cursor.items()) for x in (F.lit(p), F.lit(o))])
+            trained_up_to = F.coalesce(F.element_at(done, F.col("partition")), F.lit(-1))
+            steps = steps.filter(F.col("offset") > trained_up_to)
         for row in steps.toLocalIterator():
             seqs = [e.input_ids for e in row.examples]
             labels = [e.label_id for e in row.examples]
@@ -134,7 +139,7 @@ class StreamTrainer:
             lr = warmup_decay_rate(t, self.total_steps)
             loss, grad = self.state.loss_and_grad(seqs, labels)
             self.state.apply(grad, lr)
-            self.cursor = (row.partition, row.offset)
+            self.cursor[row.partition] = row.offset
             self._log.append((t, row.partition, row.offset, len(seqs), lr, loss))
             if self.state.step % self.commit_every == 0 or self.finished:
                 self.commit()

@@ -157,3 +157,28 @@ def test_table_adam_steps_match_numpy(spark):
 def test_table_adam_beats_majority(spark, sf001):
     w = models.train_table_adam(spark, sf001)
     assert _accuracy(spark, sf001, w, "table-adam") >= _majority_share(spark, sf001) + 0.1
+
+
+def test_stream_training_over_many_micro_batches_trains_every_record_once(spark, sf0001, scratch):
+    from sentiflow.plans.models import vocab_size
+    from sentiflow.sources.tables import MESSAGES_SCHEMA
+    from sentiflow.streaming.training import StreamTrainer, initial_weights, read_step_log
+
+    src = os.path.join(sf0001, "messages.parquet")
+    t = pq.read_table(src).to_pandas()
+    t = t[t.topic == TOPIC].sort_values("offset", kind="stable")
+    folder = os.path.join(scratch, "log")
+    os.makedirs(folder)
+    # Interleave partitions: every file holds a slice of offsets from all partitions.
+    for i, (_, chunk) in enumerate(t.groupby(t["offset"] // 7)):
+        spark.createDataFrame(chunk, MESSAGES_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{i:04d}")
+    stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{folder}/*")
+    vocab = tables.vocab(spark, sf0001)
+    start = initial_weights(tables.weights(spark, sf0001).filter(F.col("model_id") == "base-v1"),
+                            vocab_size(vocab))
+    want_log, _ = brute_force_adam(sf0001)
+    trainer = StreamTrainer(spark, vocab, start, f"{scratch}/state", len(want_log), commit_every=5)
+    trainer.run(stream, f"{scratch}/ck")
+    log = read_step_log(spark, f"{scratch}/state").collect()
+    assert sorted(r.step for r in log) == list(range(len(want_log)))
+    assert sorted((r.partition, r.offset) for r in log) == sorted(w[1:3] for w in want_log)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,27 +44,52 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _files_under(spark: SparkSession, path: str) -> list[str] | None:
+    """Paths of the visible files below ``path`` (listed on the driver, no job); None if missing."""
+    try:
+        found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    except AnalysisException:
+        return None
+    return list(found.inputFiles())
+
+
+def _without_scheme(path: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).strip("/")
+
+
+def _relative(root: str, file_path: str) -> str:
+    """The part of ``file_path`` below folder ``root``, whatever URI form either uses."""
+    root_tail = _without_scheme(root)
+    full = _without_scheme(file_path)
+    i = full.find(root_tail)
+    return full[i + len(root_tail):].lstrip("/") if i >= 0 else full
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the cluster file system (any Hadoop URI)."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    """True when ``path`` exists and holds at least one visible file."""
+    files = _files_under(spark, path)
+    return bool(files)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly inside folder ``path`` (empty when it is missing)."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    """Names of the entries directly inside folder ``path`` that hold files (empty when missing)."""
+    files = _files_under(spark, path) or []
+    return sorted({_relative(path, f).split("/", 1)[0] for f in files})
+
+
+def children_with_marker(spark: SparkSession, path: str, marker: str) -> list[str]:
+    """Names of the folders directly inside ``path`` that contain the commit marker ``marker``.
+
+    One listing of the whole folder answers the question for every child.
+    """
+    names = set()
+    for f in _files_under(spark, path) or []:
+        parts = _relative(path, f).split("/")
+        if len(parts) >= 3 and parts[1] == marker:
+            names.add(parts[0])
+    return sorted(names)
 
 
 def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, the last step of a commit."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    """Write a commit marker (a one-line folder), the last step of a commit."""
+    spark.createDataFrame([("committed",)], "value string").coalesce(1).write.mode("overwrite").text(path)

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sentiflow.operators.commits import COMMIT_KEY
-from sentiflow.session import list_names, path_exists, write_marker
+from sentiflow.session import children_with_marker, write_marker
 from sentiflow.streaming.runner import run_available
 
 STATE_COLUMNS = [*COMMIT_KEY, "committed_offset", "committed_at", "metadata"]
+# Each version is ``v=<micro-batch id>/table`` with a ``committed`` marker folder beside it.
+MARKER = "committed"
 
 
 def _committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    return [int(n.split("=", 1)[1]) for n in list_names(spark, state_dir)
-            if n.startswith("v=") and path_exists(spark, f"{state_dir}/{n}/_COMMITTED")]
+    return [int(n.split("=", 1)[1]) for n in children_with_marker(spark, state_dir, MARKER)
+            if n.startswith("v=")]
 
 
 def _latest_version(spark: SparkSession, state_dir: str) -> int | None:
@@ -33,7 +35,7 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame:
     v = _latest_version(spark, state_dir)
     if v is None:
         raise FileNotFoundError(f"no committed state under {state_dir}")
-    return spark.read.parquet(f"{state_dir}/v={v}").select(*STATE_COLUMNS)
+    return spark.read.parquet(f"{state_dir}/v={v}/table").select(*STATE_COLUMNS)
 
 
 def merge_commits(source: DataFrame, state_dir: str, checkpoint: str,
@@ -59,11 +61,11 @@ def merge_commits(source: DataFrame, state_dir: str, checkpoint: str,
         if prev is None:
             merged = updates
         else:
-            old = spark.read.parquet(f"{state_dir}/v={prev}").select(*STATE_COLUMNS)
+            old = spark.read.parquet(f"{state_dir}/v={prev}/table").select(*STATE_COLUMNS)
             merged = old.join(updates.select(*COMMIT_KEY), COMMIT_KEY, "left_anti").unionByName(updates)
         target = f"{state_dir}/v={batch_id}"
-        merged.write.mode("overwrite").parquet(target)
-        write_marker(spark, f"{target}/_COMMITTED")
+        merged.write.mode("overwrite").parquet(f"{target}/table")
+        write_marker(spark, f"{target}/{MARKER}")
 
     writer = latest.writeStream.outputMode("update").foreachBatch(handle)
     return run_available(writer, checkpoint, continuous_every=continuous_every)

@@ -11,7 +11,7 @@ a micro-batch in (partition, offset) order, and across micro-batches in arrival
 order, each partition's records in offset order. State is committed to
 ``state_dir/step=<t>/`` (weights, both moments, the step counter, the last
 trained offset of every partition and the step log of the chunk), with a
-``_COMMITTED`` marker written last. A restarted trainer resumes from the last
+``committed`` marker written last. A restarted trainer resumes from the last
 committed step and skips each partition's records at or before its committed
 offset, like a consumer group resuming from its offsets, so the final model
 equals that of an uninterrupted run and no record is trained twice.
@@ -27,12 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sentiflow.operators import messages as msg
 from sentiflow.operators.encoding import encode_text
 from sentiflow.operators.training import AdamState, warmup_decay_rate
-from sentiflow.session import list_names, path_exists, write_marker
+from sentiflow.session import children_with_marker, path_exists, write_marker
 from sentiflow.settings import NUM_CLASSES
 from sentiflow.streaming.log_streams import distinct_stream
 from sentiflow.streaming.runner import run_available
 
-MARKER = "_COMMITTED"
+MARKER = "committed"
 LOG_SCHEMA = "step long, partition int, offset long, n int, lr double, loss double"
 # One row per commit: step counter, last trained offset per partition, shape, the
 # flattened (row-major) arrays and the log of the steps since the previous commit.
@@ -91,8 +91,8 @@ class StreamTrainer:
 
     # -- state ---------------------------------------------------------------------------------
     def _committed_steps(self) -> list[int]:
-        return [int(n.split("=", 1)[1]) for n in list_names(self.spark, self.state_dir)
-                if n.startswith("step=") and path_exists(self.spark, f"{self.state_dir}/{n}/{MARKER}")]
+        return [int(n.split("=", 1)[1]) for n in children_with_marker(self.spark, self.state_dir, MARKER)
+                if n.startswith("step=")]
 
     def _load(self, start_weights: np.ndarray) -> tuple[AdamState, tuple[int, int]]:
         done = self._committed_steps()
@@ -172,8 +172,7 @@ class StreamTrainer:
 
 def read_step_log(spark: SparkSession, state_dir: str) -> DataFrame:
     """Step log of all committed chunks: step, partition, offset, n, lr, loss."""
-    done = [n for n in list_names(spark, state_dir)
-            if n.startswith("step=") and path_exists(spark, f"{state_dir}/{n}/{MARKER}")]
+    done = [n for n in children_with_marker(spark, state_dir, MARKER) if n.startswith("step=")]
     if not done:
         return spark.createDataFrame([], LOG_SCHEMA)
     paths = [f"{state_dir}/{n}/state" for n in done]

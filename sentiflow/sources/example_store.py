@@ -1,55 +1,42 @@
 """An examples table keyed by example_id, partitioned by split, updated by upserts.
 
-Rows live in Parquet partitions ``split=<s>/id_bucket=<b>``, where the bucket is
-a hash of example_id. A merge rewrites only the buckets that incoming ids touch:
-
-1. incoming rows are de-duplicated (one row per example_id);
-2. for the touched buckets, existing rows whose id is not incoming are kept;
-3. kept and incoming rows go to a staging folder, then replace exactly those
-   partitions through a dynamic partition overwrite.
-
-Replaying a merge gives the same table, and untouched buckets are never read
-or written, so the cost follows the size of the delivery, not of the table.
-An example keeps its split across deliveries.
+The table is append-only: every merge writes one new delta folder
+``delta=<sortable id>/split=<s>/`` holding the incoming rows (one per
+example_id). Readers keep, for each example_id, the row of the newest delta.
+Nothing is ever deleted or rewritten, so a failed merge leaves the table as it
+was, a repeated merge changes no visible row, and the cost of a merge follows
+the size of the delivery, not of the table.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.session import path_exists
-
-ID_BUCKETS = 64
 COLUMNS = ["example_id", "split", "text", "label", "label_id"]
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("example_id"), F.lit(ID_BUCKETS)).cast("int")
+def _delta_id() -> str:
+    """Sortable, unique id of a delta: microseconds since the epoch, then a random suffix."""
+    return f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:12]}"
 
 
 def read_examples(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current rows of the table."""
-    return spark.read.parquet(table_path).select(*COLUMNS)
+    """The current rows of the table: for each example_id the row of its newest delta."""
+    rows = spark.read.option("basePath", table_path).parquet(table_path)
+    rows = rows.withColumn("delta", F.col("delta").cast("string"))
+    latest = rows.groupBy("example_id").agg(
+        F.max_by(F.struct(*[c for c in COLUMNS if c != "example_id"]), F.col("delta")).alias("r"))
+    return latest.select("example_id", "r.split", "r.text", "r.label", "r.label_id")
 
 
 def merge_examples(spark: SparkSession, incoming: DataFrame, table_path: str) -> None:
     """Upsert ``incoming`` rows into the table at ``table_path`` (created when missing)."""
-    new = incoming.select(*COLUMNS).dropDuplicates(["example_id"]).withColumn("id_bucket", _bucket())
-    if path_exists(spark, table_path):
-        touched = new.select("id_bucket").distinct()
-        old = (spark.read.parquet(table_path)
-               .join(touched, "id_bucket", "left_semi")
-               .join(new.select("example_id"), "example_id", "left_anti"))
-        merged = new.unionByName(old.select(*COLUMNS, "id_bucket"))
-    else:
-        merged = new
-    staging = f"{table_path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    # One task per (split, bucket) writes one file per partition folder.
-    (merged.repartition("split", "id_bucket").write.mode("errorifexists")
-     .partitionBy("split", "id_bucket").parquet(staging))
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("split", "id_bucket").parquet(table_path))
+    new = incoming.select(*COLUMNS).dropDuplicates(["example_id"])
+    target = f"{table_path.rstrip('/')}/delta={_delta_id()}"
+    # Every task writes its own files into the split folders, so a split holding
+    # most of the rows is still written in parallel.
+    new.write.mode("errorifexists").partitionBy("split").parquet(target)

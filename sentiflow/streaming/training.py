@@ -78,7 +78,7 @@ class StreamTrainer:
     """Adam fine-tuning over a stream of message records with committed, resumable state."""
 
     def __init__(self, spark: SparkSession, vocab: DataFrame, start_weights: np.ndarray,
-                 state_dir: str, total_steps: int, commit_every: int = 250,
+                 state_dir: str, total_steps: int, commit_every: int = 500,
                  stop_after: int | None = None):
         self.spark = spark
         self.vocab = vocab

@@ -324,3 +324,88 @@ e AS (SELECT range AS epoch FROM range(3))
 SELECT CAST(e.epoch AS INTEGER) AS epoch, p.batch_id, p."offset", e.epoch * m.m + p.batch_id AS step
 FROM p, e, m
 """
+
+# Status of every distinct record: ``status`` and ``n`` (examples of an accepted
+# record), with the parsed payload ``js`` and field types for later steps.
+RECORD_STATUS_CTE = """
+WITH rec_d AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+rec_txt AS (SELECT *, try(decode(value)) AS txt FROM rec_d),
+rec_js AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN CAST(txt AS JSON) END AS js FROM rec_txt),
+rec_types AS (SELECT *, coalesce(json_type(js) = 'OBJECT', false) AS obj,
+             json_type(js, '$.sentences') AS t_s, json_type(js, '$.labels') AS t_l,
+             json_type(js, '$.label_ids') AS t_i FROM rec_js),
+rec_elems AS (SELECT *,
+        coalesce(list_bool_and(list_transform(json_extract(js, '$.sentences[*]'),
+                 lambda x: json_type(x) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true) AS ok_s,
+        coalesce(list_bool_and(list_transform(json_extract(js, '$.labels[*]'),
+                 lambda x: json_type(x) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'))), true) AS ok_l,
+        coalesce(list_bool_and(list_transform(json_extract(js, '$.label_ids[*]'),
+                 lambda x: json_type(x) = 'NULL' OR (json_type(x) IN ('BIGINT', 'UBIGINT')
+                                                      AND try_cast(CAST(x AS VARCHAR) AS INTEGER) IS NOT NULL))),
+                 true) AS ok_i
+      FROM rec_types),
+rec_checks AS (SELECT *,
+        (t_s IS NOT NULL AND t_s <> 'NULL' AND (t_s <> 'ARRAY' OR NOT ok_s))
+        OR (t_l IS NOT NULL AND t_l <> 'NULL' AND (t_l <> 'ARRAY' OR NOT ok_l))
+        OR (t_i IS NOT NULL AND t_i <> 'NULL' AND (t_i <> 'ARRAY' OR NOT ok_i)) AS wrong,
+        coalesce(t_s, 'NULL') = 'NULL' OR coalesce(t_l, 'NULL') = 'NULL' OR coalesce(t_i, 'NULL') = 'NULL' AS missing
+      FROM rec_elems),
+rec_status AS (SELECT *,
+        CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+             WHEN txt IS NULL THEN 'not_utf8'
+             WHEN NOT obj OR wrong THEN 'malformed'
+             WHEN missing THEN 'missing_field'
+             WHEN json_array_length(js, '$.sentences') <> json_array_length(js, '$.labels')
+               OR json_array_length(js, '$.labels') <> json_array_length(js, '$.label_ids') THEN 'unequal_lengths'
+             ELSE 'ok' END AS status
+      FROM rec_checks),
+rs AS (SELECT *, CASE WHEN status = 'ok' THEN CAST(json_array_length(js, '$.sentences') AS INTEGER) ELSE 0 END AS n
+       FROM rec_status),
+ex AS (SELECT topic, "partition", "offset", ts, CAST(i AS INTEGER) AS position,
+              json_extract_string(js, '$.sentences[' || i || ']') AS text,
+              json_extract_string(js, '$.labels[' || i || ']') AS label,
+              CAST(json_extract_string(js, '$.label_ids[' || i || ']') AS INTEGER) AS label_id
+       FROM (SELECT *, unnest(range(n)) AS i FROM rs WHERE status = 'ok'))
+"""
+
+RECORD_STATUS_SQL = RECORD_STATUS_CTE + """
+SELECT topic, "partition", "offset", status, n AS n_examples FROM rs
+"""
+
+REJECTS_PER_TOPIC_SQL = RECORD_STATUS_CTE + """,
+c AS (SELECT topic, status, count(*) AS n_rejected FROM rs GROUP BY ALL)
+SELECT topic, status, n_rejected, n_rejected / sum(n_rejected) OVER (PARTITION BY topic) AS share
+FROM c QUALIFY status <> 'ok'
+"""
+
+ACCEPTED_BATCH_SIZES_SQL = RECORD_STATUS_CTE + """
+SELECT topic, n AS n_examples, count(*) AS n_records FROM rs WHERE status = 'ok' GROUP BY ALL
+"""
+
+LOG_CLASS_MIX_SQL = RECORD_STATUS_CTE + """
+SELECT topic, label_id, count(*) AS n FROM ex GROUP BY ALL
+"""
+
+FIRST_TEN_RECORDS_SQL = RECORD_STATUS_CTE + """,
+a AS (SELECT *, status NOT IN ('empty', 'not_utf8', 'malformed') AS readable FROM rs
+      WHERE topic = 'coursefb.main.train' AND "partition" = 0 AND "offset" >= 0
+      ORDER BY "offset" LIMIT 10)
+SELECT "offset", decode(key) AS key, ts,
+       CASE WHEN readable AND t_s = 'ARRAY' THEN json_extract_string(js, '$.sentences[*]') END AS sentences,
+       CASE WHEN readable AND t_l = 'ARRAY' THEN json_extract_string(js, '$.labels[*]') END AS labels,
+       CASE WHEN readable AND t_i = 'ARRAY' THEN
+            list_transform(json_extract_string(js, '$.label_ids[*]'), lambda x: CAST(x AS INTEGER)) END AS label_ids
+FROM a
+"""
+
+FIRST_RECORD_AT_OR_AFTER_SQL = RECORD_STATUS_CTE + """,
+a AS (SELECT *, status NOT IN ('empty', 'not_utf8', 'malformed') AS readable,
+             row_number() OVER (PARTITION BY "partition" ORDER BY "offset") AS rk
+      FROM rs WHERE topic = 'coursefb.main.test' AND "offset" >= 100)
+SELECT "partition", "offset",
+       CASE WHEN readable AND t_s = 'ARRAY' THEN json_extract_string(js, '$.sentences[*]') END AS sentences,
+       CASE WHEN readable AND t_l = 'ARRAY' THEN json_extract_string(js, '$.labels[*]') END AS labels,
+       CASE WHEN readable AND t_i = 'ARRAY' THEN
+            list_transform(json_extract_string(js, '$.label_ids[*]'), lambda x: CAST(x AS INTEGER)) END AS label_ids
+FROM a WHERE rk = 1
+"""

@@ -177,3 +177,26 @@ def resume_training_after_stop(spark: SparkSession, tables_dir: str, topic: str
     second = _trainer(spark, tables_dir, f"{out_dir}/state", topic, start_model, total=total)
     second.run(_log_stream(spark, tables_dir, topic), f"{out_dir}/_checkpoint_2")
     return second.weights_frame(nonzero=False).filter(F.col("token_id") != 1)
+
+
+# Reference SQL (DuckDB dialect) of the final results of the streams above
+# that do not score with a model (those are stated in ``plans.batches``).
+
+def _log_sql(tail: str) -> str:
+    from sentiflow.plans.message_log import RECORD_STATUS_CTE
+    return RECORD_STATUS_CTE + tail
+
+
+INGESTED_EXAMPLES_SQL = _log_sql("""
+SELECT topic, "partition", "offset", position, text, label, label_id, ts FROM ex
+""")
+
+CLEAN_LOG_COPY_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", key, value, ts FROM messages
+"""
+
+TOPIC_RUNNING_COUNTS_SQL = _log_sql("""
+SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE status <> 'ok') AS n_rejected,
+       CAST(sum(n) AS BIGINT) AS n_examples
+FROM rs GROUP BY topic
+""")

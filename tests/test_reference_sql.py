@@ -4,11 +4,31 @@ from __future__ import annotations
 
 import pytest
 
-from sentiflow.plans import consumers, evaluation, examples, message_log, models, tokens
+from sentiflow.plans import (batches, consumers, evaluation, examples, message_log, models, publish, streams,
+                             tokens)
 from tests.compare import assert_same
 
 CASES = [
     (message_log.message_counts, message_log.COUNTS_PER_PARTITION_SQL),
+    (message_log.parse_message_log, message_log.RECORD_STATUS_SQL),
+    (message_log.reject_summary, message_log.REJECTS_PER_TOPIC_SQL),
+    (message_log.batch_size_distribution, message_log.ACCEPTED_BATCH_SIZES_SQL),
+    (message_log.stream_class_distribution, message_log.LOG_CLASS_MIX_SQL),
+    (message_log.peek_messages, message_log.FIRST_TEN_RECORDS_SQL),
+    (message_log.fetch_batch, message_log.FIRST_RECORD_AT_OR_AFTER_SQL),
+    (batches.batch_metrics, batches.TEST_BATCH_QUALITY_SQL),
+    (batches.metrics_per_topic, batches.TEST_TOPIC_QUALITY_SQL),
+    (batches.batch_loss, batches.TRAIN_BATCH_LOSS_SQL),
+    (streams.stream_predictions, batches.TEST_STREAM_PREDICTIONS_SQL),
+    (streams.running_confusion_stream, batches.TEST_STREAM_CONFUSION_SQL),
+    (streams.evaluate_from_stream, batches.TEST_STREAM_SUMMARY_SQL),
+    (streams.ingest_message_stream, streams.INGESTED_EXAMPLES_SQL),
+    (streams.stream_dedup_records, streams.CLEAN_LOG_COPY_SQL),
+    (streams.stream_topic_counts, streams.TOPIC_RUNNING_COUNTS_SQL),
+    (tokens.pad_batches, tokens.PADDED_TRAIN_BATCHES_SQL),
+    (publish.publish_train_split, publish.TRAIN_BATCHES_SQL),
+    (publish.export_examples_json, publish.TEST_EXPORT_SQL),
+    (models.save_model_version, models.SAVED_VERSION_SQL),
     (message_log.offset_gaps, message_log.OFFSET_GAPS_SQL),
     (message_log.producer_retries, message_log.PRODUCER_RETRIES_SQL),
     (message_log.late_records, message_log.LATE_RECORDS_SQL),

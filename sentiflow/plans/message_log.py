@@ -409,3 +409,14 @@ SELECT "partition", "offset",
             list_transform(json_extract_string(js, '$.label_ids[*]'), lambda x: CAST(x AS INTEGER)) END AS label_ids
 FROM a WHERE rk = 1
 """
+
+# Tokens of accepted train-topic texts with at least 1% of all occurrences;
+# this job counts exactly, so its counts are the exact ones.
+FREQUENT_TRAIN_TOKENS_SQL = RECORD_STATUS_CTE + r""",
+tok AS (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r]+')) AS token FROM ex
+        WHERE topic = 'coursefb.main.train' AND text IS NOT NULL),
+c AS (SELECT token, count(*) AS n FROM tok GROUP BY token),
+tot AS (SELECT sum(n) AS total FROM c)
+SELECT token, CAST(n AS DOUBLE) AS approx_n, CAST(total AS BIGINT) AS n_total
+FROM c, tot WHERE n >= 0.01 * total
+"""

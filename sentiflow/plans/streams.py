@@ -200,3 +200,12 @@ SELECT topic, count(*) AS n_records, count(*) FILTER (WHERE status <> 'ok') AS n
        CAST(sum(n) AS BIGINT) AS n_examples
 FROM rs GROUP BY topic
 """)
+
+# Latest commit per group and partition; rows tying on time and offset carry the
+# same metadata in practice, and any of them is a right answer.
+LATEST_COMMITS_SQL = """
+WITH c AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                                        ORDER BY committed_at DESC, committed_offset DESC, metadata) AS rk
+           FROM offset_commits)
+SELECT group_id, topic, "partition", committed_offset, committed_at, metadata FROM c WHERE rk = 1
+"""

@@ -29,6 +29,8 @@ CASES = [
     (publish.publish_train_split, publish.TRAIN_BATCHES_SQL),
     (publish.export_examples_json, publish.TEST_EXPORT_SQL),
     (models.save_model_version, models.SAVED_VERSION_SQL),
+    (streams.merge_commit_state, streams.LATEST_COMMITS_SQL),
+    (message_log.approx_top_tokens, message_log.FREQUENT_TRAIN_TOKENS_SQL),
     (message_log.offset_gaps, message_log.OFFSET_GAPS_SQL),
     (message_log.producer_retries, message_log.PRODUCER_RETRIES_SQL),
     (message_log.late_records, message_log.LATE_RECORDS_SQL),

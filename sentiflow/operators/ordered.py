@@ -79,7 +79,13 @@ def scan_in_order(
     previous = dict(previous or {})
     max_before = dict(max_before or {})
 
+    # Keys and buckets are required to be non-null. Stating it on the shared input
+    # gives both branches the same filters, so the optimizer infers none that
+    # would make them differ, and Spark computes the input once.
     b = df.withColumn("_bucket", bucket)
+    b = b.filter(F.col("_bucket").isNotNull())
+    for k in keys:
+        b = b.filter(F.col(k).isNotNull())
     local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     b = b.withColumn("_rn", F.row_number().over(local))
     for out, c in previous.items():
@@ -110,13 +116,10 @@ def scan_in_order(
         cols.append(F.max(f"_bmax_{out}").over(before).alias(f"_pmax_{out}"))
     summary = summary.select(*cols)
 
-    # Joining on one non-nullable struct adds no inferred null filters to either
-    # branch, so the plans below the shared exchange stay identical and Spark
-    # reuses it instead of computing the input twice.
-    join_key = F.struct(*keys, "_bucket")
-    summary = summary.select(join_key.alias("_jk"), *[c for c in summary.columns
-                                                        if c not in (*keys, "_bucket")])
-    j = b.withColumn("_jk", join_key).join(summary, on="_jk", how="left").drop("_jk")
+    # The summary is usually broadcast (checked at run time by adaptive
+    # execution); when it is too large the join is sort-merge, and since the rows
+    # are already partitioned by (keys, bucket) only the summary is shuffled.
+    j = b.join(summary, on=[*keys, "_bucket"], how="left")
     first_in_bucket = F.col("_rn") == 1
     # The coalesce keeps later filters on the results from turning the outer join
     # into an inner one, which would add inferred filters to one branch only and

@@ -67,7 +67,8 @@ def scan_in_order(
     """Order-dependent columns within each group of ``keys``.
 
     ``order`` must be unique within a group and ``bucket`` must not decrease
-    along it.
+    along it. ``keys`` and ``bucket`` must be non-null (the tables promise it
+    for every key used here); rows with a null there are left out.
 
     * ``index``: name of a 0-based dense position column.
     * ``previous``: ``{out: col}``, the value of ``col`` on the previous row.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import commits as cm
 from sentiflow.operators import messages as msg
+from sentiflow.operators.ordered import DEFAULT_BUCKET_WIDTH
 from sentiflow.sources import tables
 
 
@@ -34,24 +35,38 @@ def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = "t
         "topic", "partition", "offset", "key", "value", "ts")
 
 
-def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, tables_dir: str, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """How far each consumer group is behind the end of each partition it reads.
 
     Columns: group_id, topic, partition, committed_offset, log_end, lag, remaining.
+    Records are counted once per offset range of ``width``; a group's remaining
+    records are the counts of the ranges above its resume point plus the records
+    at or above that point in its own range, so no record is paired with every
+    group that reads its partition.
     """
     records = msg.distinct_records(tables.messages(spark, tables_dir)).select("topic", "partition", "offset")
-    bounds = msg.partition_bounds(records)
+    records = records.withColumn("_r", F.floor(F.col("offset") / F.lit(width)).cast("long"))
+    per_range = records.groupBy("topic", "partition", "_r").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    bounds = per_range.groupBy("topic", "partition").agg(
+        F.min("_lo").alias("log_start"), (F.max("_hi") + 1).alias("log_end"))
     latest = cm.latest_commits(tables.offset_commits(spark, tables_dir))
     lag = latest.join(bounds, ["topic", "partition"], "inner")
     lag = lag.withColumn("_from", F.greatest("committed_offset", "log_start"))
-    remaining = (records.join(lag.select(*cm.COMMIT_KEY, "_from"), ["topic", "partition"], "inner")
-                 .filter(F.col("offset") >= F.col("_from"))
-                 .groupBy(*cm.COMMIT_KEY).agg(F.count(F.lit(1)).alias("remaining")))
-    out = lag.join(remaining, cm.COMMIT_KEY, "left")
+    lag = lag.withColumn("_fr", F.floor(F.col("_from") / F.lit(width)).cast("long"))
+    above = (lag.select(*cm.COMMIT_KEY, "_fr").join(per_range, ["topic", "partition"], "inner")
+             .filter(F.col("_r") > F.col("_fr"))
+             .groupBy(*cm.COMMIT_KEY).agg(F.sum("_n").alias("_above")))
+    inside = (records.join(lag.select(*cm.COMMIT_KEY, "_from", F.col("_fr").alias("_r")),
+                           ["topic", "partition", "_r"], "inner")
+              .filter(F.col("offset") >= F.col("_from"))
+              .groupBy(*cm.COMMIT_KEY).agg(F.count(F.lit(1)).alias("_inside")))
+    out = lag.join(above, cm.COMMIT_KEY, "left").join(inside, cm.COMMIT_KEY, "left")
+    remaining = F.coalesce(F.col("_above"), F.lit(0)) + F.coalesce(F.col("_inside"), F.lit(0))
     return out.select(
         *cm.COMMIT_KEY, "committed_offset", "log_end",
         F.greatest(F.col("log_end") - F.col("_from"), F.lit(0)).cast("long").alias("lag"),
-        F.coalesce("remaining", F.lit(0)).cast("long").alias("remaining"))
+        remaining.cast("long").alias("remaining"))
 
 
 def commit_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

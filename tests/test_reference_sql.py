@@ -73,3 +73,8 @@ CASES = [
 def test_matches_reference_sql(spark, request, dataset, job, sql):
     tables_dir = request.getfixturevalue(dataset)
     assert_same(job(spark, tables_dir), tables_dir, sql)
+
+
+@pytest.mark.parametrize("width", [1, 3, 1 << 20])
+def test_consumer_lag_with_small_offset_ranges(spark, odd, width):
+    assert_same(consumers.consumer_lag(spark, odd, width=width), odd, consumers.CONSUMER_LAG_SQL)

@@ -27,10 +27,12 @@ def vocab_lookup(vocab: DataFrame) -> DataFrame:
 
 
 def explode_sequence(df: DataFrame, vocab: DataFrame, text: str = "text",
-                     max_tokens: int = MAX_TOKENS) -> DataFrame:
+                     max_tokens: int = MAX_TOKENS, lookup: DataFrame | None = None) -> DataFrame:
     """One row per sequence element: all input columns plus ``seq_pos`` and ``token_id``.
 
     Null text is read as empty and gives the sequence ``[start, end]``.
+    ``lookup`` is a prepared :func:`vocab_lookup` to reuse (for example across
+    the micro-batches of a stream); without it one is built from ``vocab``.
     """
     framed = F.concat(
         F.array(F.struct(F.lit(None).cast("string").alias("tok"), F.lit(START_ID).alias("sid"))),
@@ -40,7 +42,7 @@ def explode_sequence(df: DataFrame, vocab: DataFrame, text: str = "text",
     )
     exploded = df.select("*", F.posexplode(framed).alias("seq_pos", "_el"))
     exploded = exploded.withColumn("_tok", F.col("_el.tok")).withColumn("_sid", F.col("_el.sid"))
-    joined = exploded.join(vocab_lookup(vocab), on="_tok", how="left")
+    joined = exploded.join(lookup if lookup is not None else vocab_lookup(vocab), on="_tok", how="left")
     return (joined.withColumn("token_id", F.coalesce(F.col("_sid"), F.col("_vid"), F.lit(UNK_ID)))
             .drop("_el", "_tok", "_sid", "_vid"))
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiflow.operators.encoding import explode_sequence
+from sentiflow.operators.encoding import explode_sequence, vocab_lookup
 from sentiflow.session import broadcast_if_small
 from sentiflow.settings import MAX_TOKENS, NUM_CLASSES
 
@@ -34,18 +34,37 @@ def wide_weights(weights: DataFrame, model_ids: Sequence[str] | None = None,
     return w.groupBy("model_id", "token_id").agg(*aggs)
 
 
+class ModelLookups:
+    """Size-checked vocabulary and weight lookups of some models, prepared once.
+
+    Scoring a stream reuses them in every micro-batch, so their size checks run
+    once per query instead of once per micro-batch.
+    """
+
+    def __init__(self, vocab: DataFrame, weights: DataFrame, model_ids: Sequence[str],
+                 num_classes: int = NUM_CLASSES):
+        self.vocab = vocab
+        self.model_ids = list(model_ids)
+        self.num_classes = num_classes
+        self.tokens = vocab_lookup(vocab)
+        self.weights = broadcast_if_small(wide_weights(weights, self.model_ids, num_classes))
+
+
 def score_text(df: DataFrame, vocab: DataFrame, weights: DataFrame, keys: Sequence[str],
                model_ids: Sequence[str], text: str = "text", max_tokens: int = MAX_TOKENS,
-               num_classes: int = NUM_CLASSES) -> DataFrame:
+               num_classes: int = NUM_CLASSES, lookups: ModelLookups | None = None) -> DataFrame:
     """Rows of ``keys`` (plus ``model_id`` when scoring several models) with ``logit_k``.
 
     ``keys`` must identify a row of ``df``; columns to carry along go into ``keys``.
-    With one model the ``model_id`` column is dropped.
+    With one model the ``model_id`` column is dropped. ``lookups`` reuses
+    prepared lookups of the same vocabulary, weights and models.
     """
     keys = list(keys)
     model_ids = list(model_ids)
-    seq = explode_sequence(df.select(*keys, text), vocab, text, max_tokens)
-    table = broadcast_if_small(wide_weights(weights, model_ids, num_classes))
+    if lookups is None:
+        lookups = ModelLookups(vocab, weights, model_ids, num_classes)
+    seq = explode_sequence(df.select(*keys, text), vocab, text, max_tokens, lookup=lookups.tokens)
+    table = lookups.weights
     if len(model_ids) == 1:
         table = table.drop("model_id")
         joined = seq.join(table, on="token_id", how="left")

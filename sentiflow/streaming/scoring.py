@@ -13,18 +13,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sentiflow.operators import messages as msg
 from sentiflow.operators import metrics
-from sentiflow.operators.scoring import logit_cols, predicted_class, score_text
+from sentiflow.operators.scoring import ModelLookups, logit_cols, predicted_class, score_text
 from sentiflow.streaming.log_streams import distinct_stream
 from sentiflow.streaming.runner import run_available, write_batch
 
 EXAMPLE_KEY = ["topic", "partition", "offset", "position"]
 
 
-def predict_batch(batch: DataFrame, vocab: DataFrame, weights: DataFrame, model_id: str) -> DataFrame:
+def predict_batch(batch: DataFrame, vocab: DataFrame, weights: DataFrame, model_id: str,
+                  lookups: ModelLookups | None = None) -> DataFrame:
     """Predictions of one batch of records: topic, partition, offset, position, gt, pred."""
     ex = msg.scoring_examples(msg.classify_records(batch))
     scored = score_text(ex.select(*EXAMPLE_KEY, "label_id", "text"), vocab, weights,
-                        keys=[*EXAMPLE_KEY, "label_id"], model_ids=[model_id])
+                        keys=[*EXAMPLE_KEY, "label_id"], model_ids=[model_id], lookups=lookups)
     return scored.select(*EXAMPLE_KEY, F.col("label_id").alias("gt"),
                          predicted_class(logit_cols()).alias("pred"))
 
@@ -37,10 +38,12 @@ def score_stream(source: DataFrame, vocab: DataFrame, weights: DataFrame, model_
     ``rejects`` (topic, partition, offset, reason), each with one folder per
     micro-batch id.
     """
+    lookups = ModelLookups(vocab, weights, [model_id])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
         try:
-            preds = predict_batch(b, vocab, weights, model_id).persist()
+            preds = predict_batch(b, vocab, weights, model_id, lookups).persist()
             write_batch(preds, f"{out_dir}/predictions", batch_id)
             write_batch(metrics.confusion_counts(preds), f"{out_dir}/confusion", batch_id)
             write_batch(msg.rejects(msg.classify_records(b)), f"{out_dir}/rejects", batch_id)

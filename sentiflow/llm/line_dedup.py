@@ -1,6 +1,6 @@
 """Lines that recur across documents, found through a fixed-depth tree of line templates.
 
-A text's lines are parsed like log messages. Long lines are first cut at sentence ends,
+A text's lines are parsed like log messages. Long lines are also cut at sentence ends,
 so that a passage inside a line is one too. Words with digits and the like become a
 wildcard. The tree then sorts lines by their number of words and their leading words.
 The remaining words of a line fall into a fixed number of fields; a field value that
@@ -10,137 +10,191 @@ the constant part of a line, and it recurs when enough documents have it.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.saved import saved
+from sentiflow.llm.words import mix, slices, split_words
 from sentiflow.sources.tables import read_table
 
 MIN_DOCUMENTS = 3
 MIN_WORDS = 5
 LEADING_WORDS = 3
-FIELDS = 8
+FIELDS = 4
+FIELD_BITS = 16
 MIN_CONSTANT = 0.75
 COPY_SHARE = 0.67
 
-_BREAK = re.compile(r"((?<=[.!?]) +|\n+)")
-_VARIABLE = re.compile(r"\S*[\d@/=]\S*")
+_ENDS = np.zeros(256, bool)
+_ENDS[list(b".!?")] = True
+_VARIABLE = np.zeros(256, bool)
+_VARIABLE[list(b"0123456789@/=")] = True
+_PLACE = np.uint64(0xD6E8FEB86659FD93)
 
 
-def split_lines(text: str) -> tuple[list[str], list[str]]:
-    """The lines of a text, and what follows each of them (the last is followed by nothing)."""
-    parts = _BREAK.split(text)
-    return parts[::2], [*parts[1::2], ""]
-
-
-def _hash(words: list[str]) -> int:
-    return xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63)
+@dataclass(frozen=True)
+class Lines:
+    """The lines with words of a batch of texts, in order.
 
+    ``at`` numbers the first line of each text (and all lines), ``starts`` and ``stops`` are
+    byte ranges within ``data``, a line reaching up to the next one.
+    """
 
-def parse_line(line: str) -> tuple[int, int, list[int], int]:
-    """Hashes of the line's template and of its leaf in the tree, its fields, and its number of words."""
-    words = _VARIABLE.sub("<*>", line).split()
-    n = len(words)
-    rest = words[LEADING_WORDS:]
-    fields = []
-    if n >= MIN_WORDS:
-        k = min(FIELDS, len(rest))
-        fields = [_hash(rest[i * len(rest) // k:(i + 1) * len(rest) // k]) >> 33 for i in range(k)]
-    return _hash(words), _hash([str(n), *words[:LEADING_WORDS]]), fields, n
+    at: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    words: np.ndarray
+    template: np.ndarray
+    leaf: np.ndarray
+    fields: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+
+
+def parse_lines(texts: pa.Array) -> Lines:
+    """Cut texts into lines and hash each line's template, its leaf in the tree and its fields."""
+    w = split_words(texts)
+    n = len(w.hashes)
+    if not n:
+        none = np.zeros(0, np.int64)
+        return Lines(np.zeros(len(texts) + 1, np.int64), none, none, none, none, none, none, w.data, w.offsets)
+    line_feeds = np.cumsum(w.data == 10, dtype=np.int64)[w.starts]
+    # The last byte of the word before: words are followed by white space or the text's end.
+    space_before = np.maximum.accumulate(np.where(w.data > 32, np.arange(len(w.data)), 0))
+    last = space_before[w.starts[1:] - 1]
+    new = np.ones(n, bool)
+    new[1:] = (np.diff(line_feeds) > 0) | _ENDS[w.data[last]]
+    new[w.at[:-1][w.at[:-1] < n]] = True
+    first = np.flatnonzero(new)
+    words = np.diff(np.append(first, n))
+    variable = np.logical_or.reduceat(_VARIABLE[w.data], w.starts)
+    place = (np.arange(n) - np.repeat(first, words)).astype(np.uint64)
+    # Sums over runs of words; each word is mixed with its place in the line.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(np.where(variable, np.uint64(1), w.hashes) + place * _PLACE))])
+    template = mix(sums[first + words] - sums[first] + words.astype(np.uint64))
+    lead = np.minimum(words, LEADING_WORDS)
+    leaf = mix(sums[first + lead] - sums[first] + words.astype(np.uint64) * _PLACE)
+    rest, fields = words - lead, np.zeros(len(first), np.uint64)
+    count = np.where(words >= MIN_WORDS, np.minimum(FIELDS, rest), 0)
+    for k in range(FIELDS):
+        used = count > k
+        a, b = ((first + lead)[used] + i * rest[used] // count[used] for i in (k, k + 1))
+        fields[used] |= (mix(sums[b] - sums[a]) >> np.uint64(64 - FIELD_BITS)) << np.uint64(FIELD_BITS * k)
+    at = np.searchsorted(first, w.at)
+    starts = w.starts[first]
+    stops = np.append(starts[1:], len(w.data))
+    own = np.repeat(np.arange(len(texts)), np.diff(at))
+    return Lines(at, starts, np.minimum(stops, w.offsets[own + 1]), words, template.view(np.int64), leaf.view(np.int64),
+                 fields.view(np.int64), w.data, w.offsets)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for start in range(0, whole.num_rows, 500):
-            batch = whole.slice(start, 500)
-            rows, parsed = [], []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                seen = set()
-                for place, line in enumerate(split_lines(text)[0]):
-                    found = parse_line(line)
-                    if found[3]:
-                        rows.append((i, place, found[0] not in seen))
-                        parsed.append(found)
-                        seen.add(found[0])
-            take = pa.array([r[0] for r in rows], pa.int32())
+        for batch in slices(whole, whole.column("text")):
+            found = parse_lines(batch.column("text"))
+            own = np.repeat(np.arange(batch.num_rows), np.diff(found.at))
+            place = np.arange(len(own)) - found.at[own]
+            long = found.words >= MIN_WORDS
+            own, place = own[long], place[long]
+            template, leaf, fields, words = (c[long] for c in (found.template, found.leaf, found.fields, found.words))
+            first = np.zeros(len(own), bool)
+            first[np.unique(template ^ mix(own.astype(np.uint64)).view(np.int64), return_index=True)[1]] = True
+            take = pa.array(own)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(take), batch.column("text_hash").take(take), pa.array([r[1] for r in rows], pa.int32()),
-                 pa.array([r[2] for r in rows], pa.bool_()), pa.array([p[0] for p in parsed], pa.int64()),
-                 pa.array([p[1] for p in parsed], pa.int64()), pa.array([p[2] for p in parsed], pa.list_(pa.int32())),
-                 pa.array([p[3] for p in parsed], pa.int32())],
+                [batch.column("id").take(take), batch.column("text_hash").take(take), pa.array(place, pa.int32()),
+                 pa.array(first), pa.array(template), pa.array(leaf), pa.array(fields), pa.array(words, pa.int32())],
                 ["id", "text_hash", "place", "first", "template", "leaf", "fields", "words"])
 
 
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     """Template hashes of the lines that recur, exactly or in their constant part."""
-    once = lines.where("first")
-    kinds = once.groupBy("template", "leaf", "fields", "words").agg(F.count("*").alias("n"))
-    kinds = saved(kinds.join(kinds.groupBy("leaf").agg(F.sum("n").alias("at_leaf")).where(F.col("at_leaf") >= min_documents)
-                             .select("leaf"), "leaf"), "line-templates")
+    kinds = lines.where("first").groupBy("template").agg(
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "fields", "words")))
+    kinds = saved(kinds, "line-templates")
     exact = kinds.where(F.col("n") >= min_documents).select("template")
-    loose = kinds.where((F.col("n") < min_documents) & (F.size("fields") > 0))
-    values = loose.select("template", "leaf", "n", F.size("fields").alias("size"), F.posexplode("fields").alias("at", "value"))
-    constant = (values.groupBy("leaf", "at", "value").agg(F.sum("n").alias("shared"))
+    leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+    leaves = leaves.where((F.col("n") >= min_documents) & (F.col("least") < min_documents)).select("leaf")
+    rare = kinds.where(F.col("n") < min_documents)
+    values = saved(rare.join(leaves, "leaf"), "line-fields").select(
+        "template", "leaf", "n", F.least(F.lit(FIELDS), F.col("words") - LEADING_WORDS).alias("size"), F.posexplode(F.array(*(
+            F.shiftright("fields", FIELD_BITS * k).bitwiseAND(F.lit((1 << FIELD_BITS) - 1)) for k in range(FIELDS)))).alias("field", "value")
+    ).where("field < size")
+    constant = (values.groupBy("leaf", "field", "value").agg(F.sum("n").alias("shared"))
                 .where(F.col("shared") >= min_documents).drop("shared"))
-    general = (values.join(constant, ["leaf", "at", "value"]).groupBy("template", "leaf", "n", "size")
-               .agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("constant"))
+    general = (values.join(constant, ["leaf", "field", "value"]).groupBy("template", "leaf", "n", "size")
+               .agg(F.array_sort(F.collect_list(F.struct("field", "value"))).alias("constant"))
                .where(F.size("constant") >= MIN_CONSTANT * F.col("size"))
                .select("template", "n", F.xxhash64("leaf", "constant").alias("general")))
     shared = general.groupBy("general").agg(F.sum("n").alias("shared")).where(F.col("shared") >= min_documents)
-    return exact.unionByName(general.join(shared, "general").select("template")).distinct()
+    return exact.unionByName(general.join(shared, "general").select("template"))
 
 
-def drop_lines(text: str, places: list[int], copy_share: float = COPY_SHARE) -> tuple[str, int]:
-    """The text without its recurring lines, and how many were dropped.
+def dropped_lines(words: np.ndarray, recurring: np.ndarray, copy_share: float = COPY_SHARE) -> np.ndarray:
+    """Which lines of a text to drop, from their numbers of words and whether they recur.
 
-    ``places`` numbers the recurring lines. Short ones recur by chance, so they go only
-    next to one of at least ``MIN_WORDS`` words. A text that mostly consists of recurring
-    lines is a copy of another document and stays whole.
+    Lines of fewer than ``MIN_WORDS`` words recur by chance, so they go where the longer
+    lines on both sides go. A text that mostly consists of recurring lines is a copy of
+    another document and stays whole.
     """
-    lines, breaks = split_lines(text)
-    sizes = [len(line.split()) for line in lines]
-    marked = set(places)
-    dropped: set[int] = set()
-    run: list[int] = []
-    for i in range(len(lines) + 1):
-        if i in marked or (run and i < len(lines) and not sizes[i]):
-            run.append(i)
+    long = np.flatnonzero(words >= MIN_WORDS)
+    if not recurring.any():
+        return recurring
+    before, after = (np.searchsorted(long, np.arange(len(words)), side=s) for s in ("right", "left"))
+    drop = recurring[long[np.maximum(before - 1, 0)]] & recurring[long[np.minimum(after, len(long) - 1)]] & (before > 0) & (after < len(long))
+    return drop if words[drop].sum() <= copy_share * words.sum() else np.zeros(len(words), bool)
+
+
+def without_lines(texts: pa.Array, places: list[np.ndarray]) -> list[tuple[str, int]]:
+    """Each text without its recurring lines, which ``places`` numbers, and how many were dropped."""
+    found, out = parse_lines(texts), []
+    for i, own in enumerate(places):
+        a, b = found.at[i], found.at[i + 1]
+        recurring = np.zeros(b - a, bool)
+        recurring[own] = True
+        drop = dropped_lines(found.words[a:b], recurring)
+        if drop.any():
+            keep = np.ones(found.offsets[i + 1] - found.offsets[i], bool)
+            for s, e in zip(found.starts[a:b][drop], found.stops[a:b][drop], strict=True):
+                keep[s - found.offsets[i]:e - found.offsets[i]] = False
+            out.append((found.data[found.offsets[i]:found.offsets[i + 1]][keep].tobytes().decode(), int(drop.sum())))
         else:
-            if any(sizes[k] >= MIN_WORDS for k in run):
-                dropped.update(run)
-            run = []
-    if sum(sizes[i] for i in dropped) > copy_share * sum(sizes):
-        return text, 0
-    return "".join(lines[i] + breaks[i] for i in range(len(lines)) if i not in dropped), len(dropped)
+            out.append((texts[i].as_py(), 0))
+    return out
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The input's rows as ``record``, with ``text`` (without recurring lines) and ``n_dropped``.
 
-    A line recurs when at least ``min_documents`` rows have its template. Null and empty
-    texts stay as they are. Repeated rows count as documents of their own. An empty table
-    gives an empty result.
+    A line recurs when at least ``min_documents`` rows have its template; A to Z count as
+    small letters. Null and empty texts stay as they are. Repeated rows count as documents
+    of their own. An empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("record"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("text_hash", "long").add("place", "integer").add("first", "boolean")
-    schema = schema.add("template", "long").add("leaf", "long").add("fields", T.ArrayType(T.IntegerType())).add("words", "integer")
+    schema = schema.add("template", "long").add("leaf", "long").add("fields", "long").add("words", "integer")
     lines = saved(texts.where("text is not null").mapInArrow(_parse, schema), "lines")
     marks = (lines.join(_recurring(lines, min_documents), "template").groupBy("id", "text_hash")
              .agg(F.collect_set("place").alias("places")).withColumnsRenamed({"id": "mark_id", "text_hash": "mark_hash"}))
 
     @F.pandas_udf("text string, n_dropped int")
     def cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([(t, 0) if p is None or t is None else drop_lines(t, list(p)) for t, p in zip(texts, places, strict=True)],
-                            columns=["text", "n_dropped"])
+        out = pd.DataFrame({"text": texts, "n_dropped": 0})
+        marked = np.flatnonzero(places.notna())
+        whole, done = pa.array(texts.iloc[marked], pa.large_string()), []
+        for part in slices(whole, whole):
+            done += without_lines(part, list(places.iloc[marked[len(done):len(done) + len(part)]]))
+        if done:
+            out.iloc[marked] = done
+        return out
 
     joined = rows.join(marks, (F.col("text_hash") == F.col("mark_hash")) & F.col("id").eqNullSafe(F.col("mark_id")), "left")
     return joined.select("record", cleaned(F.col("record")[text_col], "places").alias("c")).select("record", "c.text", "c.n_dropped")

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes hashed at a time, which bounds the memory for intermediate arrays.
 PIECE_BYTES = 1 << 20
@@ -36,22 +40,34 @@ _POWERS = _powers(2 * PIECE_BYTES)
 _INVERSES = np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(2 * PIECE_BYTES, _INVERSE)]))
 
 
-def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, and where each text's words start (one more entry than texts).
+@dataclass(frozen=True)
+class Words:
+    """The words of a batch of texts: a hash and the first byte of each, the number of the first word of each text (and
+    the number of all), and the texts' bytes."""
+
+    hashes: np.ndarray
+    starts: np.ndarray
+    at: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+
+
+def split_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
+    """The words of all texts.
 
     ``separators`` tells for each byte value whether it parts words: :data:`SPACE` (space and
     the control characters 9 to 13) or :data:`PUNCTUATION`. A to Z count as small letters. A
     null text has no words.
     """
     texts = texts.fill_null("").cast(pa.large_string())
+    if not len(texts) or texts.buffers()[2] is None:
+        none = np.zeros(0, np.int64)
+        return Words(none.view(np.uint64), none, np.zeros(len(texts) + 1, np.int64), none.view(np.uint8), np.zeros(len(texts) + 1, np.int64))
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[0] == offsets[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     space, value = separators[data], np.where(separators, np.uint64(0), _BYTE)
-    begins = np.empty(len(data), bool)
-    begins[0], begins[1:] = True, space[:-1]
+    begins = np.concatenate([[True], space[:-1]]) if len(data) else space
     begins[offsets[:-1][offsets[:-1] < len(data)]] = True
     starts = np.flatnonzero(begins & ~space)
     hashes = np.empty(len(starts), np.uint64)
@@ -64,7 +80,23 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
         sums = np.add.reduceat(value[data[low:high]] * powers[:high - low], own)
         hashes[at:end] = sums * _INVERSES[own]
         at = end
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return Words(mix(hashes), starts, np.searchsorted(starts, offsets), data, offsets)
+
+
+def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and the number of each text's first word (one more entry than texts)."""
+    words = split_words(texts, separators)
+    return words.hashes, words.at
+
+
+def slices(batch: pa.RecordBatch | pa.Array, texts: pa.Array, max_bytes: int = 4 * PIECE_BYTES) -> Iterator:
+    """``batch`` in slices whose ``texts`` have at most ``max_bytes``, or of a single row."""
+    size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    total, start = np.concatenate([[0], np.cumsum(size)]), 0
+    while start < len(size):
+        end = max(start + 1, int(np.searchsorted(total, total[start] + max_bytes, side="right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 The benchmark is the index and every passage of every document is a query. An item's
 score is the share of its BM25 weight whose words the passage has, so 1 means all of
 them. Upper bounds decide what is looked at: a passage whose rare words cannot reach the
-threshold is passed over, and so is a block of items whose best scores cannot.
+threshold in any block of items is passed over, and so are a passage's other blocks.
 """
 
 from __future__ import annotations
@@ -19,18 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.saved import saved
-from sentiflow.llm.words import PUNCTUATION, shingle_hashes, word_hashes
+from sentiflow.llm.words import PUNCTUATION, shingle_hashes, slices, word_hashes
 from sentiflow.sources.tables import read_table
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.5
 OVERLAP_WORDS = 5
-BLOCK_ITEMS = 64
+BLOCK_ITEMS = 4
 # Items indexed and broadcast at a time; a larger benchmark takes several passes.
-INDEX_ITEMS = 20_000
+INDEX_ITEMS = 10_000
 # Common words may make up this much of any item's score without being looked at first.
 COMMON_SHARE = 0.3
+SLICE_BYTES = 1 << 20
 MATCHES = "array<struct<item_id:long,score:double,start:int,stop:int>>"
 
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -125,13 +126,27 @@ class BenchmarkIndex:
         term = np.searchsorted(self.terms, words)
         term[term == len(self.terms)] = 0
         term[self.terms[term] != words] = len(self.terms)
-        reach = np.concatenate([[0.0], np.cumsum(self.bounds[term])])
-        # Passages overlap by half, so that every run of as many words as the longest item lies in one.
-        n = np.maximum(1, -(-np.diff(at) // self.longest) - 1)
+        # Texts are cut into cells as long as the longest item. A passage is two neighbouring cells, so that
+        # every run of as many words as an item has lies in one.
+        cells = np.maximum(1, -(-np.diff(at) // self.longest))
+        first_cell = np.cumsum(cells) - cells
+        rare = np.flatnonzero(self.bounds[term] > 0)
+        own_text = np.searchsorted(at, rare, side="right") - 1
+        cell = first_cell[own_text] + (rare - at[own_text]) // self.longest
+        begin = self.block_first[term[rare]]
+        size = self.block_first[term[rare] + 1] - begin
+        posting, n_blocks = _ranges(begin, size), int(self.blocks.max()) + 1
+        reach = np.bincount(np.repeat(cell, size) * n_blocks + self.blocks[posting], self.block_weights[posting],
+                            cells.sum() * n_blocks).reshape(-1, n_blocks)
+        n = np.maximum(1, cells - 1)
         text = np.repeat(np.arange(len(n)), n)
-        start = at[text] + self.longest * _ranges(np.zeros(len(n), np.int64), n)
+        number = _ranges(np.zeros(len(n), np.int64), n)
+        left = first_cell[text] + number
+        right = np.minimum(left + 1, first_cell[text] + cells[text] - 1)
+        best_block = (reach[left] + np.where((right > left)[:, None], reach[right], 0)).max(axis=1)
+        start = at[text] + self.longest * number
         stop = np.minimum(start + 2 * self.longest, at[text + 1])
-        for k in np.flatnonzero(reach[stop] - reach[start] >= MIN_SCORE - COMMON_SHARE - 1e-9):
+        for k in np.flatnonzero(best_block >= MIN_SCORE - COMMON_SHARE - 1e-9):
             own = np.unique(term[start[k]:stop[k]])
             for item, score in self.search(own[own < len(self.terms)]):
                 best = found[text[k]].get(item)
@@ -147,7 +162,8 @@ def _matches(docs: DataFrame, index: BenchmarkIndex, text_col: Column) -> Column
     @F.pandas_udf(MATCHES)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(shared.value.matches(pa.array(texts, pa.large_string())), dtype=object)
+            texts = pa.array(texts, pa.large_string())
+            yield pd.Series([m for part in slices(texts, texts, SLICE_BYTES) for m in shared.value.matches(part)], dtype=object)
 
     return run(text_col)
 

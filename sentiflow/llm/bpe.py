@@ -7,10 +7,10 @@ merged by the tokenizer's rules, so ids never depend on the lexicon.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import json
 import os
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +30,9 @@ from sentiflow.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 LEXICON_WORDS = 100_000
+# Longer words are merged one by one.
+SHORT_WORD = 64
+NO_MERGE = 1 << 30
 # Characters of text that are encoded together, which bounds a worker's memory.
 PIECE_CHARS = 2 << 20
 
@@ -60,6 +63,8 @@ class ByteBpe:
         self.bytes = [vocab[c] for c, _ in sorted(letters.items(), key=lambda x: x[1])]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"]]
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        rules = sorted((a << 32 | b, rank, new) for (a, b), (rank, new) in self.merges.items())
+        self.pair_keys, self.pair_ranks, self.pair_ids = np.array(rules, np.int64).reshape(-1, 3).T.copy()
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def merge(self, word: bytes) -> list[int]:
@@ -86,6 +91,50 @@ class ByteBpe:
                 heapq.heappush(queue, (*m, h, ids[h], new))
         return [i for i in ids if i >= 0]
 
+    def _pairs(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and merged id of each pair of ids; the rank is ``NO_MERGE`` where there is no rule."""
+        key = a.astype(np.int64) << 32 | b
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        hit = self.pair_keys[at] == key
+        return np.where(hit, self.pair_ranks[at], NO_MERGE), self.pair_ids[at]
+
+    def merge_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many non-empty words, one after another, and the number of ids of each.
+
+        All words take their steps together: in each step, every word merges the pair that
+        :meth:`merge` would merge next.
+        """
+        size = np.array([len(w) for w in words], np.int64)
+        ids = np.array(self.bytes, np.int64)[np.frombuffer(b"".join(words), np.uint8)]
+        first = np.cumsum(size) - size
+        rank, merged = np.full(len(ids), NO_MERGE), np.zeros(len(ids), np.int64)
+        rank[:-1], merged[:-1] = self._pairs(ids[:-1], ids[1:])
+        rank[first + size - 1] = NO_MERGE
+        while len(ids):
+            # The leftmost of the pairs of lowest rank.
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(ids)), first)
+            at = best[best < NO_MERGE << 32] & 0xFFFFFFFF
+            if not len(at):
+                break
+            ids[at] = merged[at]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            size = size - (best < NO_MERGE << 32)
+            is_last = np.zeros(len(ids), bool)
+            is_last[first[1:] - 1] = True
+            is_last[-1] = True
+            is_last[at] = is_last[at + 1]
+            is_first = np.zeros(len(ids), bool)
+            is_first[first] = True
+            at = (np.cumsum(keep) - 1)[at]
+            ids, rank, merged, is_last, is_first = ids[keep], rank[keep], merged[keep], is_last[keep], is_first[keep]
+            first = np.flatnonzero(is_first)
+            left = at[~is_first[at]] - 1
+            rank[at[is_last[at]]] = NO_MERGE
+            i = np.concatenate([at[~is_last[at]], left])
+            rank[i], merged[i] = self._pairs(ids[i], ids[i + 1])
+        return ids, size
+
     def words(self, text: str) -> list[str]:
         """The words of a text in order; special tokens are words of their own."""
         if self.split_special is None or not any(s in text for s in self.special):
@@ -106,11 +155,19 @@ class Encoder:
     def __init__(self, bpe: ByteBpe, files: list[str]) -> None:
         self.bpe = bpe
         self.arcs, self.accepts, self.ids, self.first = (np.load(SparkFiles.get(f), mmap_mode="r") for f in files)
-        self.merge = functools.lru_cache(1 << 17)(self._merge)
 
-    def _merge(self, word: str) -> list[int]:
-        special = self.bpe.special.get(word)
-        return self.bpe.merge(word.encode()) if special is None else [special]
+    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that the lexicon lacks, and the number of ids of each."""
+        plain = [w.encode() for w in words]
+        odd = [i for i, w in enumerate(plain) if len(w) > SHORT_WORD or words[i] in self.bpe.special]
+        own = {i: [self.bpe.special[words[i]]] if words[i] in self.bpe.special else self.bpe.merge(plain[i]) for i in odd}
+        short = np.setdiff1d(np.arange(len(plain)), odd)
+        ids, size = self.bpe.merge_all([plain[i] for i in short]) if len(short) else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        sizes, begin = np.zeros(len(plain), np.int64), np.zeros(len(plain), np.int64)
+        sizes[short], begin[short] = size, np.cumsum(size) - size
+        sizes[odd] = [len(own[i]) for i in odd]
+        begin[odd] = len(ids) + np.cumsum(sizes[odd]) - sizes[odd]
+        return np.concatenate([ids, np.array([t for i in odd for t in own[i]], np.int64)])[_gather(begin, sizes)], sizes
 
     def encode(self, texts: list[str]) -> pa.Array:
         """The ids of each text."""
@@ -119,14 +176,14 @@ class Encoder:
         code, distinct = pd.factorize(np.array([w for s in split for w in s], dtype=object))
         number = lexicon.find(self.arcs, self.accepts, [w.encode() for w in distinct])
         unseen = np.flatnonzero(number < 0)
-        merged = [self.merge(distinct[i]) for i in unseen]
+        merged, merged_size = self.merge([distinct[i] for i in unseen])
         # Ids of unseen words follow those of the lexicon's part that this piece uses.
         known = np.flatnonzero(number >= 0)
         begin, size = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
         begin[known], size[known] = self.first[number[known]], self.first[number[known] + 1] - self.first[number[known]]
-        size[unseen] = [len(m) for m in merged]
+        size[unseen] = merged_size
         begin[unseen] = len(self.ids) + np.cumsum(size[unseen]) - size[unseen]
-        table = np.concatenate([self.ids, np.array([i for m in merged for i in m], np.int32)])
+        table = np.concatenate([self.ids, merged.astype(np.int32)])
         sizes = size[code]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(n_words)])]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(table[_gather(begin[code], sizes)]))
@@ -144,21 +201,25 @@ def _pieces(texts: pa.Array) -> Iterator[list[str]]:
     yield held
 
 
-def _frequent_words(docs: DataFrame, text_col: str, bpe, n_words: int) -> DataFrame:
-    """About the ``n_words`` most frequent words of the whole corpus, from a summary of each partition."""
+def _frequent_words(docs: DataFrame, text_col: str, n_words: int) -> DataFrame:
+    """About the ``n_words`` most frequent words of the whole corpus, from a summary of each partition.
+
+    Words are of letters only and have the space before them, the form that most words have.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = pd.Series(dtype="float64")
+        held: Counter = Counter()
         for batch in batches:
-            for texts in _pieces(batch.column(0)):
-                code, distinct = pd.factorize(np.array([w for t in texts for w in bpe.value.words(t)], dtype=object))
-                n = np.bincount(code, minlength=len(distinct))
-                held = misra_gries(held, pd.Series(n[n > 1], index=distinct[n > 1], dtype="float64"), n_words)
-        yield pa.RecordBatch.from_arrays([pa.array(list(held.index), pa.string()), pa.array(held.to_numpy().astype("int64"))],
+            for text in batch.column(0).to_pylist():
+                held.update((text or "").split())
+                if len(held) > 10 * n_words:
+                    held = Counter(misra_gries(pd.Series(dtype="float64"), pd.Series(held), n_words).to_dict())
+        words = [(w, n) for w, n in held.items() if n > 1 and w.isalpha() and len(w) < SHORT_WORD]
+        yield pa.RecordBatch.from_arrays([pa.array([" " + w for w, _ in words], pa.string()), pa.array([int(n) for _, n in words], pa.int64())],
                                          ["word", "n"])
 
     return (docs.select(text_col).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-            .where(F.length("word") < 64).orderBy(F.desc("n"), "word").limit(n_words).select("word"))
+            .orderBy(F.desc("n"), "word").limit(n_words).select("word"))
 
 
 def compile_lexicon(docs: DataFrame, bpe, text_col: str = "text", n_words: int = LEXICON_WORDS) -> list[str]:
@@ -167,12 +228,12 @@ def compile_lexicon(docs: DataFrame, bpe, text_col: str = "text", n_words: int =
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [w for w in batch.column("word").to_pylist() if w not in bpe.value.special]
+            words = batch.column("word").to_pylist()
             yield pa.RecordBatch.from_arrays([pa.array([w.encode() for w in words], pa.binary()),
                                               pa.array([bpe.value.merge(w.encode()) for w in words], pa.list_(pa.int32()))],
                                              ["word", "ids"])
 
-    frequent = saved(_frequent_words(docs, text_col, bpe, n_words), "frequent-words")
+    frequent = saved(_frequent_words(docs, text_col, n_words), "frequent-words")
     # At most n_words rows.
     rows = sorted((bytes(r.word), r.ids) for r in frequent.repartition(8).mapInArrow(merge, "word binary, ids array<int>").collect())
     arcs, accepts = lexicon.build([w for w, _ in rows])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.saved import saved
-from sentiflow.llm.words import mix, slices, split_words
+from sentiflow.llm.words import SPACE, mix, slices, split_words
 from sentiflow.sources.tables import read_table
 
 MIN_DOCUMENTS = 3
@@ -66,9 +66,9 @@ def parse_lines(texts: pa.Array) -> Lines:
         none = np.zeros(0, np.int64)
         return Lines(np.zeros(len(texts) + 1, np.int64), none, none, none, none, none, none, w.data, w.offsets)
     line_feeds = np.cumsum(w.data == 10, dtype=np.int64)[w.starts]
-    # The last byte of the word before: words are followed by white space or the text's end.
-    space_before = np.maximum.accumulate(np.where(w.data > 32, np.arange(len(w.data)), 0))
-    last = space_before[w.starts[1:] - 1]
+    # The last byte of the word before each word but the first.
+    word_byte = np.maximum.accumulate(np.where(SPACE[w.data], 0, np.arange(len(w.data), dtype=np.int64)))
+    last = word_byte[w.starts[1:] - 1]
     new = np.ones(n, bool)
     new[1:] = (np.diff(line_feeds) > 0) | _ENDS[w.data[last]]
     new[w.at[:-1][w.at[:-1] < n]] = True

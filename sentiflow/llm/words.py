@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes hashed at a time, which bounds the memory for intermediate arrays.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -89,7 +89,7 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
     return words.hashes, words.at
 
 
-def slices(batch: pa.RecordBatch | pa.Array, texts: pa.Array, max_bytes: int = 4 * PIECE_BYTES) -> Iterator:
+def slices(batch: pa.RecordBatch | pa.Array, texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator:
     """``batch`` in slices whose ``texts`` have at most ``max_bytes``, or of a single row."""
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     total, start = np.concatenate([[0], np.cumsum(size)]), 0

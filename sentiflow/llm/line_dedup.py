@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +150,7 @@ def dropped_lines(words: np.ndarray, recurring: np.ndarray, copy_share: float =
     return drop if words[drop].sum() <= copy_share * words.sum() else np.zeros(len(words), bool)
 
 
-def without_lines(texts: pa.Array, places: list[np.ndarray]) -> list[tuple[str, int]]:
+def without_lines(texts: pa.Array, places: list[list[int]]) -> list[tuple[str, int]]:
     """Each text without its recurring lines, which ``places`` numbers, and how many were dropped."""
     found, out = parse_lines(texts), []
     for i, own in enumerate(places):
@@ -185,16 +184,18 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     marks = (lines.join(_recurring(lines, min_documents), "template").groupBy("id", "text_hash")
              .agg(F.collect_set("place").alias("places")).withColumnsRenamed({"id": "mark_id", "text_hash": "mark_hash"}))
 
-    @F.pandas_udf("text string, n_dropped int")
-    def cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"text": texts, "n_dropped": 0})
-        marked = np.flatnonzero(places.notna())
-        whole, done = pa.array(texts.iloc[marked], pa.large_string()), []
-        for part in slices(whole, whole):
-            done += without_lines(part, list(places.iloc[marked[len(done):len(done) + len(part)]]))
-        if done:
-            out.iloc[marked] = done
-        return out
+    @F.arrow_udf("struct<text:string,n_dropped:int>")
+    def cleaned(texts: pa.Array, places: pa.Array) -> pa.Array:
+        done = []
+        for part in slices(pa.RecordBatch.from_arrays([texts, places], ["text", "places"]), texts):
+            out = [(t, 0) for t in part.column("text").to_pylist()]
+            marked = np.flatnonzero(part.column("places").is_valid())
+            own = part.take(pa.array(marked))
+            for i, found in zip(marked, without_lines(own.column("text"), own.column("places").to_pylist()), strict=True):
+                out[i] = found
+            done.append(pa.StructArray.from_arrays([pa.array([t for t, _ in out], pa.string()), pa.array([n for _, n in out], pa.int32())],
+                                                   ["text", "n_dropped"]))
+        return pa.concat_arrays(done)
 
     joined = rows.join(marks, (F.col("text_hash") == F.col("mark_hash")) & F.col("id").eqNullSafe(F.col("mark_id")), "left")
     return joined.select("record", cleaned(F.col("record")[text_col], "places").alias("c")).select("record", "c.text", "c.n_dropped")

@@ -17,12 +17,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiflow.llm.saved import saved
+from sentiflow.llm.words import slices
 from sentiflow.sources.tables import read_table
 
 # Bounds of the model: labelled documents that it learns from, and tokens that it keeps.
@@ -208,9 +208,12 @@ def toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> C
     """A column with the score (0 to 1) and the significant passages of each text; null and empty texts have none."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf(TOXICITY)
-    def judged(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.judge(t or "") for t in texts], columns=["score", "passages"])
+    kind = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct(
+        [("start", pa.int32()), ("stop", pa.int32()), ("p_value", pa.float64())])))])
+
+    @F.arrow_udf(TOXICITY)
+    def judged(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([shared.value.judge(t or "") for t in part.to_pylist()], kind) for part in slices(texts, texts)])
 
     return judged(F.col(text_col))
 

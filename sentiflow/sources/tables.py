@@ -86,14 +86,13 @@ def weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream.
+    """Read a table as a file stream, whether it is one file or a folder of part files.
 
-    The table's files are picked by name inside ``tables_dir``; new files that
-    match are picked up as they appear. ``max_files_per_trigger`` bounds the work
-    of one micro-batch.
+    Part files that appear in a folder are picked up. ``max_files_per_trigger`` bounds the
+    work of one micro-batch.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A file stream takes a single file only through a pattern.
+    return reader.parquet(table_path(tables_dir, f"[{name[0]}]{name[1:]}"))

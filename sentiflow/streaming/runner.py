@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-DEFAULT_TIMEOUT_S = 600
 
-
-def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DEFAULT_TIMEOUT_S,
+def run_available(writer: DataStreamWriter, checkpoint: str,
                   path: str | None = None, continuous_every: str | None = None) -> StreamingQuery:
     """Start ``writer`` with a checkpoint.
 
     By default all available input is processed and the query stops; it raises
-    when the query fails or does not finish within ``timeout_s``. With
+    when the query fails. With
     ``continuous_every`` (a processing-time interval such as ``"30 seconds"``)
     the query keeps running and is returned at once; the caller stops it with
     ``StreamingQuery.stop()``, and a later start from the same checkpoint
@@ -25,10 +23,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, timeout_s: int = DE
         return w.start(path) if path else w.start()
     w = w.trigger(availableNow=True)
     q = w.start(path) if path else w.start()
-    finished = q.awaitTermination(timeout_s)
-    if not finished:
-        q.stop()
-        raise TimeoutError(f"stream did not finish within {timeout_s} s")
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
     return q

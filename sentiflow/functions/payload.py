@@ -2,12 +2,13 @@
 
 A payload is UTF-8 JSON ``{"sentences": [...], "labels": [...], "label_ids": [...]}``
 holding one batch of examples as three parallel arrays. The value is parsed once
-into a VARIANT, which keeps the JSON type of every element, so the checks below
+as a part of a larger document, so that text after the object makes it malformed. The
+arrays become VARIANTs, which keep the JSON type of every element, so the checks below
 are exact and stay inside the JVM:
 
 * ``sentences`` and ``labels`` take strings or numbers (numbers read as text);
 * ``label_ids`` takes integers that fit a 32-bit int;
-* a JSON null element passes; extra fields, key order and white space do not matter.
+* a JSON null element passes; extra fields, repeated or not, key order and white space do not matter.
 
 Record status, the first that applies:
 ``empty`` (null or zero bytes), ``not_utf8``, ``malformed`` (not a JSON object,
@@ -61,6 +62,17 @@ def _id_array_ok_sql(node: str) -> str:
             f"coalesce(array_min({ints}) >= {INT_MIN} AND array_max({ints}) <= {INT_MAX}, true))")
 
 
+# The payload stands before a field that is missing when the payload does not end where it should.
+_END = "end of the payload"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def _parsed_sql(text: str) -> str:
+    fields = ", ".join(f"{f} variant" for f in ARRAY_FIELDS)
+    return (f"from_json(concat('{{\"payload\":', {text}, ',\"{_END}\":true}}'), "
+            f"'payload struct<{fields}>, `{_END}` boolean', {_STRICT})")
+
+
 def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``status``, ``n_examples``, ``sentences``, ``labels`` and ``label_ids``.
 
@@ -73,21 +85,24 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """
     cols = [f"`{c}`" for c in df.columns if c not in ("status", "n_examples", *ARRAY_FIELDS)]
     text = f"CAST(`{value}` AS STRING)"
-    step = df.selectExpr(*cols, f"CASE WHEN is_valid_utf8({text}) THEN try_parse_json({text}) END AS _v")
+    step = df.selectExpr(*cols, f"CASE WHEN is_valid_utf8({text}) THEN {_parsed_sql(text)} END AS _v", f"{text} AS _text")
     step = step.selectExpr(
-        *cols, "_v", "(_v IS NOT NULL AND startswith(schema_of_variant(_v), 'OBJECT')) AS _obj",
-        *[f"variant_get(_v, '$.{f}', 'variant') AS _n_{f}" for f in ARRAY_FIELDS])
+        *cols, "_text", f"coalesce(_v.payload IS NOT NULL AND _v.`{_END}`, false) AS _obj",
+        *[f"_v.payload.{f} AS _n_{f}" for f in ARRAY_FIELDS])
     present = {f: f"NOT (_n_{f} IS NULL OR is_variant_null(_n_{f}))" for f in ARRAY_FIELDS}
     ok = {f: (_id_array_ok_sql(f"_n_{f}") if f == "label_ids" else _text_array_ok_sql(f"_n_{f}"))
           for f in ARRAY_FIELDS}
     wrong = " OR ".join(f"({present[f]} AND NOT {ok[f]})" for f in ARRAY_FIELDS)
     missing = " OR ".join(f"NOT ({present[f]})" for f in ARRAY_FIELDS)
-    step = step.selectExpr(*cols, "_v", f"(_obj AND NOT ({wrong})) AS _readable", f"({missing}) AS _missing")
+    # A field also counts as missing where its value is no JSON at all; only then is the whole text parsed.
+    broken = f"(({missing}) AND try_parse_json(_text) IS NULL)"
+    nodes = [f"_n_{f}" for f in ARRAY_FIELDS]
+    step = step.selectExpr(*cols, *nodes, f"(_obj AND NOT ({wrong}) AND NOT {broken}) AS _readable", f"({missing}) AS _missing")
     step = step.selectExpr(
         *cols, "_readable", "_missing",
-        "CASE WHEN _readable THEN try_variant_get(_v, '$.sentences', 'array<string>') END AS sentences",
-        "CASE WHEN _readable THEN try_variant_get(_v, '$.labels', 'array<string>') END AS labels",
-        "CASE WHEN _readable THEN try_variant_get(_v, '$.label_ids', 'array<int>') END AS label_ids")
+        "CASE WHEN _readable THEN try_variant_get(_n_sentences, '$', 'array<string>') END AS sentences",
+        "CASE WHEN _readable THEN try_variant_get(_n_labels, '$', 'array<string>') END AS labels",
+        "CASE WHEN _readable THEN try_variant_get(_n_label_ids, '$', 'array<int>') END AS label_ids")
     raw = f"`{value}`"
     status = (f"CASE WHEN {raw} IS NULL OR octet_length({raw}) = 0 THEN '{STATUS_EMPTY}' "
               f"WHEN NOT is_valid_utf8(CAST({raw} AS STRING)) THEN '{STATUS_NOT_UTF8}' "

@@ -39,12 +39,12 @@ def head_tokens(text, max_tokens: int = MAX_TOKENS) -> Column:
 
 def is_blank(text) -> Column:
     """True for empty text or text of only space, tab, line feed and carriage return."""
-    return F.regexp_like(_col(text), F.lit(f"^{WHITESPACE_CLASS}*$"))
+    return F.regexp_like(_col(text), F.lit(rf"^{WHITESPACE_CLASS}*\z"))
 
 
 def trim_whitespace(c) -> Column:
     """Trim space, tab, line feed and carriage return at both ends."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    return F.regexp_replace(_col(c), rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z", "")
 
 
 def normalized_label(label) -> Column:
@@ -72,4 +72,4 @@ def nfc(texts: pd.Series) -> pd.Series:
 def normalized_text(text) -> Column:
     """NFC composition, lower case, runs of white space collapsed to one space, trimmed."""
     collapsed = F.regexp_replace(F.lower(nfc(_col(text))), f"{WHITESPACE_CLASS}+", " ")
-    return F.regexp_replace(collapsed, "^ +| +$", "")
+    return F.regexp_replace(collapsed, r"^ +| +\z", "")

@@ -69,9 +69,9 @@ def decode_key(key: str = "key"):
 
 
 def batch_number(key: str = "key"):
-    """The message key read as an ASCII decimal batch number, null if it is not one."""
+    """The message key read as an ASCII decimal batch number, null if it is not one or exceeds 64 bits."""
     text = F.col(key).cast("string")
-    return F.when(text.rlike("^[0-9]{1,18}$"), text.cast("long"))
+    return F.when(text.rlike(r"^[0-9]+\z"), F.regexp_replace(text, "^0+(?=[0-9])", "").try_cast("long"))
 
 
 def with_prev_record(records: DataFrame, cols: dict[str, str], has_previous: str = "has_prev",

@@ -144,7 +144,7 @@ def producer_retries(spark: SparkSession, tables_dir: str, width: int = DEFAULT_
     rec = _records(spark, tables_dir).select("topic", "partition", "offset", "key", "value")
     prev = msg.with_prev_record(rec, {"prev_key": "key", "prev_value": "value"}, "has_prev", width)
     repeat = (F.col("has_prev") & F.col("value").isNotNull()
-              & (F.col("value") == F.col("prev_value")) & F.col("key").eqNullSafe(F.col("prev_key")))
+              & F.col("value").eqNullSafe(F.col("prev_value")) & F.col("key").eqNullSafe(F.col("prev_key")))
     flagged = prev.select("topic", "partition", "offset", repeat.alias("is_repeat"))
     flagged = flagged.withColumn("_start", F.when(~F.col("is_repeat"), F.col("offset")))
     runs = scan_in_order(flagged, msg.PARTITION_KEY, ["offset"], range_bucket("offset", width),

@@ -9,13 +9,6 @@ FIELDS = ("sentences", "labels", "label_ids")
 TOKEN = re.compile(r"[^ \t\n\r]+")
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def _reject_constant(name):
     raise ValueError(name)
 
@@ -29,7 +22,7 @@ def status_of(value: bytes | None) -> tuple[str, int, object]:
     except UnicodeDecodeError:
         return "not_utf8", 0, None
     try:
-        obj = json.loads(text, object_pairs_hook=_no_duplicates, parse_constant=_reject_constant)
+        obj = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return "malformed", 0, None
     if not isinstance(obj, dict):

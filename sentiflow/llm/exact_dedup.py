@@ -49,8 +49,9 @@ def _frequent_digests(digests: DataFrame, counters: int) -> DataFrame:
                                           pa.array(held.to_numpy().astype("int64"))], ["digest", "n"])
 
     parts = digests.select("digest").mapInArrow(summarize, "digest binary, n long")
+    # The summaries' counts add up to at most the number of rows, so no more than ``counters`` digests reach this share.
     return (parts.groupBy("digest").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "digest").limit(counters).select("digest"))
+            .where(F.col("n") >= digests.count() / counters).select("digest"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

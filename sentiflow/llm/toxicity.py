@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.saved import saved
+from sentiflow.llm.saved import hash_sample, saved
 from sentiflow.llm.words import slices
 from sentiflow.sources.tables import read_table
 
@@ -169,13 +169,13 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Learn a model from at most ``max_labelled`` labelled documents, those whose ids have the smallest hashes.
+    """Learn a model from about ``max_labelled`` labelled documents, the same ones in every run, or from all if there are fewer.
 
     An id with several labels is toxic if one of them says so. Null labels, ids and
     texts are left out. Without both toxic and clean documents, the model calls nothing toxic.
     """
-    chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
-              .agg((F.max(label_col) == 1).alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_labelled))
+    chosen = hash_sample(labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+                         .agg((F.max(label_col) == 1).alias("toxic")), "id", max_labelled)
     part = F.pmod(F.xxhash64(F.lit("part"), F.col("id")), F.lit(CALIBRATION_PART)) == 0
     labelled = saved(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
                      .join(F.broadcast(chosen), "id").select("text", "toxic", part.alias("calibrates")), "labelled-texts")

@@ -26,7 +26,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.llm.saved import saved
+from sentiflow.llm.saved import hash_sample, saved
 from sentiflow.session import run_dir
 from sentiflow.sources.tables import read_table
 
@@ -43,12 +43,11 @@ RECORD = ("page_id long, url string, record_type string, refers_to long, payload
 def _id_bounds(pages: DataFrame, id_col: str, n_shards: int) -> np.ndarray:
     """Ids that part the pages into about equal shards.
 
-    They come from the ids whose hashes are smallest, a sample of bounded size that is
-    the same in every run.
+    They come from a sample of bounded size that is the same in every run.
     """
     size = max(10_000, 20 * n_shards)
-    ids = pages.select(F.col(id_col).cast("long").alias("id")).where("id is not null")
-    sample = np.sort([r.id for r in ids.orderBy(F.xxhash64("id"), "id").limit(size).collect()])
+    ids = pages.select(F.col(id_col).cast("long").alias("id")).where("id is not null").distinct()
+    sample = np.sort([r.id for r in hash_sample(ids, "id", size).collect()])
     return np.unique(sample[np.arange(1, n_shards) * len(sample) // n_shards]) if len(sample) else np.zeros(0, "int64")
 
 

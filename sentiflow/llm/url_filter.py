@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from sentiflow.llm.saved import saved
 from sentiflow.sources.tables import read_table
 
-# Characters that the models tell apart; capitals count as small letters, all others as the last one.
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789:/.-_?=#&%~"
+# Characters that the models tell apart. Capitals count as small letters, digits as 0, and all others as one more symbol.
+SYMBOLS = "abcdefghijklmnopqrstuvwxyz0:/.-_?=#&%"
 ORDER = 2
 HOLD_OUT = 5
 SCORE_BINS = 1000
@@ -71,7 +71,7 @@ def _symbols(url: str, order: int) -> Column:
     other = len(SYMBOLS)
     # Each known character becomes one of a run of code points, so its number is a subtraction.
     run = "".join(chr(0x100 + i) for i in range(other))
-    text = F.regexp_replace(F.translate(url, _UPPER, _LOWER), f"[^{re.escape(SYMBOLS)}]", chr(0x100 + other))
+    text = F.regexp_replace(F.translate(url, _UPPER + "123456789", _LOWER + "0" * 9), f"[^{re.escape(SYMBOLS)}]", chr(0x100 + other))
     letters = F.filter(F.split(F.translate(text, SYMBOLS, run), ""), lambda c: c != "")
     return F.concat(F.array_repeat(F.lit(other), order), F.transform(letters, lambda c: F.ascii(c) - 0x100))
 
@@ -96,21 +96,20 @@ def _model(counts: DataFrame, order: int) -> DataFrame:
     context has had different successors (Witten-Bell smoothing).
     """
     base = len(SYMBOLS) + 1
-    grid = counts.sparkSession.range(base ** (order + 1)).select(F.col("id").alias("gram"))
-    for allowed in (True, False):
-        own = counts.where(F.col("allowed") == F.lit(allowed))
-        p = F.lit(1.0 / base)
-        for k in range(order + 1):
-            size = base ** (k + 1)
-            seen = own.groupBy((F.col("gram") % size).alias(f"s{k}")).agg(F.sum("n").alias(f"n{k}"))
-            contexts = (seen.groupBy(F.floor(F.col(f"s{k}") / base).alias(f"c{k}"))
-                        .agg(F.sum(f"n{k}").alias(f"all{k}"), F.count("*").alias(f"kinds{k}")))
-            grid = (grid.join(seen, F.col("gram") % size == F.col(f"s{k}"), "left")
-                    .join(contexts, F.floor(F.col("gram") % size / base) == F.col(f"c{k}"), "left"))
-            p = F.coalesce((F.coalesce(f"n{k}", F.lit(0)) + F.col(f"kinds{k}") * p) / (F.col(f"all{k}") + F.col(f"kinds{k}")), p)
-        kept = [c for c in ("gram", "allow") if c in grid.columns]
-        grid = grid.select(*kept, F.log(p).alias("allow" if allowed else "block"))
-    return grid.select("gram", (F.col("allow") - F.col("block")).alias("weight"))
+    kinds = ("allow", "block")
+    own = counts.groupBy("gram").agg(*(F.sum(F.when(F.col("allowed") == F.lit(k == "allow"), F.col("n")).otherwise(0)).alias(k) for k in kinds))
+    grid = counts.sparkSession.range(base ** (order + 1)).select(F.col("id").alias("gram"), *(F.lit(1.0 / base).alias(f"p_{k}") for k in kinds))
+    for k in range(order + 1):
+        size = base ** (k + 1)
+        seen = own.groupBy((F.col("gram") % size).alias("last")).agg(*(F.sum(c).alias(c) for c in kinds))
+        contexts = seen.groupBy(F.floor(F.col("last") / base).alias("context")).agg(
+            *(F.sum(c).alias(f"all_{c}") for c in kinds), *(F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in kinds))
+        joined = (grid.withColumn("last", F.col("gram") % size).withColumn("context", F.floor(F.col("last") / base))
+                  .join(seen, "last", "left").join(contexts, "context", "left"))
+        grid = joined.select("gram", *(F.coalesce(F.try_divide(
+            F.coalesce(c, F.lit(0)) + F.col(f"kinds_{c}") * F.col(f"p_{c}"), F.col(f"all_{c}") + F.col(f"kinds_{c}")), f"p_{c}").alias(f"p_{c}")
+            for c in kinds))
+    return grid.select("gram", F.log(F.col("p_allow") / F.col("p_block")).alias("weight"))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -154,12 +153,13 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] =
     if counts.select("allowed").distinct().count() < 2:
         return rows.select("record", "host", "path", "rule", F.lit(0.0).alias("score"),
                            F.coalesce(settled, F.lit(True)).alias("allowed"))
-    # The model has a fixed number of rows. As one text it folds into a constant of the plan.
-    table = ",".join(f"{r.weight:.6f}" for r in _model(counts, order).orderBy("gram").collect())
-    weights = F.split(F.lit(table), ",").cast("array<double>")
+    # The model has a fixed number of rows. As one text, in hundredths, it folds into a constant of the plan.
+    rows_of_model = F.array_sort(F.collect_list(F.struct("gram", F.round(F.col("weight") * 100).cast("int").alias("weight"))))
+    table = _model(counts, order).agg(F.array_join(rows_of_model["weight"].cast("array<string>"), ",")).first()[0]
+    weights = F.split(F.lit(table), ",").cast("array<int>")
 
     def score(symbols: str) -> Column:
-        total = F.aggregate(_grams(symbols, order), F.lit(0.0), lambda a, g: a + F.get(weights, g))
+        total = F.aggregate(_grams(symbols, order), F.lit(0), lambda a, g: a + F.get(weights, g)) / 100
         return F.coalesce(F.try_divide(total, F.size(symbols) - order), F.lit(0.0))
 
     limit = _threshold(known.where("held_out").select("allowed", score("symbols").alias("score")))

@@ -1,4 +1,4 @@
-"""Consumer groups: where they are, how far behind, and what they still have to read."""
+"""Consumer groups: how far behind they are, and which of their commits are wrong."""
 
 from __future__ import annotations
 
@@ -11,30 +11,6 @@ from sentiflow.operators.ordered import DEFAULT_BUCKET_WIDTH
 from sentiflow.sources import tables
 
 
-def _starts(records: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
-    """Per partition of the log: the offset a group resumes from."""
-    bounds = msg.partition_bounds(records)
-    latest = (cm.latest_commits(commits.filter(F.col("group_id") == group_id))
-              .select("topic", "partition", "committed_offset"))
-    j = bounds.join(latest, ["topic", "partition"], "left")
-    start = F.greatest(F.coalesce(F.col("committed_offset"), F.col("log_start")), F.col("log_start"))
-    return j.select("topic", "partition", start.alias("start"))
-
-
-def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = "trainer") -> DataFrame:
-    """Records a consumer group still has to read, from its latest committed offsets.
-
-    Columns: topic, partition, offset, key, value, ts. Partitions without a
-    commit start at their lowest offset; a commit below the log start is raised
-    to it; a commit past the end gives no rows.
-    """
-    records = msg.distinct_records(tables.messages(spark, tables_dir))
-    starts = _starts(records, tables.offset_commits(spark, tables_dir), group_id)
-    j = records.join(starts, ["topic", "partition"], "inner")
-    return j.filter(F.col("offset") >= F.col("start")).select(
-        "topic", "partition", "offset", "key", "value", "ts")
-
-
 def consumer_lag(spark: SparkSession, tables_dir: str, width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """How far each consumer group is behind the end of each partition it reads.
 
@@ -87,19 +63,6 @@ def commit_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) of the consumer jobs above.
 
-RESUME_POINTS_SQL = """
-WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
-b AS (SELECT topic, "partition", min("offset") AS log_start FROM r GROUP BY ALL),
-c AS (SELECT topic, "partition", committed_offset,
-             row_number() OVER (PARTITION BY topic, "partition"
-                                ORDER BY committed_at DESC, committed_offset DESC) AS rk
-      FROM offset_commits WHERE group_id = 'trainer'),
-s AS (SELECT b.topic, b."partition", greatest(coalesce(c.committed_offset, b.log_start), b.log_start) AS start
-      FROM b LEFT JOIN c ON b.topic = c.topic AND b."partition" = c."partition" AND c.rk = 1)
-SELECT r.topic, r."partition", r."offset", r.key, r.value, r.ts
-FROM r JOIN s ON r.topic = s.topic AND r."partition" = s."partition" WHERE r."offset" >= s.start
-"""
-
 CONSUMER_LAG_SQL = """
 WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM messages),
 b AS (SELECT topic, "partition", min("offset") AS log_start, max("offset") + 1 AS log_end FROM r GROUP BY ALL),

@@ -139,13 +139,13 @@ def dedupe_feedback(spark: SparkSession, tables_dir: str, table_path: str | None
 
 def index_rows(spark: SparkSession, tables_dir: str, split: str = "train") -> DataFrame:
     """Dense 0-based position of each distinct example of a split in example_id order."""
-    d = ex.select_split(_distinct(spark, tables_dir), split).select("example_id")
+    d = ex.distinct_examples(ex.select_split(tables.feedback(spark, tables_dir), split).select("example_id"))
     return _index_rows(d, "example_id", "row_idx")
 
 
 def shuffle_split(spark: SparkSession, tables_dir: str, split: str = "test", seed: int = 42) -> DataFrame:
     """A seeded random order of a split's distinct examples as dense positions."""
-    d = ex.select_split(_distinct(spark, tables_dir), split).select("example_id")
+    d = ex.distinct_examples(ex.select_split(tables.feedback(spark, tables_dir), split).select("example_id"))
     return shuffle_rows(d, seed, "example_id", "row_idx")
 
 

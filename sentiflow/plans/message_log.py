@@ -27,13 +27,21 @@ def _classified(spark: SparkSession, tables_dir: str, topic: str | None = None)
     return msg.classify_records(_records(spark, tables_dir, topic))
 
 
+def _statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status and number of examples of every distinct record.
+
+    Payloads are judged where they are read, so only these small columns are shuffled to drop copies.
+    """
+    c = msg.classify_records(tables.messages(spark, tables_dir))
+    return msg.distinct_records(c.select(*msg.RECORD_KEY, "status", F.col("n_examples").cast("int")))
+
+
 def parse_message_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every distinct record and the number of examples it carries.
 
     Columns: topic, partition, offset, status, n_examples.
     """
-    return _classified(spark, tables_dir).select(*msg.RECORD_KEY, "status",
-                                                 F.col("n_examples").cast("int"))
+    return _statuses(spark, tables_dir)
 
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Columns: topic, status, n_rejected, share.
     """
-    c = _classified(spark, tables_dir)
+    c = _statuses(spark, tables_dir)
     per = c.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("n_rejected"))
     total = F.sum("n_rejected").over(Window.partitionBy("topic"))
     return (per.withColumn("share", F.col("n_rejected") / total)

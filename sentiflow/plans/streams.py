@@ -7,14 +7,17 @@ DataFrame read from the sink.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sentiflow.operators import messages as msg
 from sentiflow.operators import metrics
+from sentiflow.operators.commits import latest_commits
 from sentiflow.operators.ordered import DEFAULT_BUCKET_WIDTH, scan_in_order
+from sentiflow.operators.training import weight_cells
 from sentiflow.plans.evaluation import EVAL_MODEL
-from sentiflow.plans.message_log import TEST_TOPIC, TRAIN_TOPIC
+from sentiflow.plans.message_log import TEST_TOPIC
 from sentiflow.plans.models import vocab_size
 from sentiflow.session import run_dir
 from sentiflow.sources import tables
@@ -22,7 +25,9 @@ from sentiflow.sources.model_store import load_model, save_model
 from sentiflow.sources.predictions import write_predictions_csv
 from sentiflow.streaming import log_streams, scoring
 from sentiflow.streaming.commits import merge_commits, read_state
-from sentiflow.streaming.training import StreamTrainer, count_steps, initial_weights, read_step_log
+from sentiflow.streaming.consumer import Start, consume, from_offsets, read_consumed, start_offsets
+from sentiflow.streaming.training import initial_weights, train_stream
+from sentiflow.streaming.training import read_state as read_training_state
 
 
 def _log_stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
@@ -120,63 +125,63 @@ def merge_commit_state(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_state(spark, f"{out_dir}/state")
 
 
-def _trainer(spark: SparkSession, tables_dir: str, state_dir: str, topic: str, start_model: str,
-             stop_after: int | None = None, total: int | None = None) -> StreamTrainer:
+def train_from_all_topics(spark: SparkSession, tables_dir: str, suffix: str = ".train", start_model: str = "base-v1",
+                          model_id: str = "all-topics", lr: float = 0.01, out_dir: str | None = None) -> DataFrame:
+    """Fine-tune a saved model on every topic whose name ends with ``suffix``, one Adam step per micro-batch.
+
+    Each example is used once, in whatever order records arrive. Call it again with the same
+    ``out_dir`` and a new ``model_id`` to go on with what has arrived since. Saves the model with
+    its vocabulary and returns its non-zero weights: model_id, token_id, class_id, weight.
+    """
+    out_dir = out_dir or run_dir(spark, "train_all_topics")
     vocab = tables.vocab(spark, tables_dir)
-    if total is None:
-        records = msg.distinct_records(msg.in_topic(tables.messages(spark, tables_dir), topic))
-        total = int(count_steps(records).first()[0])
     start = initial_weights(tables.weights(spark, tables_dir).filter(F.col("model_id") == start_model),
                             vocab_size(vocab))
-    return StreamTrainer(spark, vocab, start, state_dir, total, stop_after=stop_after)
-
+    source = _log_stream(spark, tables_dir).filter(F.col("topic").endswith(suffix))
+    train_stream(source, vocab, start, f"{out_dir}/state", f"{out_dir}/_checkpoint", lr)
+    state = read_training_state(spark, f"{out_dir}/state")
+    saved = f"{out_dir}/model-{model_id}"
+    save_model(spark, saved, model_id, vocab, weight_cells(spark, start if state is None else state.weights))
+    return load_model(spark, saved).weights
 
-def _train(spark: SparkSession, tables_dir: str, out_dir: str, topic: str, start_model: str,
-           model_id: str) -> StreamTrainer:
-    trainer = _trainer(spark, tables_dir, f"{out_dir}/state", topic, start_model)
-    trainer.run(_log_stream(spark, tables_dir, topic), f"{out_dir}/_checkpoint")
-    save_model(spark, f"{out_dir}/model", model_id, tables.vocab(spark, tables_dir),
-               trainer.weights_frame())
-    return trainer
 
+def resume_from_commits(spark: SparkSession, tables_dir: str, group_id: str = "trainer",
+                        out_dir: str | None = None) -> DataFrame:
+    """Read the log as a stream from a consumer group's latest commits, and commit after each micro-batch.
 
-def train_from_stream(spark: SparkSession, tables_dir: str, topic: str = TRAIN_TOPIC,
-                      start_model: str = "base-v1", model_id: str = "ft-stream",
-                      out_dir: str | None = None) -> DataFrame:
-    """Fine-tune a saved model on a topic, one Adam step per message, and save the result.
-
-    Returns the saved non-zero weights: model_id, token_id, class_id, weight.
+    Columns: topic, partition, offset, key, value, ts. Partitions without a commit start at their
+    lowest offset; a commit past the end gives no rows. With the same ``out_dir``, a later call reads
+    only what has arrived since.
     """
-    out_dir = out_dir or run_dir(spark, "train_stream")
-    _train(spark, tables_dir, out_dir, topic, start_model, model_id)
-    return load_model(spark, f"{out_dir}/model").weights
+    out_dir = out_dir or run_dir(spark, f"resume_{group_id}")
+    commits = tables.offset_commits(spark, tables_dir).filter(F.col("group_id") == group_id)
+    starts = latest_commits(commits).select("topic", "partition", F.col("committed_offset").alias("start"))
+    consume(from_offsets(_log_stream(spark, tables_dir), starts), group_id, out_dir)
+    return read_consumed(spark, out_dir)
+
 
+def replay_from_time(spark: SparkSession, tables_dir: str, start: Start = dt.datetime(2026, 11, 1, 6, tzinfo=dt.timezone.utc),
+                     group_id: str = "replay", out_dir: str | None = None) -> DataFrame:
+    """Read all topics as a stream again from a moment on, for example after a faulty release.
 
-def training_step_log(spark: SparkSession, tables_dir: str, topic: str = TRAIN_TOPIC,
-                      start_model: str = "base-v1", model_id: str = "ft-stream",
-                      out_dir: str | None = None) -> DataFrame:
-    """Fine-tune on a topic and return the step log: step, partition, offset, n, lr, loss."""
-    out_dir = out_dir or run_dir(spark, "train_stream_log")
-    _train(spark, tables_dir, out_dir, topic, start_model, model_id)
-    return read_step_log(spark, f"{out_dir}/state")
+    ``start`` may also be ``"earliest"``, ``"latest"`` or ``{(topic, partition): offset}``. A moment
+    means each partition's lowest offset whose record is not older; all records from there on follow,
+    older ones too. Columns: topic, partition, offset, key, value, ts.
+    """
+    out_dir = out_dir or run_dir(spark, "replay")
+    starts = start_offsets(tables.messages(spark, tables_dir), start)
+    consume(from_offsets(_log_stream(spark, tables_dir), starts), group_id, out_dir)
+    return read_consumed(spark, out_dir)
 
 
-def resume_training_after_stop(spark: SparkSession, tables_dir: str, topic: str = TRAIN_TOPIC,
-                               start_model: str = "base-v1", stop_at: int = 100,
-                               out_dir: str | None = None) -> DataFrame:
-    """Stop stream training after ``stop_at`` steps, restart from the saved state, finish.
+def stream_rejects_per_hour(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected and all records per topic and UTC hour with a rejected record: topic, hour, n_rejected, n_records.
 
-    Returns the final weights of every (token_id, class_id), the padding id
-    excluded; they equal those of an uninterrupted run.
+    Late records correct the hours they belong to.
     """
-    out_dir = out_dir or run_dir(spark, "train_resume")
-    first = _trainer(spark, tables_dir, f"{out_dir}/state", topic, start_model)
-    total = first.total_steps
-    first.stop_after = min(stop_at, total)
-    first.run(_log_stream(spark, tables_dir, topic), f"{out_dir}/_checkpoint_1")
-    second = _trainer(spark, tables_dir, f"{out_dir}/state", topic, start_model, total=total)
-    second.run(_log_stream(spark, tables_dir, topic), f"{out_dir}/_checkpoint_2")
-    return second.weights_frame(nonzero=False).filter(F.col("token_id") != 1)
+    out_dir = out_dir or run_dir(spark, "rejects_per_hour")
+    log_streams.hourly_rejects(_log_stream(spark, tables_dir), out_dir)
+    return log_streams.read_hourly_rejects(spark, out_dir)
 
 
 # Reference SQL (DuckDB dialect) of the final results of the streams above
@@ -209,3 +214,30 @@ WITH c AS (SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition
            FROM offset_commits)
 SELECT group_id, topic, "partition", committed_offset, committed_at, metadata FROM c WHERE rk = 1
 """
+
+RESUME_POINTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+b AS (SELECT topic, "partition", min("offset") AS log_start FROM r GROUP BY ALL),
+c AS (SELECT topic, "partition", committed_offset,
+             row_number() OVER (PARTITION BY topic, "partition"
+                                ORDER BY committed_at DESC, committed_offset DESC) AS rk
+      FROM offset_commits WHERE group_id = 'trainer'),
+s AS (SELECT b.topic, b."partition", greatest(coalesce(c.committed_offset, b.log_start), b.log_start) AS start
+      FROM b LEFT JOIN c ON b.topic = c.topic AND b."partition" = c."partition" AND c.rk = 1)
+SELECT r.topic, r."partition", r."offset", r.key, r.value, r.ts
+FROM r JOIN s ON r.topic = s.topic AND r."partition" = s."partition" WHERE r."offset" >= s.start
+"""
+
+REPLAYED_RECORDS_SQL = """
+WITH s AS (SELECT topic, "partition", min("offset") AS start FROM messages
+           WHERE ts >= TIMESTAMPTZ '2026-11-01 06:00:00+00' GROUP BY ALL)
+SELECT DISTINCT ON (r.topic, r."partition", r."offset") r.topic, r."partition", r."offset", r.key, r.value, r.ts
+FROM messages r JOIN s ON r.topic = s.topic AND r."partition" = s."partition" WHERE r."offset" >= s.start
+"""
+
+HOURLY_REJECTS_SQL = _log_sql("""
+SELECT rs.topic, date_trunc('hour', m.ts) AS hour, count(*) FILTER (WHERE status <> 'ok') AS n_rejected,
+       count(*) AS n_records
+FROM rs JOIN (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) m USING (topic, "partition", "offset")
+GROUP BY ALL HAVING count(*) FILTER (WHERE status <> 'ok') > 0
+""")

@@ -95,6 +95,40 @@ def hourly_counts(source: DataFrame, out_dir: str, delay: str = "1 hour",
                          continuous_every=continuous_every)
 
 
+def hourly_rejects(source: DataFrame, out_dir: str, continuous_every: str | None = None) -> StreamingQuery:
+    """Rejected and all records per topic and UTC hour of create time, corrected when late records arrive.
+
+    The counts stay in the checkpointed state. Every micro-batch writes the hours it changed to
+    its own folder; :func:`read_hourly_rejects` gives the newest row of each hour.
+    """
+    c = msg.classify_records(distinct_stream(source))
+    counts = c.groupBy("topic", F.window("ts", "1 hour").alias("w")).agg(
+        F.count_if(F.col("status") != STATUS_OK).alias("n_rejected"), F.count(F.lit(1)).alias("n_records"),
+        F.max("ts").alias("last_ts"))
+    counts = counts.select("topic", F.col("w.start").alias("hour"), "n_rejected", "n_records", "last_ts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/changes", batch_id)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(handle)
+    return run_available(writer, f"{out_dir}/_checkpoint", continuous_every=continuous_every)
+
+
+def read_hourly_rejects(spark: SparkSession, out_dir: str, delay: str | None = None) -> DataFrame:
+    """Current counts of the hours with a rejected record: topic, hour, n_rejected, n_records.
+
+    With ``delay`` (such as ``"1 hour"``) an hour shows once the newest record is that much later than
+    its end, so alerts on a running stream do not judge half an hour's records.
+    """
+    changes = spark.read.parquet(f"{out_dir}/changes")
+    newest = changes.groupBy("topic", "hour").agg(
+        F.max_by(F.struct("n_rejected", "n_records"), "batch_id").alias("c"))
+    if delay is not None:
+        closed = changes.agg((F.max("last_ts") - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        newest = newest.join(F.broadcast(closed), F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.col("watermark"))
+    return newest.select("topic", "hour", "c.*").filter(F.col("n_rejected") > 0)
+
+
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The folder of the highest micro-batch id under ``root``."""
     ids = [int(n.split("=", 1)[1]) for n in list_names(spark, root) if n.startswith("batch_id=")]

@@ -1,20 +1,15 @@
-"""Fine-tuning a linear token classifier on the log, one Adam step per message.
-
-Spark does the data work of every micro-batch: de-duplication, validation,
-unpacking, tokenizing and id lookup, and ordering by (partition, offset). The
-prepared steps (a few examples of at most 32 ids each) then reach the optimizer
-one Spark partition at a time through ``toLocalIterator``; the optimizer state
-has the model's size (ids by classes) and never grows with the data.
-
-Adam makes step t depend on step t-1, so steps run in order by design: within
-a micro-batch in (partition, offset) order, and across micro-batches in arrival
-order, each partition's records in offset order. State is committed to
-``state_dir/step=<t>/`` (weights, both moments, the step counter, the last
-trained offset of every partition and the step log of the chunk), with a
-``committed`` marker written last. A restarted trainer resumes from the last
-committed step and skips each partition's records at or before its committed
-offset, like a consumer group resuming from its offsets, so the final model
-equals that of an uninterrupted run and no record is trained twice.
+"""Fine-tuning a linear token classifier on the log as it arrives.
+
+Every micro-batch is one Adam step. Its gradient is summed on the executors, so
+no example reaches the driver, only the model-sized gradient. After the step the
+weights, both moments and the step's log row are written to
+``state_dir/update=<micro-batch id>/``, with a ``committed`` marker last.
+
+The query's checkpoint decides which records a micro-batch holds, and its
+de-duplication state drops copies, so every example is used exactly once in
+whatever order its record arrives. A restart on the same checkpoint and state
+folder goes on after the last finished update; a micro-batch that was cut short
+starts again from the state before it.
 """
 
 from __future__ import annotations
@@ -26,38 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sentiflow.operators import messages as msg
 from sentiflow.operators.encoding import encode_text
-from sentiflow.operators.training import AdamState, warmup_decay_rate
-from sentiflow.session import children_with_marker, path_exists, write_marker
+from sentiflow.operators.training import AdamState, adam_update, token_counts
+from sentiflow.session import children_with_marker, write_marker
 from sentiflow.settings import NUM_CLASSES
 from sentiflow.streaming.log_streams import distinct_stream
 from sentiflow.streaming.runner import run_available
 
 MARKER = "committed"
-LOG_SCHEMA = "step long, partition int, offset long, n int, lr double, loss double"
-# One row per commit: step counter, last trained offset per partition, shape, the
-# flattened (row-major) arrays and the log of the steps since the previous commit.
-STATE_SCHEMA = ("step long, offsets map<int, bigint>, n_ids int, n_classes int, "
-                "weight array<double>, m array<double>, v array<double>, "
-                f"log array<struct<{LOG_SCHEMA.replace(' ', ':').replace(',:', ', ')}>>")
-
-
-def prepare_steps(records: DataFrame, vocab: DataFrame) -> DataFrame:
-    """One row per record with examples left, in (partition, offset) order.
-
-    Columns: partition, offset, examples (array of (position, label_id, input_ids)).
-    """
-    ex = msg.scoring_examples(msg.classify_records(records))
-    keys = ["topic", "partition", "offset", "position", "label_id"]
-    enc = encode_text(ex.select(*keys, "text"), vocab, keys=keys)
-    steps = enc.groupBy("topic", "partition", "offset").agg(
-        F.array_sort(F.collect_list(F.struct("position", "label_id", "input_ids"))).alias("examples"))
-    return steps.select("partition", "offset", "examples").orderBy("partition", "offset")
-
-
-def count_steps(records: DataFrame) -> DataFrame:
-    """One-row DataFrame with the number of records that carry a trainable example."""
-    ex = msg.scoring_examples(msg.classify_records(records))
-    return ex.select("partition", "offset").distinct().select(F.count(F.lit(1)).alias("steps"))
+# One row per update: the flattened (row-major) arrays, the number of Adam steps so far and the log.
+STATE_SCHEMA = ("step long, n_classes int, weight array<double>, m array<double>, v array<double>, "
+                "n long, lr double, loss double")
+EXAMPLE_KEY = [*msg.RECORD_KEY, "position", "label_id"]
 
 
 def initial_weights(weights: DataFrame, size: int, num_classes: int = NUM_CLASSES) -> np.ndarray:
@@ -74,107 +48,49 @@ def initial_weights(weights: DataFrame, size: int, num_classes: int = NUM_CLASSE
     return w
 
 
-class StreamTrainer:
-    """Adam fine-tuning over a stream of message records with committed, resumable state."""
-
-    def __init__(self, spark: SparkSession, vocab: DataFrame, start_weights: np.ndarray,
-                 state_dir: str, total_steps: int, commit_every: int = 500,
-                 stop_after: int | None = None):
-        self.spark = spark
-        self.vocab = vocab
-        self.state_dir = state_dir.rstrip("/")
-        self.total_steps = total_steps
-        self.commit_every = max(1, commit_every)
-        self.stop_after = stop_after
-        self.state, self.cursor = self._load(start_weights)
-        self._log: list[tuple] = []
-
-    # -- state ---------------------------------------------------------------------------------
-    def _committed_steps(self) -> list[int]:
-        return [int(n.split("=", 1)[1]) for n in children_with_marker(self.spark, self.state_dir, MARKER)
-                if n.startswith("step=")]
-
-    def _load(self, start_weights: np.ndarray) -> tuple[AdamState, tuple[int, int]]:
-        done = self._committed_steps()
-        if not done:
-            return AdamState(start_weights.copy()), {}
-        row = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.state_dir}/step={max(done)}/state").first()
-        shape = (row.n_ids, row.n_classes)
-        def dense(values) -> np.ndarray:
-            return np.asarray(values, dtype=np.float64).reshape(shape)
-        state = AdamState(dense(row.weight), dense(row.m), dense(row.v), int(row.step))
-        return state, {int(k): int(v) for k, v in (row.offsets or {}).items()}
-
-    def commit(self) -> None:
-        """Write weights, moments, step counter, cursor and step log; mark the folder committed."""
-        folder = f"{self.state_dir}/step={self.state.step}"
-        if path_exists(self.spark, f"{folder}/{MARKER}"):
-            return
-        n_ids, n_classes = self.state.weights.shape
-        row = (self.state.step, dict(self.cursor), n_ids, n_classes,
-               self.state.weights.ravel().tolist(), self.state.m.ravel().tolist(),
-               self.state.v.ravel().tolist(), self._log)
-        self.spark.createDataFrame([row], STATE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/state")
-        write_marker(self.spark, f"{folder}/{MARKER}")
-        self._log = []
-
-    # -- training ------------------------------------------------------------------------------
-    @property
-    def finished(self) -> bool:
-        return self.stop_after is not None and self.state.step >= self.stop_after
-
-    def train_on(self, records: DataFrame) -> None:
-        """Run one Adam step per record not trained yet, in (partition, offset) order."""
-        if self.finished:
-            return
-        steps = prepare_steps(records, self.vocab)
-        if self.cursor:
-            done = F.create_map(*[x for p, o in sorted(self.cursor.items()) for x in (F.lit(p), F.lit(o))])
-            trained_up_to = F.coalesce(F.element_at(done, F.col("partition")), F.lit(-1))
-            steps = steps.filter(F.col("offset") > trained_up_to)
-        for row in steps.toLocalIterator():
-            seqs = [e.input_ids for e in row.examples]
-            labels = [e.label_id for e in row.examples]
-            t = self.state.step
-            lr = warmup_decay_rate(t, self.total_steps)
-            loss, grad = self.state.loss_and_grad(seqs, labels)
-            self.state.apply(grad, lr)
-            self.cursor[row.partition] = row.offset
-            self._log.append((t, row.partition, row.offset, len(seqs), lr, loss))
-            if self.state.step % self.commit_every == 0 or self.finished:
-                self.commit()
-            if self.finished:
-                break
-        self.commit()
-
-    def run(self, source: DataFrame, checkpoint: str) -> StreamingQuery:
-        """Consume a stream of log records until the available input (or ``stop_after``) is done."""
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.train_on(batch)
-
-        writer = distinct_stream(source).writeStream.foreachBatch(handle)
-        return run_available(writer, checkpoint)
-
-    # -- results -------------------------------------------------------------------------------
-    def weights_frame(self, model_id: str | None = None, nonzero: bool = True) -> DataFrame:
-        """The current weights as rows of (token_id, class_id, weight)."""
-        n_classes = self.state.weights.shape[1]
-        flat = self.spark.createDataFrame([(self.state.weights.ravel().tolist(),)], "w array<double>")
-        cells = flat.select(F.posexplode("w").alias("i", "weight"))
-        df = cells.select((F.col("i") / n_classes).cast("int").alias("token_id"),
-                          (F.col("i") % n_classes).cast("int").alias("class_id"), "weight")
-        if nonzero:
-            df = df.filter(F.col("weight") != 0.0)
-        if model_id is not None:
-            df = df.select(F.lit(model_id).alias("model_id"), "token_id", "class_id", "weight")
-        return df
-
-
-def read_step_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Step log of all committed chunks: step, partition, offset, n, lr, loss."""
-    done = [n for n in children_with_marker(spark, state_dir, MARKER) if n.startswith("step=")]
+def _updates(spark: SparkSession, state_dir: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in children_with_marker(spark, state_dir, MARKER)
+                  if n.startswith("update="))
+
+
+def read_state(spark: SparkSession, state_dir: str, before: int | None = None) -> AdamState | None:
+    """The state after the last finished update (with an id below ``before``, if given); None without one."""
+    done = [u for u in _updates(spark, state_dir) if before is None or u < before]
     if not done:
-        return spark.createDataFrame([], LOG_SCHEMA)
-    paths = [f"{state_dir}/{n}/state" for n in done]
-    logs = spark.read.schema(STATE_SCHEMA).parquet(*paths).select(F.explode("log").alias("e"))
-    return logs.select("e.*").dropDuplicates(["step"])
+        return None
+    row = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/update={done[-1]}/state").first()
+    arrays = [np.asarray(a, dtype=np.float64).reshape(-1, row.n_classes) for a in (row.weight, row.m, row.v)]
+    return AdamState(*arrays, step=int(row.step))
+
+
+def read_update_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Finished updates that used examples: step (from 1), n examples, lr, and loss before the update."""
+    paths = [f"{state_dir}/update={u}/state" for u in _updates(spark, state_dir)]
+    if not paths:
+        return spark.createDataFrame([], "step long, n long, lr double, loss double")
+    return (spark.read.schema(STATE_SCHEMA).parquet(*paths).filter(F.col("n") > 0)
+            .select("step", "n", "lr", "loss"))
+
+
+def train_stream(source: DataFrame, vocab: DataFrame, start: np.ndarray, state_dir: str, checkpoint: str,
+                 lr: float, continuous_every: str | None = None) -> StreamingQuery:
+    """Take one Adam step per micro-batch of log records, from weights ``start`` or the state reached so far."""
+    spark = source.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        state = read_state(spark, state_dir, before=batch_id) or AdamState(start.copy())
+        examples = msg.scoring_examples(msg.classify_records(batch))
+        encoded = encode_text(examples.select(*EXAMPLE_KEY, "text"), vocab, keys=EXAMPLE_KEY)
+        counts = token_counts(encoded, EXAMPLE_KEY).persist()
+        try:
+            n, loss = adam_update(counts, EXAMPLE_KEY, state, lr)
+        finally:
+            counts.unpersist()
+        row = (state.step, state.weights.shape[1], state.weights.ravel().tolist(), state.m.ravel().tolist(),
+               state.v.ravel().tolist(), n, lr, loss)
+        folder = f"{state_dir}/update={batch_id}"
+        spark.createDataFrame([row], STATE_SCHEMA).write.mode("overwrite").parquet(f"{folder}/state")
+        write_marker(spark, f"{folder}/{MARKER}")
+
+    writer = distinct_stream(source).writeStream.foreachBatch(handle)
+    return run_available(writer, checkpoint, continuous_every=continuous_every)

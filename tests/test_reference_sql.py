@@ -39,7 +39,9 @@ CASES = [
     (message_log.take_batches, message_log.FIRST_RECORDS_PER_PARTITION_SQL),
     (message_log.replay_epochs, message_log.EPOCH_REPLAY_SQL),
     (models.learning_rate_schedule, models.LEARNING_RATE_PLAN_SQL),
-    (consumers.resume_from_commits, consumers.RESUME_POINTS_SQL),
+    (streams.resume_from_commits, streams.RESUME_POINTS_SQL),
+    (streams.replay_from_time, streams.REPLAYED_RECORDS_SQL),
+    (streams.stream_rejects_per_hour, streams.HOURLY_REJECTS_SQL),
     (consumers.consumer_lag, consumers.CONSUMER_LAG_SQL),
     (consumers.commit_anomalies, consumers.COMMIT_ANOMALIES_SQL),
     (examples.validate_feedback, examples.QUARANTINE_REASONS_SQL),

@@ -7,92 +7,28 @@ import os
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from sentiflow.operators import examples as ex
-from sentiflow.operators.scoring import logit_cols, predicted_class, score_text
+from sentiflow.operators.scoring import cross_entropy, logit_cols, predicted_class, score_text
 from sentiflow.plans import models, streams
 from sentiflow.sources import tables
-from tests.pyref import status_of, tokens
-
-TOPIC = "coursefb.main.train"
-
-
-def brute_force_adam(tables_dir: str, start_model: str = "base-v1", stop: int | None = None):
-    """Plain NumPy fine-tuning: returns (step log, final weights) for the train topic."""
-    vocab = {r["token"]: r["token_id"] for r in pq.read_table(os.path.join(tables_dir, "vocab.parquet")).to_pylist()}
-    size = max(vocab.values()) + 1
-    w = np.zeros((size, 3))
-    for r in pq.read_table(os.path.join(tables_dir, "weights.parquet")).to_pylist():
-        if r["model_id"] == start_model:
-            w[r["token_id"], r["class_id"]] = r["weight"]
-    recs = {}
-    for r in pq.read_table(os.path.join(tables_dir, "messages.parquet")).to_pylist():
-        if r["topic"] == TOPIC:
-            recs.setdefault((r["partition"], r["offset"]), r)
-    steps = []
-    for key in sorted(recs):
-        status, n, obj = status_of(recs[key]["value"])
-        if status != "ok":
-            continue
-        exs = []
-        for p in range(n):
-            y = obj["label_ids"][p]
-            if y is None or not 0 <= y <= 2:
-                continue
-            text = obj["sentences"][p]
-            text = "" if text is None else (text if isinstance(text, str) else str(text))
-            ids = [0] + [vocab.get(t, 3) for t in tokens(text)[:30]] + [2]
-            exs.append((ids, y))
-        if exs:
-            steps.append((key, exs))
-    total = len(steps)
-    m = np.zeros_like(w)
-    v = np.zeros_like(w)
-    log = []
-    for t, (key, exs) in enumerate(steps):
-        if stop is not None and t >= stop:
-            break
-        lr = 5e-5 * t / 50 if t < 50 else 5e-5 * max(0, total - t) / max(1, total - 50)
-        g = np.zeros_like(w)
-        losses = []
-        for ids, y in exs:
-            z = w[ids].sum(axis=0)
-            lse = math.log(sum(math.exp(x) for x in z))
-            losses.append(lse - z[y])
-            p = np.exp(z - lse)
-            p[y] -= 1
-            for i in ids:
-                g[i] += p / len(exs)
-        m = 0.9 * m + 0.1 * g
-        v = 0.999 * v + 0.001 * g * g
-        k = t + 1
-        w = w - lr / (1 - 0.9 ** k) * m / (np.sqrt(v) / math.sqrt(1 - 0.999 ** k) + 1e-8)
-        log.append((t, key[0], key[1], len(exs), lr, float(np.mean(losses))))
-    return log, w
-
+from sentiflow.sources.tables import MESSAGES_SCHEMA
+from sentiflow.streaming.training import initial_weights, read_state, read_update_log, train_stream
+from tests.pyref import status_of
 
-def test_step_log_and_weights_match_brute_force(spark, sf0001):
-    want_log, want_w = brute_force_adam(sf0001)
-    got_log = sorted(tuple(r) for r in streams.training_step_log(spark, sf0001).collect())
-    assert len(got_log) == len(want_log)
-    for a, b in zip(got_log, want_log):
-        assert a[:4] == b[:4]
-        assert a[4] == pytest.approx(b[4], rel=1e-12, abs=1e-18)
-        assert a[5] == pytest.approx(b[5], rel=1e-9)
-    got = streams.resume_training_after_stop(spark, sf0001, stop_at=7).collect()
-    assert len(got) == (want_w.shape[0] - 1) * 3
-    for r in got:
-        assert r.weight == pytest.approx(want_w[r.token_id, r.class_id], rel=1e-9, abs=1e-12)
 
-
-def test_resumed_run_equals_uninterrupted(spark, sf0001):
-    full = {(r.token_id, r.class_id): r.weight
-            for r in streams.resume_training_after_stop(spark, sf0001, stop_at=10**9).collect()}
-    resumed = {(r.token_id, r.class_id): r.weight
-               for r in streams.resume_training_after_stop(spark, sf0001, stop_at=3).collect()}
-    assert full == resumed
+def trainable_examples(tables_dir: str, suffix: str = ".train") -> int:
+    """Examples with a known class in accepted records, counted in plain Python."""
+    recs = {(r["topic"], r["partition"], r["offset"]): r["value"]
+            for r in pq.read_table(os.path.join(tables_dir, "messages.parquet")).to_pylist()
+            if r["topic"].endswith(suffix)}
+    total = 0
+    for value in recs.values():
+        status, _, obj = status_of(value)
+        if status == "ok":
+            total += sum(y is not None and 0 <= y <= 2 for y in obj["label_ids"])
+    return total
 
 
 def _accuracy(spark, tables_dir, weights, model_id):
@@ -115,9 +51,19 @@ def test_table_fit_beats_majority(spark, sf001):
     assert _accuracy(spark, sf001, w, "table-fit") >= _majority_share(spark, sf001) + 0.1
 
 
-def test_stream_fit_beats_majority(spark, sf001):
-    w = streams.train_from_stream(spark, sf001)
-    assert _accuracy(spark, sf001, w, "ft-stream") >= _majority_share(spark, sf001) + 0.1
+def _test_loss(spark, tables_dir, weights, model_id):
+    fb = ex.labelled_examples(ex.select_split(tables.feedback(spark, tables_dir), "test"))
+    fb = fb.select("example_id", "label_id", F.coalesce("text", F.lit("")).alias("text"))
+    s = score_text(fb, tables.vocab(spark, tables_dir), weights, ["example_id", "label_id"], [model_id])
+    return s.agg(F.avg(cross_entropy(logit_cols()))).first()[0]
+
+
+def test_stream_fit_improves_the_start_model(spark, sf001, scratch):
+    w = streams.train_from_all_topics(spark, sf001, out_dir=f"{scratch}/out")
+    assert _accuracy(spark, sf001, w, "all-topics") >= _majority_share(spark, sf001) + 0.1
+    assert _test_loss(spark, sf001, w, "all-topics") < _test_loss(spark, sf001, tables.weights(spark, sf001), "base-v1")
+    log = read_update_log(spark, f"{scratch}/out/state")
+    assert log.agg(F.sum("n")).first()[0] == trainable_examples(sf001)
 
 
 def test_table_adam_steps_match_numpy(spark):
@@ -159,26 +105,28 @@ def test_table_adam_beats_majority(spark, sf001):
     assert _accuracy(spark, sf001, w, "table-adam") >= _majority_share(spark, sf001) + 0.1
 
 
-def test_stream_training_over_many_micro_batches_trains_every_record_once(spark, sf0001, scratch):
-    from sentiflow.plans.models import vocab_size
-    from sentiflow.sources.tables import MESSAGES_SCHEMA
-    from sentiflow.streaming.training import StreamTrainer, initial_weights, read_step_log
-
-    src = os.path.join(sf0001, "messages.parquet")
-    t = pq.read_table(src).to_pandas()
-    t = t[t.topic == TOPIC].sort_values("offset", kind="stable")
-    folder = os.path.join(scratch, "log")
-    os.makedirs(folder)
-    # Interleave partitions: every file holds a slice of offsets from all partitions.
-    for i, (_, chunk) in enumerate(t.groupby(t["offset"] // 7)):
-        spark.createDataFrame(chunk, MESSAGES_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{i:04d}")
-    stream = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", 2).parquet(f"{folder}/*")
+def test_stopped_stream_training_goes_on_and_uses_every_example_once(spark, sf0001, scratch):
+    rows = pq.read_table(os.path.join(sf0001, "messages.parquet")).sort_by([("offset", "descending")])
+    third = -(-rows.num_rows // 3)
     vocab = tables.vocab(spark, sf0001)
     start = initial_weights(tables.weights(spark, sf0001).filter(F.col("model_id") == "base-v1"),
-                            vocab_size(vocab))
-    want_log, _ = brute_force_adam(sf0001)
-    trainer = StreamTrainer(spark, vocab, start, f"{scratch}/state", len(want_log), commit_every=5)
-    trainer.run(stream, f"{scratch}/ck")
-    log = read_step_log(spark, f"{scratch}/state").collect()
-    assert sorted(r.step for r in log) == list(range(len(want_log)))
-    assert sorted((r.partition, r.offset) for r in log) == sorted(w[1:3] for w in want_log)
+                            models.vocab_size(vocab))
+
+    def run(name: str, stops: bool) -> np.ndarray:
+        """Later offsets arrive first; the second file repeats the end of the first one."""
+        log, state = os.path.join(scratch, name, "log"), os.path.join(scratch, name, "state")
+        os.makedirs(log)
+        for i in range(3):
+            path = os.path.join(log, f"part-{i}.parquet")
+            pq.write_table(rows.slice(max(0, i * third - 5), third + 5), path)
+            os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+            if stops or i == 2:
+                source = spark.readStream.schema(MESSAGES_SCHEMA).option("maxFilesPerTrigger", 1).parquet(log)
+                train_stream(source.filter(F.col("topic").endswith(".train")), vocab, start, state,
+                             os.path.join(scratch, name, "checkpoint"), lr=0.01)
+        updates = read_update_log(spark, state)
+        assert updates.agg(F.sum("n")).first()[0] == trainable_examples(sf0001)
+        assert sorted(r.step for r in updates.collect()) == [1, 2, 3]
+        return read_state(spark, state).weights
+
+    assert np.allclose(run("stopped", True), run("whole", False), rtol=1e-9, atol=1e-12)

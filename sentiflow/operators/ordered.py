@@ -18,8 +18,10 @@ maxima over the rows before, exactly as a single window would.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,20 +34,19 @@ def range_bucket(order_col: str, width: int = DEFAULT_BUCKET_WIDTH) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
-def spread_bucket(df: DataFrame, order_col: str, target_rows: int = DEFAULT_BUCKET_WIDTH) -> Column:
-    """Bucket of a unique integer key whose width follows the data.
+def with_quantile_bucket(df: DataFrame, order_col: str, out: str,
+                         target_rows: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add bucket ``out`` of a unique number, cut at quantiles so that a bucket has about ``target_rows`` rows.
 
-    The width is chosen from the key's minimum, maximum and count (one small
-    scalar subquery) so that keys spread evenly over any range give about
-    ``target_rows`` rows per bucket and about count / ``target_rows`` buckets:
-    dense ids and sparse ids both keep the summary table small.
+    Quantiles follow the rows, not the range of the numbers, so a few far ones leave the rest spread
+    out. ``df`` is read once to count it and, above ``target_rows`` rows, once for the quantiles.
     """
-    stats = df.select(F.struct(
-        F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-        F.count(F.lit(1)).alias("n"))).scalar()
-    buckets = F.greatest(F.lit(1), F.ceil(stats["n"] / F.lit(target_rows)))
-    width = F.greatest(F.lit(1), F.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
-    return F.floor((F.col(order_col) - stats["lo"]) / width).cast("long")
+    buckets = math.ceil(df.count() / target_rows)
+    if buckets <= 1:
+        return df.withColumn(out, F.lit(0.0))
+    cuts = df.approxQuantile(order_col, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
+    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+    return Bucketizer(splits=splits, inputCol=order_col, outputCol=out).transform(df)
 
 
 def hash_bucket(hash_col: str, bits: int = 20) -> Column:

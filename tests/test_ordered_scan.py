@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sentiflow.operators.ordered import range_bucket, scan_in_order
+from sentiflow.operators.batching import index_rows
+from sentiflow.operators.ordered import range_bucket, scan_in_order, with_quantile_bucket
 
 
 def _data(spark, seed):
@@ -44,3 +45,12 @@ def test_scan_of_empty_input(spark):
     df = spark.createDataFrame([], "topic string, partition int, offset long, v int")
     out = scan_in_order(df, ["topic", "partition"], ["offset"], range_bucket("offset", 4), index="i")
     assert out.count() == 0
+
+
+def test_far_ids_leave_buckets_near_their_target(spark):
+    ids = spark.range(5000).union(spark.createDataFrame([(10**15,), (-10**15,)], "id long"))
+    sizes = with_quantile_bucket(ids, "id", "b", 100).groupBy("b").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+    got = index_rows(ids, "id", "i", width=100).orderBy("id").collect()
+    assert [r.i for r in got] == list(range(5002))
+    assert index_rows(ids.filter("id > 5000"), "id", "i").collect() == [(10**15, 0)]

@@ -24,6 +24,8 @@ consumers drop rejected records inside a generator or an aggregate instead; see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,14 +69,14 @@ _END = "end of the payload"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def _parsed_sql(text: str) -> str:
-    fields = ", ".join(f"{f} variant" for f in ARRAY_FIELDS)
+def _parsed_sql(text: str, names: Sequence[str]) -> str:
+    fields = ", ".join(f"{f} variant" for f in names)
     return (f"from_json(concat('{{\"payload\":', {text}, ',\"{_END}\":true}}'), "
             f"'payload struct<{fields}>, `{_END}` boolean', {_STRICT})")
 
 
-def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``status``, ``n_examples``, ``sentences``, ``labels`` and ``label_ids``.
+def with_payload(df: DataFrame, value: str = "value", fields: Sequence[str] = ARRAY_FIELDS) -> DataFrame:
+    """Add ``status``, ``n_examples`` and the array ``fields``; other fields are not looked at.
 
     The arrays are filled when the payload is a JSON object with no element of
     the wrong type (a missing field stays null); they are null for empty,
@@ -85,35 +87,35 @@ def with_payload(df: DataFrame, value: str = "value") -> DataFrame:
     """
     cols = [f"`{c}`" for c in df.columns if c not in ("status", "n_examples", *ARRAY_FIELDS)]
     text = f"CAST(`{value}` AS STRING)"
-    step = df.selectExpr(*cols, f"CASE WHEN is_valid_utf8({text}) THEN {_parsed_sql(text)} END AS _v", f"{text} AS _text")
+    step = df.selectExpr(*cols, f"CASE WHEN is_valid_utf8({text}) THEN {_parsed_sql(text, fields)} END AS _v", f"{text} AS _text")
     step = step.selectExpr(
         *cols, "_text", f"coalesce(_v.payload IS NOT NULL AND _v.`{_END}`, false) AS _obj",
-        *[f"_v.payload.{f} AS _n_{f}" for f in ARRAY_FIELDS])
-    present = {f: f"NOT (_n_{f} IS NULL OR is_variant_null(_n_{f}))" for f in ARRAY_FIELDS}
+        *[f"_v.payload.{f} AS _n_{f}" for f in fields])
+    present = {f: f"NOT (_n_{f} IS NULL OR is_variant_null(_n_{f}))" for f in fields}
     ok = {f: (_id_array_ok_sql(f"_n_{f}") if f == "label_ids" else _text_array_ok_sql(f"_n_{f}"))
-          for f in ARRAY_FIELDS}
-    wrong = " OR ".join(f"({present[f]} AND NOT {ok[f]})" for f in ARRAY_FIELDS)
-    missing = " OR ".join(f"NOT ({present[f]})" for f in ARRAY_FIELDS)
+          for f in fields}
+    wrong = " OR ".join(f"({present[f]} AND NOT {ok[f]})" for f in fields)
+    missing = " OR ".join(f"NOT ({present[f]})" for f in fields)
     # A field also counts as missing where its value is no JSON at all; only then is the whole text parsed.
     broken = f"(({missing}) AND try_parse_json(_text) IS NULL)"
-    nodes = [f"_n_{f}" for f in ARRAY_FIELDS]
+    nodes = [f"_n_{f}" for f in fields]
     step = step.selectExpr(*cols, *nodes, f"(_obj AND NOT ({wrong}) AND NOT {broken}) AS _readable", f"({missing}) AS _missing")
     step = step.selectExpr(
         *cols, "_readable", "_missing",
-        "CASE WHEN _readable THEN try_variant_get(_n_sentences, '$', 'array<string>') END AS sentences",
-        "CASE WHEN _readable THEN try_variant_get(_n_labels, '$', 'array<string>') END AS labels",
-        "CASE WHEN _readable THEN try_variant_get(_n_label_ids, '$', 'array<int>') END AS label_ids")
+        *[f"CASE WHEN _readable THEN try_variant_get(_n_{f}, '$', "
+          f"'array<{'int' if f == 'label_ids' else 'string'}>') END AS {f}" for f in fields])
+    equal = " AND ".join(f"size({fields[0]}) = size({f})" for f in fields)
     raw = f"`{value}`"
     status = (f"CASE WHEN {raw} IS NULL OR octet_length({raw}) = 0 THEN '{STATUS_EMPTY}' "
               f"WHEN NOT is_valid_utf8(CAST({raw} AS STRING)) THEN '{STATUS_NOT_UTF8}' "
               f"WHEN NOT _readable THEN '{STATUS_MALFORMED}' "
               f"WHEN _missing THEN '{STATUS_MISSING}' "
-              f"WHEN NOT (size(sentences) = size(labels) AND size(labels) = size(label_ids)) "
+              f"WHEN NOT ({equal}) "
               f"THEN '{STATUS_UNEQUAL}' ELSE '{STATUS_OK}' END AS status")
-    step = step.selectExpr(*cols, status, "sentences", "labels", "label_ids")
+    step = step.selectExpr(*cols, status, *fields)
     return step.selectExpr(*cols, "status",
-                           f"CASE WHEN status = '{STATUS_OK}' THEN size(sentences) ELSE 0 END AS n_examples",
-                           "sentences", "labels", "label_ids")
+                           f"CASE WHEN status = '{STATUS_OK}' THEN size({fields[0]}) ELSE 0 END AS n_examples",
+                           *fields)
 
 
 def is_accepted(status: str = "status") -> Column:

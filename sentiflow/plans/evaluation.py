@@ -11,6 +11,7 @@ from sentiflow.operators import examples as ex
 from sentiflow.operators import metrics
 from sentiflow.operators.scoring import (confidence, logit_cols, predicted_class, score_text,
                                          softmax_cols, top_two_margin)
+from sentiflow.session import run_dir
 from sentiflow.sources import tables
 
 EVAL_MODEL = "ft-2026-12"
@@ -53,6 +54,22 @@ def evaluate_feedback_split(spark: SparkSession, tables_dir: str, model_id: str
     return metrics.classification_report(confusion_matrix(spark, tables_dir, model_id, split))
 
 
+def evaluate_two_class(spark: SparkSession, tables_dir: str, model_id: str = EVAL_MODEL, split: str = "test",
+                       negative: int = 0, positive: int = 2, out_dir: str | None = None) -> DataFrame:
+    """How well a model tells two classes apart, examples of other classes left aside.
+
+    One row: n, accuracy, and precision, recall, F1 (0 where undefined) and AUC (null without a pair)
+    of the positive class. Only the two classes compete; a tie goes to the negative one.
+    """
+    scored = scored_examples(spark, tables_dir, [model_id], split).filter(F.col("label_id").isin(negative, positive))
+    margin = F.col(f"logit_{positive}") - F.col(f"logit_{negative}")
+    out_dir = out_dir or run_dir(spark, "two_class")
+    (scored.groupBy(margin.alias("margin"))
+     .agg(F.count_if(F.col("label_id") == positive).alias("pos"), F.count_if(F.col("label_id") == negative).alias("neg"))
+     .write.parquet(f"{out_dir}/margins"))
+    return metrics.two_class_summary(spark.read.parquet(f"{out_dir}/margins"))
+
+
 def score_examples(spark: SparkSession, tables_dir: str, model_id: str = EVAL_MODEL) -> DataFrame:
     """Logits, softmax probabilities and predicted class for every distinct example."""
     scored = scored_examples(spark, tables_dir, [model_id], split=None, labelled_only=False)

@@ -21,6 +21,7 @@ from sentiflow.plans.message_log import TEST_TOPIC
 from sentiflow.plans.models import vocab_size
 from sentiflow.session import run_dir
 from sentiflow.sources import tables
+from sentiflow.sources.message_log import PAYLOAD_SCHEMA
 from sentiflow.sources.model_store import load_model, save_model
 from sentiflow.sources.predictions import write_predictions_csv
 from sentiflow.streaming import log_streams, scoring
@@ -96,6 +97,20 @@ def stream_predictions(spark: SparkSession, tables_dir: str, topic: str = TEST_T
     return scoring.read_predictions(spark, out_dir).select("partition", "offset", "position", "gt", "pred")
 
 
+def classify_new_comments(spark: SparkSession, tables_dir: str, model_id: str = EVAL_MODEL,
+                          out_dir: str | None = None) -> DataFrame:
+    """Classify the comments of all topics as they arrive and publish the predictions as messages.
+
+    Returns the published messages read back: topic, partition, offset, sentences, labels, label_ids.
+    """
+    out_dir = out_dir or run_dir(spark, "classified_comments")
+    scoring.publish_predictions(_log_stream(spark, tables_dir), tables.vocab(spark, tables_dir),
+                                tables.weights(spark, tables_dir), model_id, out_dir)
+    sent = spark.read.parquet(f"{out_dir}/messages")
+    return sent.select("topic", "partition", "offset", F.from_json(F.col("value").cast("string"), PAYLOAD_SCHEMA).alias("p")
+                       ).select("topic", "partition", "offset", "p.*")
+
+
 def evaluate_from_stream(spark: SparkSession, tables_dir: str, topic: str = TEST_TOPIC,
                          model_id: str = EVAL_MODEL, out_dir: str | None = None) -> DataFrame:
     """Score a topic as it arrives and report accuracy and macro precision, recall and F1.

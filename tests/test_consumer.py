@@ -92,3 +92,18 @@ def test_sentiment_per_unit_week(spark, scratch):
     append(spark, scratch, [("m", 4, 0, 1.0), ("m", 5, 2, 1.0), ("m", 3, 1, 0.5)], "weights", WEIGHTS_SCHEMA)
     got = sorted(tuple(r) for r in batches.sentiment_per_unit_week(spark, scratch, "m").collect())
     assert got == [("u1", dt.date(2026, 10, 26), 1, 0, 1), ("u1", dt.date(2026, 11, 2), 0, 1, 1)]
+
+
+def test_comments_are_classified_whatever_labels_they_carry(spark, scratch):
+    # Made-up payloads.
+    values = ['{"sentences": ["good", null, 7, "bad bad"], "labels": 3, "label_ids": ["x"]}', '{"sentences": []}',
+              '{"sentences": [true]}', '{"labels": []}', '{"sentences": ["good"]} x']
+    append(spark, scratch, [("t", 0, i, None, v.encode(), at(1, 1)) for i, v in enumerate(values)])
+    append(spark, scratch, [(4, "bad", "word"), (5, "good", "word")], "vocab", VOCAB_SCHEMA)
+    append(spark, scratch, [("m", 4, 0, 1.0), ("m", 5, 2, 1.0), ("m", 3, 1, 0.5)], "weights", WEIGHTS_SCHEMA)
+    got = streams.classify_new_comments(spark, scratch, "m", f"{scratch}/out").orderBy("offset").collect()
+    assert [tuple(r) for r in got] == [
+        ("t", 0, 0, ["good", None, "7", "bad bad"], ["positive", "negative", "neutral", "negative"], [2, 0, 1, 0]),
+        ("t", 0, 1, [], [], [])]
+    rejects = spark.read.parquet(f"{scratch}/out/rejects").collect()
+    assert {r.offset: r.reason for r in rejects} == {2: "malformed", 3: "missing_field", 4: "malformed"}

@@ -5,7 +5,8 @@ so that a passage inside a line is one too. Words with digits and the like becom
 wildcard. The tree then sorts lines by their number of words and their leading words.
 The remaining words of a line fall into a fixed number of fields; a field value that
 several documents share at the same leaf is constant, others are variable. A template is
-the constant part of a line, and it recurs when enough documents have it.
+the constant part of a line, and it recurs when enough documents have it. Documents with
+equal or nearly equal texts count as one, so what only copies of a document share stays.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentiflow.llm.near_dedup import NO_ID, near_duplicates
 from sentiflow.llm.saved import saved
 from sentiflow.llm.words import SPACE, mix, slices, split_words
 from sentiflow.sources.tables import read_table
@@ -29,7 +31,6 @@ LEADING_WORDS = 3
 FIELDS = 4
 FIELD_BITS = 16
 MIN_CONSTANT = 0.75
-COPY_SHARE = 0.67
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
@@ -112,12 +113,16 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "text_hash", "place", "first", "template", "leaf", "fields", "words"])
 
 
-def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Template hashes of the lines that recur, exactly or in their constant part."""
+def _candidates(lines: DataFrame, min_documents: int) -> DataFrame:
+    """``template, shape`` of the lines that enough rows have, copies included.
+
+    ``shape`` is the constant part that a template shares with others; it is null where
+    the template itself is frequent.
+    """
     kinds = lines.where("first").groupBy("template").agg(
         F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "fields", "words")))
     kinds = saved(kinds, "line-templates")
-    exact = kinds.where(F.col("n") >= min_documents).select("template")
+    exact = kinds.where(F.col("n") >= min_documents).select("template", F.lit(None).cast("long").alias("shape"))
     leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
     leaves = leaves.where((F.col("n") >= min_documents) & (F.col("least") < min_documents)).select("leaf")
     rare = kinds.where(F.col("n") < min_documents)
@@ -130,24 +135,49 @@ def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
     general = (values.join(constant, ["leaf", "field", "value"]).groupBy("template", "leaf", "n", "size")
                .agg(F.array_sort(F.collect_list(F.struct("field", "value"))).alias("constant"))
                .where(F.size("constant") >= MIN_CONSTANT * F.col("size"))
-               .select("template", "n", F.xxhash64("leaf", "constant").alias("general")))
-    shared = general.groupBy("general").agg(F.sum("n").alias("shared")).where(F.col("shared") >= min_documents)
-    return exact.unionByName(general.join(shared, "general").select("template"))
+               .select("template", "n", F.xxhash64("leaf", "constant").alias("shape")))
+    shared = general.groupBy("shape").agg(F.sum("n").alias("shared")).where(F.col("shared") >= min_documents)
+    return exact.unionByName(general.join(shared, "shape").select("template", "shape"))
+
+
+def _same_row(other: str) -> Column:
+    return (F.col("text_hash") == F.col(f"{other}_hash")) & F.col("id").eqNullSafe(F.col(f"{other}_id"))
+
+
+def _text_groups(texts: DataFrame, marked: DataFrame) -> DataFrame:
+    """``group_id, group_hash, group``: one row for each text with marked lines. Nearly equal texts share a ``group``."""
+    own = saved(marked.groupBy(F.col("text_hash").alias("group_hash")).agg(F.min("id").alias("group_id")), "marked-texts")
+    number = F.col("group_hash").bitwiseAND(F.lit(NO_ID - 1))
+    near = near_duplicates(texts.join(own, _same_row("group")).select(number.alias("number"), "text"), "number")
+    near = near.select(F.col("doc_id").alias("number"), F.col("component_id").alias("group")).distinct()
+    return own.withColumn("number", number).join(near, "number").drop("number")
+
+
+def _recurring(marked: DataFrame, groups: DataFrame, candidates: DataFrame, min_documents: int) -> DataFrame:
+    """The templates that stand in at least ``min_documents`` different groups of texts, exactly or in their constant part."""
+    pairs = saved(marked.join(groups, _same_row("group")).select("template", "group").distinct(), "line-groups")
+    counts = pairs.groupBy("template").agg(F.count("*").alias("n"))
+    frequent = counts.where(F.col("n") >= min_documents).select("template")
+    shapes = candidates.where("shape is not null")
+    # A shape of a frequent template recurs with it, so only the few groups of rare templates are counted by shape.
+    rare = pairs.join(counts.where(F.col("n") < min_documents), "template").join(shapes, "template")
+    known = (rare.select("shape", "group").distinct().groupBy("shape").agg(F.count("*").alias("n"))
+             .where(F.col("n") >= min_documents).select("shape"))
+    known = known.unionByName(shapes.join(frequent, "template").select("shape")).distinct()
+    return frequent.unionByName(shapes.join(known, "shape").select("template")).distinct()
 
 
-def dropped_lines(words: np.ndarray, recurring: np.ndarray, copy_share: float = COPY_SHARE) -> np.ndarray:
+def dropped_lines(words: np.ndarray, recurring: np.ndarray) -> np.ndarray:
     """Which lines of a text to drop, from their numbers of words and whether they recur.
 
     Lines of fewer than ``MIN_WORDS`` words recur by chance, so they go where the longer
-    lines on both sides go. A text that mostly consists of recurring lines is a copy of
-    another document and stays whole.
+    lines on both sides go.
     """
     long = np.flatnonzero(words >= MIN_WORDS)
     if not recurring.any():
         return recurring
     before, after = (np.searchsorted(long, np.arange(len(words)), side=s) for s in ("right", "left"))
-    drop = recurring[long[np.maximum(before - 1, 0)]] & recurring[long[np.minimum(after, len(long) - 1)]] & (before > 0) & (after < len(long))
-    return drop if words[drop].sum() <= copy_share * words.sum() else np.zeros(len(words), bool)
+    return recurring[long[np.maximum(before - 1, 0)]] & recurring[long[np.minimum(after, len(long) - 1)]] & (before > 0) & (after < len(long))
 
 
 def without_lines(texts: pa.Array, places: list[list[int]]) -> list[tuple[str, int]]:
@@ -172,16 +202,20 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The input's rows as ``record``, with ``text`` (without recurring lines) and ``n_dropped``.
 
-    A line recurs when at least ``min_documents`` rows have its template; A to Z count as
-    small letters. Null and empty texts stay as they are. Repeated rows count as documents
-    of their own. An empty table gives an empty result.
+    A line recurs when at least ``min_documents`` documents have its template; A to Z count
+    as small letters. Rows with equal or nearly equal texts (:func:`near_duplicates`) count as
+    one document. Null and empty texts stay as they are. An empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("record"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("text_hash", "long").add("place", "integer").add("first", "boolean")
     schema = schema.add("template", "long").add("leaf", "long").add("fields", "long").add("words", "integer")
     lines = saved(texts.where("text is not null").mapInArrow(_parse, schema), "lines")
-    marks = (lines.join(_recurring(lines, min_documents), "template").groupBy("id", "text_hash")
+    candidates = saved(_candidates(lines, min_documents), "line-candidates")
+    marked = saved(lines.join(candidates.select("template").distinct(), "template").select("id", "text_hash", "place", "template"),
+                   "marked-lines")
+    recurring = _recurring(marked, _text_groups(texts, marked), candidates, min_documents)
+    marks = (marked.join(recurring, "template").groupBy("id", "text_hash")
              .agg(F.collect_set("place").alias("places")).withColumnsRenamed({"id": "mark_id", "text_hash": "mark_hash"}))
 
     @F.arrow_udf("struct<text:string,n_dropped:int>")
@@ -197,7 +231,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                                    ["text", "n_dropped"]))
         return pa.concat_arrays(done)
 
-    joined = rows.join(marks, (F.col("text_hash") == F.col("mark_hash")) & F.col("id").eqNullSafe(F.col("mark_id")), "left")
+    joined = rows.join(marks, _same_row("mark"), "left")
     return joined.select("record", cleaned(F.col("record")[text_col], "places").alias("c")).select("record", "c.text", "c.n_dropped")
 
 

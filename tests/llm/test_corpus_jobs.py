@@ -139,6 +139,17 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert all(text[i] == before[i] for i in (*range(30, 34), 40, 41, 42))
 
 
+def test_recurring_lines_go_whatever_their_share(spark):
+    rng = random.Random(8)
+    passage = " ".join(rng.choice(WORDS) for _ in range(60)) + "."
+    rows = [(i, f"{passage}\n{prose(rng, 15)}") for i in range(4)]
+    # Nearly equal texts are one document, which alone has its lines.
+    long = [" ".join(rng.choice(WORDS) for _ in range(12)) + "." for _ in range(20)]
+    rows += [(i, "\n".join([*long, f"Copy made by {name}."])) for i, name in zip(range(10, 14), ("Ada", "Bo", "Cy", "Di"), strict=True)]
+    found = {r.record.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t.replace(passage + "\n", "") for i, t in rows}
+
+
 def test_segments_are_maximal():
     """Against the definition: the best segment, then the best ones left and right of it."""
     def brute(scores):

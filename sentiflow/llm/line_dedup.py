@@ -75,6 +75,8 @@ def parse_lines(texts: pa.Array) -> Lines:
     first = np.flatnonzero(new)
     words = np.diff(np.append(first, n))
     variable = np.logical_or.reduceat(_VARIABLE[w.data], w.starts)
+    # A line of variable words alone has no constant part, so its values count.
+    variable &= ~np.repeat(np.logical_and.reduceat(variable, first), words)
     place = (np.arange(n) - np.repeat(first, words)).astype(np.uint64)
     # Sums over runs of words; each word is mixed with its place in the line.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(np.where(variable, np.uint64(1), w.hashes) + place * _PLACE))])
@@ -101,15 +103,12 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = parse_lines(batch.column("text"))
             own = np.repeat(np.arange(batch.num_rows), np.diff(found.at))
             place = np.arange(len(own)) - found.at[own]
-            long = found.words >= MIN_WORDS
-            own, place = own[long], place[long]
-            template, leaf, fields, words = (c[long] for c in (found.template, found.leaf, found.fields, found.words))
             first = np.zeros(len(own), bool)
-            first[np.unique(template ^ mix(own.astype(np.uint64)).view(np.int64), return_index=True)[1]] = True
+            first[np.unique(found.template ^ mix(own.astype(np.uint64)).view(np.int64), return_index=True)[1]] = True
             take = pa.array(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(take), batch.column("text_hash").take(take), pa.array(place, pa.int32()),
-                 pa.array(first), pa.array(template), pa.array(leaf), pa.array(fields), pa.array(words, pa.int32())],
+                 pa.array(first), pa.array(found.template), pa.array(found.leaf), pa.array(found.fields), pa.array(found.words, pa.int32())],
                 ["id", "text_hash", "place", "first", "template", "leaf", "fields", "words"])
 
 
@@ -123,9 +122,10 @@ def _candidates(lines: DataFrame, min_documents: int) -> DataFrame:
         F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "fields", "words")))
     kinds = saved(kinds, "line-templates")
     exact = kinds.where(F.col("n") >= min_documents).select("template", F.lit(None).cast("long").alias("shape"))
-    leaves = kinds.groupBy("leaf").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
+    long = kinds.where(F.col("words") >= MIN_WORDS)
+    leaves = long.groupBy("leaf").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
     leaves = leaves.where((F.col("n") >= min_documents) & (F.col("least") < min_documents)).select("leaf")
-    rare = kinds.where(F.col("n") < min_documents)
+    rare = long.where(F.col("n") < min_documents)
     values = saved(rare.join(leaves, "leaf"), "line-fields").select(
         "template", "leaf", "n", F.least(F.lit(FIELDS), F.col("words") - LEADING_WORDS).alias("size"), F.posexplode(F.array(*(
             F.shiftright("fields", FIELD_BITS * k).bitwiseAND(F.lit((1 << FIELD_BITS) - 1)) for k in range(FIELDS)))).alias("field", "value")
@@ -170,14 +170,12 @@ def _recurring(marked: DataFrame, groups: DataFrame, candidates: DataFrame, min_
 def dropped_lines(words: np.ndarray, recurring: np.ndarray) -> np.ndarray:
     """Which lines of a text to drop, from their numbers of words and whether they recur.
 
-    Lines of fewer than ``MIN_WORDS`` words recur by chance, so they go where the longer
-    lines on both sides go.
+    Lines of fewer than ``MIN_WORDS`` words recur by chance, so they go only in a run of
+    recurring lines that has a longer one.
     """
-    long = np.flatnonzero(words >= MIN_WORDS)
-    if not recurring.any():
-        return recurring
-    before, after = (np.searchsorted(long, np.arange(len(words)), side=s) for s in ("right", "left"))
-    return recurring[long[np.maximum(before - 1, 0)]] & recurring[long[np.minimum(after, len(long) - 1)]] & (before > 0) & (after < len(long))
+    # A run has the number of the line before it.
+    run = np.cumsum(~recurring)
+    return recurring & (np.bincount(run, recurring & (words >= MIN_WORDS)) > 0)[run]
 
 
 def without_lines(texts: pa.Array, places: list[list[int]]) -> list[tuple[str, int]]:

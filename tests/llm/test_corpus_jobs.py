@@ -150,6 +150,16 @@ def test_recurring_lines_go_whatever_their_share(spark):
     assert found == {i: t.replace(passage + "\n", "") for i, t in rows}
 
 
+def test_short_lines_go_only_where_they_recur(spark):
+    rng = random.Random(9)
+    top, end = "All members of the reading club are listed here.", "Write to the office for a copy of this list."
+    # Made-up names and values that each document has for itself.
+    own = [f"{a} {b}\n{i}7{i}" for i, (a, b) in enumerate(zip(WORDS[:4], WORDS[4:8], strict=True))]
+    rows = [(i, f"{prose(rng, 60)}\nClub news\n{top}\n{o}\n{end}\nThank you\n{prose(rng, 60)}") for i, o in enumerate(own)]
+    found = {r.record.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t.replace(f"Club news\n{top}\n", "").replace(f"{end}\nThank you\n", "") for i, t in rows}
+
+
 def test_segments_are_maximal():
     """Against the definition: the best segment, then the best ones left and right of it."""
     def brute(scores):

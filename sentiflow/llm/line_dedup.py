@@ -4,8 +4,8 @@ A text's lines are parsed like log messages. Long lines are also cut at sentence
 so that a passage inside a line is one too. Words with digits and the like become a
 wildcard. The tree then sorts lines by their number of words and their leading words.
 The remaining words of a line fall into a fixed number of fields; a field value that
-several documents share at the same leaf is constant, others are variable. A template is
-the constant part of a line, and it recurs when enough documents have it. Documents with
+several documents share at the same leaf is constant, others are variable. A line recurs when
+enough documents have it, or share the same three quarters of its fields at its leaf. Documents with
 equal or nearly equal texts count as one, so what only copies of a document share stays.
 """
 
@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,13 @@ from sentiflow.sources.tables import read_table
 MIN_DOCUMENTS = 3
 MIN_WORDS = 5
 LEADING_WORDS = 3
-FIELDS = 4
+FIELDS = 8
 FIELD_BITS = 16
+FIELDS_PER_NUMBER = 64 // FIELD_BITS
 MIN_CONSTANT = 0.75
 
+# For each number of fields, the smallest sets of them that make lines alike, as bits.
+_ALIKE = [[sum(1 << k for k in kept) for kept in combinations(range(size), ceil(MIN_CONSTANT * size))] for size in range(1, FIELDS + 1)]
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 _VARIABLE = np.zeros(256, bool)
@@ -44,7 +49,8 @@ class Lines:
     """The lines with words of a batch of texts, in order.
 
     ``at`` numbers the first line of each text (and all lines), ``starts`` and ``stops`` are
-    byte ranges within ``data``, a line reaching up to the next one.
+    byte ranges within ``data``, a line reaching up to the next one. ``fields`` has two numbers
+    for each line, with the values of half of the fields each.
     """
 
     at: np.ndarray
@@ -64,7 +70,7 @@ def parse_lines(texts: pa.Array) -> Lines:
     n = len(w.hashes)
     if not n:
         none = np.zeros(0, np.int64)
-        return Lines(np.zeros(len(texts) + 1, np.int64), none, none, none, none, none, none, w.data, w.offsets)
+        return Lines(np.zeros(len(texts) + 1, np.int64), none, none, none, none, none, np.zeros((2, 0), np.int64), w.data, w.offsets)
     line_feeds = np.cumsum(w.data == 10, dtype=np.int64)[w.starts]
     # The last byte of the word before each word but the first.
     word_byte = np.maximum.accumulate(np.where(SPACE[w.data], 0, np.arange(len(w.data), dtype=np.int64)))
@@ -83,12 +89,13 @@ def parse_lines(texts: pa.Array) -> Lines:
     template = mix(sums[first + words] - sums[first] + words.astype(np.uint64))
     lead = np.minimum(words, LEADING_WORDS)
     leaf = mix(sums[first + lead] - sums[first] + words.astype(np.uint64) * _PLACE)
-    rest, fields = words - lead, np.zeros(len(first), np.uint64)
+    rest, fields = words - lead, np.zeros((FIELDS // FIELDS_PER_NUMBER, len(first)), np.uint64)
     count = np.where(words >= MIN_WORDS, np.minimum(FIELDS, rest), 0)
     for k in range(FIELDS):
         used = count > k
         a, b = ((first + lead)[used] + i * rest[used] // count[used] for i in (k, k + 1))
-        fields[used] |= (mix(sums[b] - sums[a]) >> np.uint64(64 - FIELD_BITS)) << np.uint64(FIELD_BITS * k)
+        number, part = divmod(k, FIELDS_PER_NUMBER)
+        fields[number, used] |= (mix(sums[b] - sums[a]) >> np.uint64(64 - FIELD_BITS)) << np.uint64(FIELD_BITS * part)
     at = np.searchsorted(first, w.at)
     starts = w.starts[first]
     stops = np.append(starts[1:], len(w.data))
@@ -108,35 +115,41 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             take = pa.array(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(take), batch.column("text_hash").take(take), pa.array(place, pa.int32()),
-                 pa.array(first), pa.array(found.template), pa.array(found.leaf), pa.array(found.fields), pa.array(found.words, pa.int32())],
-                ["id", "text_hash", "place", "first", "template", "leaf", "fields", "words"])
+                 pa.array(first), pa.array(found.template), pa.array(found.leaf), *map(pa.array, found.fields),
+                 pa.array(found.words, pa.int32())],
+                ["id", "text_hash", "place", "first", "template", "leaf", "fields", "more_fields", "words"])
 
 
 def _candidates(lines: DataFrame, min_documents: int) -> DataFrame:
     """``template, shape`` of the lines that enough rows have, copies included.
 
-    ``shape`` is the constant part that a template shares with others; it is null where
-    the template itself is frequent.
+    ``shape`` is a constant part that a template shares with others, and it can have several;
+    one row without a shape says that the template itself is frequent.
     """
     kinds = lines.where("first").groupBy("template").agg(
-        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "fields", "words")))
+        F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "fields", "more_fields", "words")))
     kinds = saved(kinds, "line-templates")
     exact = kinds.where(F.col("n") >= min_documents).select("template", F.lit(None).cast("long").alias("shape"))
     long = kinds.where(F.col("words") >= MIN_WORDS)
     leaves = long.groupBy("leaf").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
     leaves = leaves.where((F.col("n") >= min_documents) & (F.col("least") < min_documents)).select("leaf")
-    rare = long.where(F.col("n") < min_documents)
-    values = saved(rare.join(leaves, "leaf"), "line-fields").select(
+    values = saved(long.join(leaves, "leaf"), "line-fields").select(
         "template", "leaf", "n", F.least(F.lit(FIELDS), F.col("words") - LEADING_WORDS).alias("size"), F.posexplode(F.array(*(
-            F.shiftright("fields", FIELD_BITS * k).bitwiseAND(F.lit((1 << FIELD_BITS) - 1)) for k in range(FIELDS)))).alias("field", "value")
+            F.shiftright(c, FIELD_BITS * k).bitwiseAND(F.lit((1 << FIELD_BITS) - 1))
+            for c in ("fields", "more_fields") for k in range(FIELDS_PER_NUMBER)))).alias("field", "value")
     ).where("field < size")
     constant = (values.groupBy("leaf", "field", "value").agg(F.sum("n").alias("shared"))
                 .where(F.col("shared") >= min_documents).drop("shared"))
+    alike = F.element_at(F.array(*(F.array(*map(F.lit, sets)) for sets in _ALIKE)), F.col("size"))
     general = (values.join(constant, ["leaf", "field", "value"]).groupBy("template", "leaf", "n", "size")
-               .agg(F.array_sort(F.collect_list(F.struct("field", "value"))).alias("constant"))
+               .agg(F.array_sort(F.collect_list(F.struct("field", "value"))).alias("constant"),
+                    F.expr("bit_or(shiftleft(1, field))").alias("bits"))
                .where(F.size("constant") >= MIN_CONSTANT * F.col("size"))
-               .select("template", "n", F.xxhash64("leaf", "constant").alias("shape")))
-    shared = general.groupBy("shape").agg(F.sum("n").alias("shared")).where(F.col("shared") >= min_documents)
+               .select("template", "leaf", "n", "constant", F.explode(F.filter(alike, lambda a: a.bitwiseAND(F.col("bits")) == a)).alias("kept"))
+               .select("template", "n", F.xxhash64("leaf", F.expr("filter(constant, c -> getbit(kept, c.field) = 1)")).alias("shape")))
+    # A shape of a single template says no more than the template.
+    shared = general.groupBy("shape").agg(F.sum("n").alias("shared"), F.count("*").alias("templates")).where(
+        (F.col("shared") >= min_documents) & (F.col("templates") > 1))
     return exact.unionByName(general.join(shared, "shape").select("template", "shape"))
 
 
@@ -207,7 +220,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.struct("*").alias("record"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("text_hash", "long").add("place", "integer").add("first", "boolean")
-    schema = schema.add("template", "long").add("leaf", "long").add("fields", "long").add("words", "integer")
+    schema = schema.add("template", "long").add("leaf", "long").add("fields", "long").add("more_fields", "long").add("words", "integer")
     lines = saved(texts.where("text is not null").mapInArrow(_parse, schema), "lines")
     candidates = saved(_candidates(lines, min_documents), "line-candidates")
     marked = saved(lines.join(candidates.select("template").distinct(), "template").select("id", "text_hash", "place", "template"),

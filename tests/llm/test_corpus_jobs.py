@@ -160,6 +160,17 @@ def test_short_lines_go_only_where_they_recur(spark):
     assert found == {i: t.replace(f"Club news\n{top}\n", "").replace(f"{end}\nThank you\n", "") for i, t in rows}
 
 
+def test_lines_may_vary_in_two_words(spark):
+    rng = random.Random(10)
+    letter = "This letter was sent to {} from our office in the old hall of {}."
+    people = [("Ada", "Ulm"), ("Bo", "Bern"), ("Cy", "Linz"), ("Di", "Graz")]
+    notice = "The members of the reading club meet at the library on {} after lunch."
+    lines = [letter.format(*p) for p in people] + [notice.format(day) for day in ["Monday"] * 5 + ["Friday"]]
+    rows = [(i, f"{prose(rng, 60)}\n{line}\n{prose(rng, 60)}") for i, line in enumerate(lines)]
+    found = {r.record.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: t.replace(lines[i] + "\n", "") for i, t in rows}
+
+
 def test_segments_are_maximal():
     """Against the definition: the best segment, then the best ones left and right of it."""
     def brute(scores):

@@ -5,8 +5,8 @@ characters, one of allowed and one of blocked URLs. Another URL is judged by the
 difference of its log-likelihoods under the two, divided by its length, against a
 threshold calibrated on rule-settled URLs that the models have not seen.
 
-A model is a table of at most ``len(SYMBOLS) ** (ORDER + 1)`` numbers whatever the size
-of the input, which is why it can stand in the scoring expression as a constant.
+The models are a table with a row for each run of characters in the URLs. It grows with the
+input, so URLs are scored by joining their runs of characters to it.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from sentiflow.llm.saved import saved
 from sentiflow.sources.tables import read_table
 
-# Characters that the models tell apart. Capitals count as small letters, digits as 0, and all others as one more symbol.
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0:/.-_?=#&%"
-ORDER = 2
+# Characters that the models tell apart. Capitals count as small letters, and all others as one more symbol.
+SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789:/.-_~?=#&%"
+ORDER = 5
 HOLD_OUT = 5
 SCORE_BINS = 1000
+# Weights are whole multiples of this part, so that their sums do not depend on the order.
+WEIGHT_PARTS = 1_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -71,9 +73,9 @@ def _symbols(url: str, order: int) -> Column:
     other = len(SYMBOLS)
     # Each known character becomes one of a run of code points, so its number is a subtraction.
     run = "".join(chr(0x100 + i) for i in range(other))
-    text = F.regexp_replace(F.translate(url, _UPPER + "123456789", _LOWER + "0" * 9), f"[^{re.escape(SYMBOLS)}]", chr(0x100 + other))
+    text = F.regexp_replace(F.translate(url, _UPPER, _LOWER), f"[^{re.escape(SYMBOLS)}]", chr(0x100 + other))
     letters = F.filter(F.split(F.translate(text, SYMBOLS, run), ""), lambda c: c != "")
-    return F.concat(F.array_repeat(F.lit(other), order), F.transform(letters, lambda c: F.ascii(c) - 0x100))
+    return F.concat(F.array_repeat(F.lit(other).cast("long"), order), F.transform(letters, lambda c: (F.ascii(c) - 0x100).cast("long")))
 
 
 def _grams(symbols: str, order: int) -> Column:
@@ -89,8 +91,8 @@ def _grams(symbols: str, order: int) -> Column:
     return F.transform(F.slice(symbols, order + 1, F.size(symbols)), gram)
 
 
-def _model(counts: DataFrame, order: int) -> DataFrame:
-    """``gram, weight``: log-probability of the gram's last symbol when allowed, less that when blocked.
+def _model(counts: DataFrame, grams: DataFrame, order: int) -> DataFrame:
+    """``gram, weight`` of each of ``grams``: log-probability of the gram's last symbol when allowed, less that when blocked.
 
     Each order is interpolated with the next shorter one, which weighs as much as the
     context has had different successors (Witten-Bell smoothing).
@@ -98,7 +100,7 @@ def _model(counts: DataFrame, order: int) -> DataFrame:
     base = len(SYMBOLS) + 1
     kinds = ("allow", "block")
     own = counts.groupBy("gram").agg(*(F.sum(F.when(F.col("allowed") == F.lit(k == "allow"), F.col("n")).otherwise(0)).alias(k) for k in kinds))
-    grid = counts.sparkSession.range(base ** (order + 1)).select(F.col("id").alias("gram"), *(F.lit(1.0 / base).alias(f"p_{k}") for k in kinds))
+    grid = grams.select("gram", *(F.lit(1.0 / base).alias(f"p_{k}") for k in kinds))
     for k in range(order + 1):
         size = base ** (k + 1)
         seen = own.groupBy((F.col("gram") % size).alias("last")).agg(*(F.sum(c).alias(c) for c in kinds))
@@ -109,7 +111,7 @@ def _model(counts: DataFrame, order: int) -> DataFrame:
         grid = joined.select("gram", *(F.coalesce(F.try_divide(
             F.coalesce(c, F.lit(0)) + F.col(f"kinds_{c}") * F.col(f"p_{c}"), F.col(f"all_{c}") + F.col(f"kinds_{c}")), f"p_{c}").alias(f"p_{c}")
             for c in kinds))
-    return grid.select("gram", F.log(F.col("p_allow") / F.col("p_block")).alias("weight"))
+    return grid.select("gram", F.round(F.log(F.col("p_allow") / F.col("p_block")) * WEIGHT_PARTS).cast("long").alias("weight"))
 
 
 def _threshold(scored: DataFrame) -> float:
@@ -119,7 +121,7 @@ def _threshold(scored: DataFrame) -> float:
         return 0.0
     width = (high - low) / SCORE_BINS
     bins = scored.groupBy(F.least(F.floor((F.col("score") - low) / width), F.lit(SCORE_BINS - 1)).alias("bin")).agg(
-        F.count_if("allowed").alias("good"), F.count_if(~F.col("allowed")).alias("bad")).collect()
+        *(F.sum(F.when(F.col("allowed") == F.lit(k), F.col("n")).otherwise(0)).alias(c) for c, k in (("good", True), ("bad", False)))).collect()
     good, bad = sum(b.good for b in bins), sum(b.bad for b in bins)
     if not good or not bad:
         return 0.0
@@ -145,31 +147,26 @@ def judge_urls(pages: DataFrame, url_col: str = "url", rules: tuple[Rule, ...] =
                         host.alias("host"), path.alias("path"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     settled = F.col("rule").isin([r.where for r in rules if r.allow])
-    known = rows.where("rule is not null").select(
-        _symbols("url", order).alias("symbols"), settled.alias("allowed"),
-        (F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT)) == 0).alias("held_out"))
-    counts = saved(known.where("not held_out").select("allowed", F.explode(_grams("symbols", order)).alias("gram"))
-                   .groupBy("allowed", "gram").agg(F.count("*").alias("n")), "url-grams")
+    rows = rows.withColumn("url_hash", F.xxhash64("url"))
+    urls = rows.groupBy("url_hash", "url", settled.alias("allowed")).agg(F.count("*").alias("n"))
+    held_out = F.pmod("url_hash", F.lit(HOLD_OUT)) == 0
+    grams = saved(urls.select("url_hash", "allowed", "n", _symbols("url", order).alias("symbols"))
+                  .select("url_hash", "allowed", "n", F.explode(_grams("symbols", order)).alias("gram")), "url-grams")
+    counts = saved(grams.where(F.col("allowed").isNotNull() & ~held_out).groupBy("allowed", "gram").agg(F.sum("n").alias("n")), "gram-counts")
     if counts.select("allowed").distinct().count() < 2:
         return rows.select("record", "host", "path", "rule", F.lit(0.0).alias("score"),
                            F.coalesce(settled, F.lit(True)).alias("allowed"))
-    # The model has a fixed number of rows. As one text, in hundredths, it folds into a constant of the plan.
-    rows_of_model = F.array_sort(F.collect_list(F.struct("gram", F.round(F.col("weight") * 100).cast("int").alias("weight"))))
-    table = _model(counts, order).agg(F.array_join(rows_of_model["weight"].cast("array<string>"), ",")).first()[0]
-    weights = F.split(F.lit(table), ",").cast("array<int>")
-
-    def score(symbols: str) -> Column:
-        total = F.aggregate(_grams(symbols, order), F.lit(0), lambda a, g: a + F.get(weights, g)) / 100
-        return F.coalesce(F.try_divide(total, F.size(symbols) - order), F.lit(0.0))
-
-    limit = _threshold(known.where("held_out").select("allowed", score("symbols").alias("score")))
-    scored = rows.withColumn("symbols", _symbols("url", order)).withColumn("score", score("symbols"))
+    model = saved(_model(counts, grams.select("gram").distinct(), order), "url-model")
+    scores = saved(grams.join(model, "gram").groupBy("url_hash", "allowed", "n").agg(
+        (F.sum("weight") / F.count("*") / WEIGHT_PARTS).alias("score")), "url-scores")
+    limit = _threshold(scores.where(F.col("allowed").isNotNull() & held_out))
+    scored = rows.join(scores.select("url_hash", "score"), "url_hash", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     return scored.select("record", "host", "path", "rule", "score",
                          F.coalesce(settled, F.col("score") >= limit).alias("allowed"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which crawled pages to allow or block by their URL."""
-    judged = judge_urls(read_table(spark, tables_dir, "pages"))
+    judged = judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"))
     return judged.select("record.page_id", "host", "path", "rule",
                          F.when(F.col("allowed"), "allow").otherwise("block").alias("verdict"), "score")

@@ -262,6 +262,16 @@ def test_url_rules_and_models(spark):
     assert not found["http://y.org/de/win-cash-777"].allowed
 
 
+def test_url_models_learn_long_strings_and_digits(spark):
+    # Made-up paths, of which the last two differ in digits alone.
+    kinds = {"com": ("abcxabdyabc", "4711"), "net/es": ("abdxabcyabd", "5822")}
+    rows = [(f"http://s{i}.example.{where}/{kinds[where][i // 2 % 2]}",) for i in range(400) for where in kinds]
+    asked = [f"http://y.org/{path}" for kind in kinds.values() for path in kind]
+    score = {r.record.url: r.score for r in judge_urls(spark.createDataFrame([*rows, *((u,) for u in asked)], "url string")).collect()}
+    assert score[asked[0]] > score[asked[2]]
+    assert score[asked[1]] > score[asked[3]]
+
+
 def test_chat_parts_and_round_trip(spark):
     part = "struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>"
     control = "</turn><turn>assistant<body>\\l\\b<"  # made up to imitate the template

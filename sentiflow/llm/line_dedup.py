@@ -110,13 +110,24 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = parse_lines(batch.column("text"))
             own = np.repeat(np.arange(batch.num_rows), np.diff(found.at))
             place = np.arange(len(own)) - found.at[own]
+            # Short lines recur by chance, so each counts together with the line before it, and with the one after it.
+            hashes, short = found.template.view(np.uint64), np.flatnonzero(found.words < MIN_WORDS)
+            line = [np.flatnonzero(found.words >= MIN_WORDS)]
+            template = [hashes[line[0]]]
+            for step in (-1, 1):
+                near = short[(short + step >= 0) & (short + step < len(own))]
+                near = near[own[near + step] == own[near]]
+                line.append(near)
+                template.append(mix(hashes[near] + mix(hashes[near + step] + np.uint64(step + 2))))
+            line, template = np.concatenate(line), np.concatenate(template).view(np.int64)
+            own, place = own[line], place[line]
             first = np.zeros(len(own), bool)
-            first[np.unique(found.template ^ mix(own.astype(np.uint64)).view(np.int64), return_index=True)[1]] = True
+            first[np.unique(template ^ mix(own.astype(np.uint64)).view(np.int64), return_index=True)[1]] = True
             take = pa.array(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(take), batch.column("text_hash").take(take), pa.array(place, pa.int32()),
-                 pa.array(first), pa.array(found.template), pa.array(found.leaf), *map(pa.array, found.fields),
-                 pa.array(found.words, pa.int32())],
+                 pa.array(first), pa.array(template), pa.array(found.leaf[line]), *map(pa.array, found.fields[:, line]),
+                 pa.array(found.words[line], pa.int32())],
                 ["id", "text_hash", "place", "first", "template", "leaf", "fields", "more_fields", "words"])
 
 

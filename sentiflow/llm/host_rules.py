@@ -25,6 +25,8 @@ MIN_WORDS = 20
 WINDOW = 8
 # A host goes when at least this share of its documents is expected to fail one rule.
 HOST_LIMIT = 0.5
+# A host with so many documents counts half as much for the prior as one with very many.
+FULL_HOST = 10
 # Hosts with this share of all documents are looked up in a broadcast table, so it has at most as many rows as the share's inverse.
 LARGE_HOST = 1 / 10_000
 
@@ -87,16 +89,21 @@ def host_rates(measured: DataFrame) -> DataFrame:
     names = list(rules())
     hosts = measured.where("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n_docs"), *(F.sum(F.col(r).cast("long")).alias(r) for r in names))
+    # Every host counts about the same, those with few documents less.
     n = F.col("n_docs")
-    totals = hosts.agg(F.count("*").alias("hosts"), F.sum(n).alias("docs"), F.sum(n * n / 1.0).alias("squares"),
-                       *(F.sum(r).alias(r) for r in names), *(F.sum(F.col(r) * F.col(r) / n).alias(f"{r}_spread") for r in names)).first()
-    rates = []
+    weight = n / (n + FULL_HOST)
+    totals = hosts.agg(F.sum(weight).alias("w"), F.sum(weight * weight).alias("ww"), F.sum(weight / n).alias("w_n"),
+                       F.sum(weight * weight / n).alias("ww_n"), *(F.sum(weight * F.col(r) / n).alias(r) for r in names),
+                       *(F.sum(weight * (F.col(r) / n) ** 2).alias(f"{r}_squared") for r in names)).first()
+    w, rates = totals["w"] or 1.0, []
+    hosts_left, noise_left = w - (totals["ww"] or 0) / w, (totals["w_n"] or 0) - (totals["ww_n"] or 0) / w
     for rule in names:
-        mean = (totals[rule] or 0) / (totals["docs"] or 1)
-        noise, room = mean * (1 - mean), (totals["docs"] or 1) - (totals["squares"] or 1) / (totals["docs"] or 1)
+        mean = (totals[rule] or 0) / w
+        noise = mean * (1 - mean)
         # The variance between hosts beyond what chance gives; ``trust`` is one over the number of documents that the prior counts for.
-        between = (totals[f"{rule}_spread"] - totals["docs"] * mean * mean - (totals["hosts"] - 1) * noise) / room if room > 0 else 0
-        trust = max(0.0, between) / (noise - min(between, 0.999 * noise)) if noise > 0 else 0.0
+        spread = (totals[f"{rule}_squared"] or 0) - w * mean * mean - noise * noise_left
+        between = max(0.0, spread / (hosts_left - noise_left)) if hosts_left > noise_left else 0.0
+        trust = between / (noise - min(between, 0.999 * noise)) if noise > 0 else 0.0
         rates.append(((F.col(rule) * trust + mean) / (n * trust + 1)).alias(rule))
     return hosts.select("host", "n_docs", *rates)
 

@@ -150,7 +150,9 @@ class Repair:
                 way = cost + more, (*edits, (own, last))
                 ways[end] = min(way, ways.get(end, way))
         self.waiting.append(self.block)
-        self.ways, self.block = ways, []
+        # From any last role, at most an insertion and a deletion make up for having another one.
+        worst = min(cost for cost, _ in ways.values()) + INSERT_COST + DELETE_COST
+        self.ways, self.block = {end: way for end, way in ways.items() if way[0] <= worst}, []
         while self.waiting and len({edits[0] for _, edits in self.ways.values()}) == 1:
             yield from self._settle()
 

@@ -6,7 +6,7 @@ as a part of a larger document, so that text after the object makes it malformed
 arrays become VARIANTs, which keep the JSON type of every element, so the checks below
 are exact and stay inside the JVM:
 
-* ``sentences`` and ``labels`` take strings or numbers (numbers read as text);
+* ``sentences`` and ``labels`` take strings or numbers (numbers read as text, in the notation they were sent in);
 * ``label_ids`` takes integers that fit a 32-bit int;
 * a JSON null element passes; extra fields, repeated or not, key order and white space do not matter.
 
@@ -75,6 +75,10 @@ def _parsed_sql(text: str, names: Sequence[str]) -> str:
             f"'payload struct<{fields}>, `{_END}` boolean', {_STRICT})")
 
 
+# In JSON, a number and all before it since the last one, strings included.
+_NUMBER = r"""\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)"""
+
+
 def with_payload(df: DataFrame, value: str = "value", fields: Sequence[str] = ARRAY_FIELDS) -> DataFrame:
     """Add ``status``, ``n_examples`` and the array ``fields``; other fields are not looked at.
 
@@ -89,7 +93,8 @@ def with_payload(df: DataFrame, value: str = "value", fields: Sequence[str] = AR
     text = f"CAST(`{value}` AS STRING)"
     step = df.selectExpr(*cols, f"CASE WHEN is_valid_utf8({text}) THEN {_parsed_sql(text, fields)} END AS _v", f"{text} AS _text")
     step = step.selectExpr(
-        *cols, "_text", f"coalesce(_v.payload IS NOT NULL AND _v.`{_END}`, false) AS _obj",
+        # Text after the object could add fields around it, but no second element of an array.
+        *cols, "_text", f"coalesce(_v.payload IS NOT NULL AND _v.`{_END}` AND json_array_length(concat('[', _text, ',true]')) = 2, false) AS _obj",
         *[f"_v.payload.{f} AS _n_{f}" for f in fields])
     present = {f: f"NOT (_n_{f} IS NULL OR is_variant_null(_n_{f}))" for f in fields}
     ok = {f: (_id_array_ok_sql(f"_n_{f}") if f == "label_ids" else _text_array_ok_sql(f"_n_{f}"))
@@ -99,11 +104,19 @@ def with_payload(df: DataFrame, value: str = "value", fields: Sequence[str] = AR
     # A field also counts as missing where its value is no JSON at all; only then is the whole text parsed.
     broken = f"(({missing}) AND try_parse_json(_text) IS NULL)"
     nodes = [f"_n_{f}" for f in fields]
-    step = step.selectExpr(*cols, *nodes, f"(_obj AND NOT ({wrong}) AND NOT {broken}) AS _readable", f"({missing}) AS _missing")
+    step = step.selectExpr(*cols, "_text", *nodes, f"(_obj AND NOT ({wrong}) AND NOT {broken}) AS _readable", f"({missing}) AS _missing")
+    # Texts sent as numbers keep their notation: the few payloads with such texts are read again with all numbers in quotes.
+    texts = [f for f in fields if f != "label_ids"]
+    numbers = {f: f"coalesce(schema_of_variant(_n_{f}) NOT IN ('ARRAY<STRING>', 'ARRAY<VOID>'), false)" for f in texts}
+    as_sent = "CAST(NULL AS STRING)" if not texts else (
+        f"CASE WHEN _readable AND ({' OR '.join(numbers.values())}) THEN from_json(regexp_replace(_text, r'{_NUMBER}', '$1\"$2\"'), "
+        f"'struct<{', '.join(f'{f} array<string>' for f in texts)}>') END")
+    step = step.selectExpr(*cols, "_readable", "_missing", *nodes, f"{as_sent} AS _as_sent")
     step = step.selectExpr(
         *cols, "_readable", "_missing",
-        *[f"CASE WHEN _readable THEN try_variant_get(_n_{f}, '$', "
-          f"'array<{'int' if f == 'label_ids' else 'string'}>') END AS {f}" for f in fields])
+        *[f"CASE WHEN _readable THEN try_variant_get(_n_{f}, '$', 'array<int>') END AS {f}" if f == "label_ids" else
+          f"CASE WHEN _readable AND {numbers[f]} THEN _as_sent.{f} WHEN _readable THEN try_variant_get(_n_{f}, '$', 'array<string>') END AS {f}"
+          for f in fields])
     equal = " AND ".join(f"size({fields[0]}) = size({f})" for f in fields)
     raw = f"`{value}`"
     status = (f"CASE WHEN {raw} IS NULL OR octet_length({raw}) = 0 THEN '{STATUS_EMPTY}' "

@@ -20,6 +20,11 @@ STATUS = {
     GOOD + GOOD: "malformed",
     GOOD + "}": "malformed",
     GOOD + "] [": "malformed",
+    GOOD + ', "x": 1': "malformed",
+    GOOD + ', "payload": ' + GOOD: "malformed",
+    GOOD + ", " + GOOD: "malformed",
+    GOOD + ', true], [' + GOOD: "malformed",
+    " \n" + GOOD + "\t ": "ok",
     GOOD[:-1] + ', "note": 1, "note": 2}': "ok",
     GOOD.replace('"', "'"): "malformed",
     '{"sentences": [NaN], "labels": ["x"], "label_ids": [1]}': "malformed",
@@ -41,6 +46,15 @@ def test_payload_status(spark):
     assert {r.text: r.status for r in with_payload(df).select("text", "status").collect()} == STATUS
 
 
+def test_numbers_keep_their_notation(spark):
+    value = r'{"n": 7, "sentences": [1.50, "a \" 5.0", 100.0, null, %s, 1e3], "labels": ["x 1.0", "", "b", "c", "d", "e"], "label_ids": [0, 1, 2, 0, 1, 2]}'
+    df = spark.createDataFrame([(bytearray((value % ("9" * 50)).encode()),)], "value binary")
+    row = with_payload(df).first()
+    assert (row.status, row.n_examples) == ("ok", 6)
+    assert row.sentences == ["1.50", 'a " 5.0', "100.0", None, "9" * 50, "1e3"]
+    assert row.labels == ["x 1.0", "", "b", "c", "d", "e"] and row.label_ids == [0, 1, 2, 0, 1, 2]
+
+
 def test_retries_start_after_a_null_value(spark, scratch):
     values = [b"a", None, b"x", b"x", b"x"]
     _log(spark, [(i, None, v) for i, v in enumerate(values)]).write.parquet(f"{scratch}/messages.parquet")

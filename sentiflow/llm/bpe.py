@@ -7,6 +7,7 @@ merged by the tokenizer's rules, so ids never depend on the lexicon.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -34,7 +35,7 @@ LEXICON_WORDS = 100_000
 SHORT_WORD = 64
 NO_MERGE = 1 << 30
 # Characters of text that are encoded together, which bounds a worker's memory.
-PIECE_CHARS = 2 << 20
+PIECE_CHARS = 1 << 19
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # How byte-level BPE tokenizers of this family split a text into words.
@@ -150,11 +151,11 @@ def _gather(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts on an executor; ``files`` are the names of the lexicon's four arrays."""
+    """Encodes texts on an executor; ``files`` are the names of the lexicon's arrays, which stay mapped to memory."""
 
     def __init__(self, bpe: ByteBpe, files: list[str]) -> None:
         self.bpe = bpe
-        self.arcs, self.accepts, self.ids, self.first = (np.load(SparkFiles.get(f), mmap_mode="r") for f in files)
+        *self.arcs, self.ids, self.first = (np.load(SparkFiles.get(f), mmap_mode="r") for f in files)
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words that the lexicon lacks, and the number of ids of each."""
@@ -174,16 +175,17 @@ class Encoder:
         split = [self.bpe.words(t) for t in texts]
         n_words = np.array([len(w) for w in split], np.int64)
         code, distinct = pd.factorize(np.array([w for s in split for w in s], dtype=object))
-        number = lexicon.find(self.arcs, self.accepts, [w.encode() for w in distinct])
+        number = lexicon.find(*self.arcs, [w.encode() for w in distinct])
         unseen = np.flatnonzero(number < 0)
         merged, merged_size = self.merge([distinct[i] for i in unseen])
-        # Ids of unseen words follow those of the lexicon's part that this piece uses.
+        # This piece's distinct words, those of the lexicon before the unseen ones.
         known = np.flatnonzero(number >= 0)
         begin, size = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.int64)
-        begin[known], size[known] = self.first[number[known]], self.first[number[known] + 1] - self.first[number[known]]
-        size[unseen] = merged_size
-        begin[unseen] = len(self.ids) + np.cumsum(size[unseen]) - size[unseen]
-        table = np.concatenate([self.ids, merged.astype(np.int32)])
+        first = self.first[number[known]]
+        size[known], size[unseen] = self.first[number[known] + 1] - first, merged_size
+        order = np.concatenate([known, unseen])
+        begin[order] = np.cumsum(size[order]) - size[order]
+        table = np.concatenate([self.ids[_gather(first, size[known])], merged.astype(np.int32)])
         sizes = size[code]
         ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(n_words)])]
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(table[_gather(begin[code], sizes)]))
@@ -236,14 +238,14 @@ def compile_lexicon(docs: DataFrame, bpe, text_col: str = "text", n_words: int =
     frequent = saved(_frequent_words(docs, text_col, n_words), "frequent-words")
     # At most n_words rows.
     rows = sorted((bytes(r.word), r.ids) for r in frequent.repartition(8).mapInArrow(merge, "word binary, ids array<int>").collect())
-    arcs, accepts = lexicon.build([w for w, _ in rows])
+    arcs = lexicon.build([w for w, _ in rows])
     ids = np.array([i for _, own in rows for i in own], np.int32)
     first = np.concatenate([[0], np.cumsum([len(own) for _, own in rows], dtype=np.int64)])
     folder = run_dir(spark, "lexicon")
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     names = []
-    for kind, array in (("arcs", arcs), ("accepts", accepts), ("ids", ids), ("first", first)):
+    for kind, array in zip(("keys", "targets", "outputs", "accepts", "ids", "first"), (*arcs, ids, first), strict=True):
         names.append(f"{os.path.basename(folder)}-{kind}.npy")
         with store.open_output_stream(f"{root}/{names[-1]}") as out:
             np.save(out, array)
@@ -252,13 +254,17 @@ def compile_lexicon(docs: DataFrame, bpe, text_col: str = "text", n_words: int =
 
 
 def read_tokenizer(spark: SparkSession, path: str):
-    """A broadcast :class:`ByteBpe` from a tokenizer file on any path that the driver or Spark can read."""
+    """A broadcast :class:`ByteBpe` from a tokenizer file on a path that the driver can open."""
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(ByteBpe(file.read()))
 
 
 def encoded(docs: DataFrame, bpe, text_col: str = "text", n_words: int = LEXICON_WORDS) -> Column:
-    """A column with the token ids of each text, the same as the tokenizer's own; null counts as empty."""
+    """A column with the token ids of each text, the same as the tokenizer's own.
+
+    Null counts as empty, and an empty text has no ids. Texts are encoded whole, whatever their length, and repeated
+    rows alike. An empty table gives an empty column.
+    """
     files = compile_lexicon(docs, bpe, text_col, n_words)
 
     @F.arrow_udf("array<int>")
@@ -270,6 +276,10 @@ def encoded(docs: DataFrame, bpe, text_col: str = "text", n_words: int = LEXICON
     return encode(F.col(text_col))
 
 
+def _decode(pieces: list[bytes], ids: np.ndarray) -> str:
+    return b"".join(map(pieces.__getitem__, ids)).decode("utf-8", "replace")
+
+
 def decoded(bpe, ids: str | Column) -> Column:
     """A column with the text of each array of ids; bytes that are not UTF-8 become replacement characters."""
 
@@ -277,12 +287,37 @@ def decoded(bpe, ids: str | Column) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = bpe.value.pieces
         for batch in batches:
-            yield pa.array([b"".join(map(pieces.__getitem__, i.values.to_numpy())).decode("utf-8", "replace") if i.is_valid else None
-                            for i in batch], pa.string())
+            yield pa.array([_decode(pieces, i.values.to_numpy()) if i.is_valid else None for i in batch], pa.string())
 
     return decode(ids)
 
 
+def round_trip(docs: DataFrame, bpe, text_col: str = "text", n_words: int = LEXICON_WORDS) -> Column:
+    """A column with the number of ids of each text and the digests of the ids and of the text decoded from them.
+
+    Texts are encoded and decoded in the same step, so that their ids never leave it. Null counts as empty.
+    """
+    files = compile_lexicon(docs, bpe, text_col, n_words)
+    fields = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, pieces = Encoder(bpe.value, files), bpe.value.pieces
+        names = [str(i) for i in range(len(pieces))]
+        for batch in batches:
+            found: list[list] = [[], [], []]
+            for texts in _pieces(batch):
+                for own in encoder.encode(texts):
+                    ids = own.values.to_numpy()
+                    found[0].append(len(ids))
+                    found[1].append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
+                    found[2].append(hashlib.sha256(_decode(pieces, ids).encode()).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.string()), pa.array(found[2], pa.string())],
+                                             fields)
+
+    return digests(F.col(text_col))
+
+
 def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents, decode the ids, and report digests of both.
 
@@ -290,7 +325,4 @@ def tokenize_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     """
     bpe = read_tokenizer(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    made = docs.select("doc_id", encoded(docs, bpe).alias("ids"))
-    return made.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2(decoded(bpe, "ids"), 256).alias("decoded_sha256"))
+    return docs.select("doc_id", round_trip(docs, bpe).alias("t")).select("doc_id", "t.*")

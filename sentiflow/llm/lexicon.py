@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import numpy as np
 
-ARC = np.dtype([("key", "<i8"), ("target", "<i4"), ("output", "<i4")])
 _START = 0
 
 
-def build(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Arcs (sorted by state and byte) and accepting states, for distinct words in sorted order."""
+def build(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Arcs (keys of state and byte in ascending order, target states, outputs) and accepting states, for distinct words in sorted order."""
     known: dict[tuple, int] = {}
     arcs: list[tuple[int, int, int, int]] = []
     size, accepts = [0], [False]
@@ -51,17 +50,16 @@ def build(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         arcs.append((_START, byte, target, below))
         below += n
     accepts[_START] = path[0][0]
-    out = np.array([(s << 8 | b, t, o) for s, b, t, o in arcs], ARC)
-    return np.sort(out, order="key"), np.array(accepts)
+    found = np.array(sorted((s << 8 | b, t, o) for s, b, t, o in arcs), np.int64).reshape(-1, 3)
+    return found[:, 0].copy(), found[:, 1].astype(np.int32), found[:, 2].astype(np.int32), np.array(accepts)
 
 
-def find(arcs: np.ndarray, accepts: np.ndarray, words: list[bytes]) -> np.ndarray:
+def find(keys: np.ndarray, targets: np.ndarray, outputs: np.ndarray, accepts: np.ndarray, words: list[bytes]) -> np.ndarray:
     """The number of each word, or -1; all words advance through the transducer together."""
     length = np.array([len(w) for w in words], np.int64)
     data = np.frombuffer(b"".join(words), np.uint8)
     start = np.cumsum(length) - length
     state, number = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-    keys = np.ascontiguousarray(arcs["key"])
     alive = np.arange(len(words)) if len(keys) else np.zeros(0, np.int64)
     if not len(keys):
         number[length > 0] = -1
@@ -72,7 +70,7 @@ def find(arcs: np.ndarray, accepts: np.ndarray, words: list[bytes]) -> np.ndarra
         hit = keys[at] == key
         number[alive[~hit]] = -1
         alive, at = alive[hit], at[hit]
-        state[alive] = arcs["target"][at]
-        number[alive] += arcs["output"][at]
+        state[alive] = targets[at]
+        number[alive] += outputs[at]
         depth += 1
     return np.where((number >= 0) & accepts[state], number, -1)

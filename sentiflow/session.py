@@ -34,6 +34,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/sentiflow/{job}-{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder inside the shared folder and read it back, so that later steps start from there."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast after checking that it has at most ``max_rows`` rows.
 

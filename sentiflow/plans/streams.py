@@ -24,12 +24,15 @@ from sentiflow.sources import tables
 from sentiflow.sources.message_log import PAYLOAD_SCHEMA
 from sentiflow.sources.model_store import load_model, save_model
 from sentiflow.sources.predictions import write_predictions_csv
-from sentiflow.streaming import log_streams, scoring
+from sentiflow.streaming import log_streams, ordered_delivery, scoring
 from sentiflow.streaming.commits import merge_commits, read_state
 from sentiflow.streaming.consumer import Start, consume, from_offsets, read_consumed, start_offsets
 from sentiflow.streaming.training import initial_weights, train_stream
 from sentiflow.streaming.training import read_state as read_training_state
 
+# Files that a micro-batch takes from a long log, which bounds its work.
+FILES_PER_BATCH = 1000
+
 
 def _log_stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
     s = tables.stream_table(spark, tables_dir, "messages")
@@ -199,6 +202,19 @@ def stream_rejects_per_hour(spark: SparkSession, tables_dir: str, out_dir: str |
     return log_streams.read_hourly_rejects(spark, out_dir)
 
 
+def deliver_in_order(spark: SparkSession, tables_dir: str, group_id: str = "in-order", out_dir: str | None = None,
+                     max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Hand the records of all topics over in offset order, whatever order they arrive in, and commit how far it got.
+
+    Columns: topic, partition, offset, batch_id (the record's place in its partition), key, value, ts. A run
+    with the same ``out_dir`` goes on where the last one stopped.
+    """
+    out_dir = out_dir or run_dir(spark, "deliver_in_order")
+    ordered_delivery.deliver(tables.stream_table(spark, tables_dir, "messages", max_files_per_trigger), group_id, out_dir)
+    ordered_delivery.release_waiting(spark, group_id, out_dir)
+    return ordered_delivery.read_delivered(spark, out_dir)
+
+
 # Reference SQL (DuckDB dialect) of the final results of the streams above
 # that do not score with a model (those are stated in ``plans.batches``).
 
@@ -256,3 +272,9 @@ SELECT rs.topic, date_trunc('hour', m.ts) AS hour, count(*) FILTER (WHERE status
 FROM rs JOIN (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages) m USING (topic, "partition", "offset")
 GROUP BY ALL HAVING count(*) FILTER (WHERE status <> 'ok') > 0
 """)
+
+RECORDS_IN_ORDER_SQL = """
+WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM messages),
+n AS (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS rn FROM r)
+SELECT topic, "partition", "offset", rn - 1 AS batch_id, key, value, ts FROM n
+"""

@@ -34,8 +34,8 @@ from sentiflow.streaming.training import read_state as read_training_state
 FILES_PER_BATCH = 1000
 
 
-def _log_stream(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
-    s = tables.stream_table(spark, tables_dir, "messages")
+def _log_stream(spark: SparkSession, tables_dir: str, topic: str | None = None, max_files: int | None = None) -> DataFrame:
+    s = tables.stream_table(spark, tables_dir, "messages", max_files)
     return s.filter(F.col("topic") == topic) if topic else s
 
 
@@ -144,10 +144,11 @@ def merge_commit_state(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def train_from_all_topics(spark: SparkSession, tables_dir: str, suffix: str = ".train", start_model: str = "base-v1",
-                          model_id: str = "all-topics", lr: float = 0.01, out_dir: str | None = None) -> DataFrame:
+                          model_id: str = "all-topics", lr: float = 0.01, out_dir: str | None = None,
+                          files_per_update: int = 16) -> DataFrame:
     """Fine-tune a saved model on every topic whose name ends with ``suffix``, one Adam step per micro-batch.
 
-    Each example is used once, in whatever order records arrive. Call it again with the same
+    A micro-batch takes at most ``files_per_update`` files, so the number of updates grows with the log. Each example is used once, in whatever order records arrive. Call it again with the same
     ``out_dir`` and a new ``model_id`` to go on with what has arrived since. Saves the model with
     its vocabulary and returns its non-zero weights: model_id, token_id, class_id, weight.
     """
@@ -155,7 +156,7 @@ def train_from_all_topics(spark: SparkSession, tables_dir: str, suffix: str = ".
     vocab = tables.vocab(spark, tables_dir)
     start = initial_weights(tables.weights(spark, tables_dir).filter(F.col("model_id") == start_model),
                             vocab_size(vocab))
-    source = _log_stream(spark, tables_dir).filter(F.col("topic").endswith(suffix))
+    source = _log_stream(spark, tables_dir, max_files=files_per_update).filter(F.col("topic").endswith(suffix))
     train_stream(source, vocab, start, f"{out_dir}/state", f"{out_dir}/_checkpoint", lr)
     state = read_training_state(spark, f"{out_dir}/state")
     saved = f"{out_dir}/model-{model_id}"

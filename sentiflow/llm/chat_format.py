@@ -26,6 +26,7 @@ FORMATTED = ("formatted string, loss_spans array<struct<start:int,stop:int>>, "
 IMAGE_PATCH = 28
 AUDIO_TOKENS_PER_SECOND = 25
 TOKENS_PER_PAGE = 512
+MAX_PART_TOKENS = 2**31 - 1
 
 
 def escape(text: str) -> str:
@@ -55,7 +56,12 @@ class Formatter:
 
     def _attach(self, part: dict, tokens: float) -> None:
         self.add(f"<{part['type']}>")
-        self.attachments.append({"type": part["type"], "uri": part["uri"], "tokens": math.ceil(tokens)})
+        tokens = min(math.ceil(tokens), MAX_PART_TOKENS) if 0 < tokens < math.inf else 0
+        self.attachments.append({"type": part["type"], "uri": part["uri"], "tokens": tokens})
+
+    def other(self, part: dict) -> None:
+        self.add("<unknown>")
+        self.attachments.append({"type": part["type"], "uri": part["uri"], "tokens": 0})
 
     def image(self, part: dict) -> None:
         self._attach(part, math.ceil((part["width"] or 0) / IMAGE_PATCH) * math.ceil((part["height"] or 0) / IMAGE_PATCH))
@@ -66,12 +72,11 @@ class Formatter:
     def document(self, part: dict) -> None:
         self._attach(part, (part["pages"] or 0) * TOKENS_PER_PAGE)
 
-    def visit(self, part: dict) -> None:
+    def visit(self, part: dict | None) -> None:
         visits: dict[str, Callable[[dict], None]] = {
             "text": self.text, "image": self.image, "audio": self.audio, "document": self.document}
-        if part["type"] not in visits:
-            raise ValueError(f"unknown content part {part['type']!r}")
-        visits[part["type"]](part)
+        if part:
+            visits.get(part["type"], self.other)(part)
 
     def turn(self, role: str | None, parts: list[dict], loss_role: str) -> None:
         self.add(TURN + escape(role or "") + BODY)
@@ -92,6 +97,9 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     the order of ``turn_col``; ties and repeated rows are ordered by role and content
     and all kept. A null text is empty, a null role has no name, and rows without a
     conversation id form one conversation. An empty table gives an empty result.
+
+    A null part adds nothing. A part of another or no type becomes the placeholder ``<unknown>``, and its
+    reference is recorded. Sizes that are missing, negative or no number count as no tokens.
     """
     content = F.col(content_col)
     if turns.schema[content_col].dataType.typeName() == "string":

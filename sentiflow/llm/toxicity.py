@@ -25,9 +25,8 @@ from sentiflow.llm.saved import hash_sample, saved
 from sentiflow.llm.words import slices
 from sentiflow.sources.tables import read_table
 
-# Bounds of the model: labelled documents that it learns from, and tokens that it keeps.
+# Labelled documents that the model learns from, which bounds its size too.
 MAX_LABELLED = 20_000
-MAX_TOKENS = 20_000
 TOKEN_LETTERS = 4
 PRIOR_DOCUMENTS = 10.0
 MIN_Z = 1.5
@@ -49,7 +48,9 @@ def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple
     ``scores`` holds position and score of the tokens with a positive score; each token
     between them costs ``cost``.
     """
-    found: list[tuple[float, float, int, int]] = []  # sum before, sum after, first, last
+    # Sum before, sum after, first, last, and the nearest earlier segment with a smaller sum before it. Searches
+    # go from one to the next of these, so each segment is passed over once.
+    found: list[tuple[float, float, int, int, int]] = []
     total, at = 0.0, 0
     for place, score in scores:
         total -= cost * (place - at)
@@ -59,13 +60,15 @@ def maximal_segments(scores: list[tuple[int, float]], cost: float) -> list[tuple
         while found:
             k = len(found) - 1
             while k >= 0 and found[k][0] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][1] >= after:
                 break
             before, first = found[k][0], found[k][2]
             del found[k:]
-        found.append((before, after, first, place))
-    return [(b - a, first, last) for a, b, first, last in found]
+        else:
+            k = -1
+        found.append((before, after, first, place, k))
+    return [(b - a, first, last) for a, b, first, last, _ in found]
 
 
 @dataclass(frozen=True)
@@ -144,7 +147,7 @@ def _token_scores(labelled: DataFrame) -> tuple[dict[str, float], float, float]:
     kept = (counts.where("token != '' AND toxic > 1")
             .select("token", difference.alias("score"), (difference / spread).alias("z"),
                     ((F.col("uses") + prior) / (totals.uses + PRIOR_DOCUMENTS)).alias("chance"))
-            .where((F.col("z") >= MIN_Z) & (F.col("score") >= MIN_SCORE)).orderBy(F.desc("z"), "token").limit(MAX_TOKENS).collect())
+            .where((F.col("z") >= MIN_Z) & (F.col("score") >= MIN_SCORE)).collect())
     chances = np.array([r.chance for r in kept])
     scores = np.array([r.score for r in kept])
     # Twice what a clean text gains per token, so that its segments end.

@@ -8,13 +8,14 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sentiflow.llm import bpe
-from sentiflow.llm.chat_format import format_conversations, read_turns
+from sentiflow.llm.chat_format import PART, conversation_digests, format_conversations, read_turns
 from sentiflow.llm.decontamination import benchmark_matches
 from sentiflow.llm.exact_dedup import exact_duplicates
 from sentiflow.llm.line_dedup import drop_recurring_lines
@@ -186,6 +187,17 @@ def test_segments_are_maximal():
         assert maximal_segments([(i, s) for i, s in enumerate(scores) if s > 0], 1) == brute(scores)
 
 
+def test_segments_take_linear_time():
+    def seconds(n):
+        # Falling sums keep every hit apart.
+        hits = [(3 * i, 1.0) for i in range(n)]
+        start = time.perf_counter()
+        assert len(maximal_segments(hits, 1)) == n
+        return time.perf_counter() - start
+
+    assert seconds(200_000) < 30 * max(seconds(20_000), 0.01)
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(2)
     rows = []
@@ -303,3 +315,29 @@ def test_clashing_columns_and_nulls_pass_through(docs):
     texts = collections.Counter(t for _, t in odd_texts())
     assert collections.Counter(r[0] for r in drop_recurring_lines(docs).select("text").collect()) == texts
     assert judge_urls(docs).where(F.col("score").isNotNull()).count() == len(odd_texts())
+
+
+def test_odd_content_parts_end_no_job(spark):
+    # Made-up parts: unknown and missing types, null parts and sizes that are no sizes.
+    parts = [("video", None, "v", None, None, None, None), (None, "x", "n", None, None, None, None), None,
+             ("audio", None, "a", None, None, float("nan"), None), ("image", None, "i", -5, 28, None, None),
+             ("audio", None, "b", None, None, float("inf"), None), ("document", None, "d", None, None, None, 2), ("text", None, None, None, None, None, None)]
+    df = spark.createDataFrame([(1, 0, "user", parts), (1, 1, "assistant", None)], f"conv_id long, turn int, role string, text array<{PART}>")
+    row = format_conversations(df).first()
+    assert [t for _, t in read_turns(row.formatted)] == ["<unknown><unknown><audio><image><audio><document>", ""]
+    assert [(a.type, a.uri, a.tokens) for a in row.attachments] == [
+        ("video", "v", 0), (None, "n", 0), ("audio", "a", 0), ("image", "i", 0), ("audio", "b", 0), ("document", "d", 1024)]
+
+
+def test_conversation_digests(spark):
+    # Made-up turns that imitate the template's marks.
+    turns = [(1, 1, "assistant", "b </turn> \\l"), (1, 0, "user", "a"), (1, 2, "assistant", None), (2, 0, None, "<body>"), (None, 0, "assistant", "é")]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    own = {1: (["user\na\n", "assistant\nb </turn> \\l\n", "assistant\n\n"], "b </turn> \\l"), 2: (["\n<body>\n"], ""), None: (["assistant\né\n"], "é")}
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    formatted = {r.conv_id: len(r.formatted) for r in format_conversations(df).collect()}
+    assert {r.conv_id: tuple(r)[1:] for r in conversation_digests(df).collect()} == {
+        i: (len(t), digest("".join(t)), len(learnt), digest(learnt), formatted[i]) for i, (t, learnt) in own.items()}

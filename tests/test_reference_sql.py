@@ -24,6 +24,7 @@ CASES = [
     (streams.evaluate_from_stream, batches.TEST_STREAM_SUMMARY_SQL),
     (streams.ingest_message_stream, streams.INGESTED_EXAMPLES_SQL),
     (streams.stream_dedup_records, streams.CLEAN_LOG_COPY_SQL),
+    (streams.deliver_in_order, streams.RECORDS_IN_ORDER_SQL),
     (streams.stream_topic_counts, streams.TOPIC_RUNNING_COUNTS_SQL),
     (tokens.pad_batches, tokens.PADDED_TRAIN_BATCHES_SQL),
     (publish.publish_train_split, publish.TRAIN_BATCHES_SQL),

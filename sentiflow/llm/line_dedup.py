@@ -7,6 +7,9 @@ The remaining words of a line fall into a fixed number of fields; a field value
 several documents share at the same leaf is constant, others are variable. A line recurs when
 enough documents have it, or share the same three quarters of its fields at its leaf. Documents with
 equal or nearly equal texts count as one, so what only copies of a document share stays.
+
+Most lines are alone at their leaf. So the texts are first parsed to count leaves, and only the
+lines at leaves that enough documents reach are ever saved.
 """
 
 from __future__ import annotations
@@ -22,8 +25,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sentiflow.llm.near_dedup import NO_ID, near_duplicates
+from sentiflow.llm.components import connected_components
 from sentiflow.llm.saved import saved
+from sentiflow.llm.text_sketch import nearly_equal, text_sketches
 from sentiflow.llm.words import SPACE, mix, slices, split_words
 from sentiflow.sources.tables import read_table
 
@@ -34,6 +38,9 @@ FIELDS = 8
 FIELD_BITS = 16
 FIELDS_PER_NUMBER = 64 // FIELD_BITS
 MIN_CONSTANT = 0.75
+# Keys with more than this share of all lines are looked up in a broadcast table, which
+# therefore has fewer rows than the share's inverse.
+FREQUENT = 1 / 100_000
 
 # For each number of fields, the smallest sets of them that make lines alike, as bits.
 _ALIKE = [[sum(1 << k for k in kept) for kept in combinations(range(size), ceil(MIN_CONSTANT * size))] for size in range(1, FIELDS + 1)]
@@ -123,16 +130,38 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own, place = own[line], place[line]
             first = np.zeros(len(own), bool)
             first[np.unique(template ^ mix(own.astype(np.uint64)).view(np.int64), return_index=True)[1]] = True
+            # Long lines meet at their leaf, short ones only in their exact form.
+            key = np.where(found.words[line] >= MIN_WORDS, found.leaf[line], template)
             take = pa.array(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(take), batch.column("text_hash").take(take), pa.array(place, pa.int32()),
-                 pa.array(first), pa.array(template), pa.array(found.leaf[line]), *map(pa.array, found.fields[:, line]),
+                 pa.array(first), pa.array(key), pa.array(template), pa.array(found.leaf[line]), *map(pa.array, found.fields[:, line]),
                  pa.array(found.words[line], pa.int32())],
-                ["id", "text_hash", "place", "first", "template", "leaf", "fields", "more_fields", "words"])
+                ["id", "text_hash", "place", "first", "key", "template", "leaf", "fields", "more_fields", "words"])
+
+
+def _parse_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key of each different line of a text."""
+    for lines in _parse(batches):
+        yield lines.filter(lines.column("first")).select(["key"])
+
+
+def _with_known(lines: DataFrame, column: str, known: DataFrame) -> DataFrame:
+    """The ``lines`` whose ``column`` is in ``known``, a saved table of distinct ``column, n``.
+
+    A frequent value would send all its lines to one task, so those are looked up in a broadcast
+    table, and their lines are dealt at random.
+    """
+    limit = (known.agg(F.sum("n")).first()[0] or 0) * FREQUENT
+    frequent = F.broadcast(known.where(F.col("n") > limit).select(F.col(column).alias("frequent")))
+    rare = known.where(F.col("n") <= limit).select(F.col(column).alias("rare"))
+    marked = lines.join(frequent, F.col(column) == F.col("frequent"), "left")
+    dealt = F.when(F.col("frequent").isNull(), F.col(column)).otherwise(F.xxhash64("id", "text_hash", "place"))
+    return marked.join(rare, dealt == F.col("rare"), "left").where("frequent IS NOT NULL OR rare IS NOT NULL").select(*lines.columns)
 
 
 def _candidates(lines: DataFrame, min_documents: int) -> DataFrame:
-    """``template, shape`` of the lines that enough rows have, copies included.
+    """``template, n, shape`` of the lines that enough rows have, copies included, ``n`` being the number of rows.
 
     ``shape`` is a constant part that a template shares with others, and it can have several;
     one row without a shape says that the template itself is frequent.
@@ -140,7 +169,7 @@ def _candidates(lines: DataFrame, min_documents: int) -> DataFrame:
     kinds = lines.where("first").groupBy("template").agg(
         F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("leaf", "fields", "more_fields", "words")))
     kinds = saved(kinds, "line-templates")
-    exact = kinds.where(F.col("n") >= min_documents).select("template", F.lit(None).cast("long").alias("shape"))
+    exact = kinds.where(F.col("n") >= min_documents).select("template", "n", F.lit(None).cast("long").alias("shape"))
     long = kinds.where(F.col("words") >= MIN_WORDS)
     leaves = long.groupBy("leaf").agg(F.sum("n").alias("n"), F.min("n").alias("least"))
     leaves = leaves.where((F.col("n") >= min_documents) & (F.col("least") < min_documents)).select("leaf")
@@ -161,7 +190,7 @@ def _candidates(lines: DataFrame, min_documents: int) -> DataFrame:
     # A shape of a single template says no more than the template.
     shared = general.groupBy("shape").agg(F.sum("n").alias("shared"), F.count("*").alias("templates")).where(
         (F.col("shared") >= min_documents) & (F.col("templates") > 1))
-    return exact.unionByName(general.join(shared, "shape").select("template", "shape"))
+    return exact.unionByName(general.join(shared, "shape").select("template", "n", "shape"))
 
 
 def _same_row(other: str) -> Column:
@@ -169,12 +198,23 @@ def _same_row(other: str) -> Column:
 
 
 def _text_groups(texts: DataFrame, marked: DataFrame) -> DataFrame:
-    """``group_id, group_hash, group``: one row for each text with marked lines. Nearly equal texts share a ``group``."""
+    """``group_id, group_hash, group``: one row for each text with marked lines. Nearly equal texts share a ``group``.
+
+    Their similarity is estimated from sketches, so no text is shuffled. Each text is compared with
+    the first and the last one of every bucket that it shares with others.
+    """
     own = saved(marked.groupBy(F.col("text_hash").alias("group_hash")).agg(F.min("id").alias("group_id")), "marked-texts")
-    number = F.col("group_hash").bitwiseAND(F.lit(NO_ID - 1))
-    near = near_duplicates(texts.join(own, _same_row("group")).select(number.alias("number"), "text"), "number")
-    near = near.select(F.col("doc_id").alias("number"), F.col("component_id").alias("group")).distinct()
-    return own.withColumn("number", number).join(near, "number").drop("number")
+    sketches = saved(text_sketches(texts).join(own, _same_row("group"))
+                     .select(F.col("text_hash").alias("node"), "sketch", "bands").dropDuplicates(["node"]), "text-sketches")
+    buckets = sketches.select("node", F.explode("bands").alias("bucket"))
+    ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    pairs = (buckets.join(ends, "bucket").select("node", F.explode(F.array("low", "high")).alias("other"))
+             .where("node != other").distinct())
+    other = sketches.select(F.col("node").alias("other"), F.col("sketch").alias("other_sketch"))
+    links = pairs.join(sketches.select("node", "sketch"), "node").join(other, "other").where(nearly_equal("sketch", "other_sketch"))
+    found = connected_components(links.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    return own.join(found, F.col("node") == F.col("group_hash"), "left").select(
+        "group_id", "group_hash", F.coalesce("component", "group_hash").alias("group"))
 
 
 def _recurring(marked: DataFrame, groups: DataFrame, candidates: DataFrame, min_documents: int) -> DataFrame:
@@ -225,19 +265,23 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The input's rows as ``record``, with ``text`` (without recurring lines) and ``n_dropped``.
 
     A line recurs when at least ``min_documents`` documents have its template; A to Z count
-    as small letters. Rows with equal or nearly equal texts (:func:`near_duplicates`) count as
-    one document. Null and empty texts stay as they are. An empty table gives an empty result.
+    as small letters. Rows with equal or nearly equal texts (about 80 % of their runs of five
+    words in common) count as one document. Null and empty texts stay as they are. An empty table gives an empty result.
     """
     rows = docs.select(F.struct("*").alias("record"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("text_hash", "long").add("place", "integer").add("first", "boolean")
-    schema = schema.add("template", "long").add("leaf", "long").add("fields", "long").add("more_fields", "long").add("words", "integer")
-    lines = saved(texts.where("text is not null").mapInArrow(_parse, schema), "lines")
+    schema = schema.add("key", "long").add("template", "long").add("leaf", "long").add("fields", "long").add("more_fields", "long").add("words", "integer")
+    filled = texts.where("text is not null")
+    keys = saved(filled.mapInArrow(_parse_keys, "key long").groupBy("key").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= min_documents), "line-keys")
+    lines = saved(_with_known(filled.mapInArrow(_parse, schema), "key", keys).drop("key"), "lines")
     candidates = saved(_candidates(lines, min_documents), "line-candidates")
-    marked = saved(lines.join(candidates.select("template").distinct(), "template").select("id", "text_hash", "place", "template"),
-                   "marked-lines")
+    templates = saved(candidates.select("template", "n").distinct(), "line-candidates")
+    marked = saved(_with_known(lines.select("id", "text_hash", "place", "template"), "template", templates), "marked-lines")
     recurring = _recurring(marked, _text_groups(texts, marked), candidates, min_documents)
-    marks = (marked.join(recurring, "template").groupBy("id", "text_hash")
+    recurring = saved(recurring.join(templates, "template"), "recurring-lines")
+    marks = (_with_known(marked, "template", recurring).groupBy("id", "text_hash")
              .agg(F.collect_set("place").alias("places")).withColumnsRenamed({"id": "mark_id", "text_hash": "mark_hash"}))
 
     @F.arrow_udf("struct<text:string,n_dropped:int>")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+import json
 import os
 import re
 
@@ -16,7 +17,7 @@ from sentiflow.sources import tables
 from sentiflow.sources.example_store import merge_examples, read_examples
 from sentiflow.sources.model_store import load_model, save_model
 from sentiflow.sources.predictions import write_predictions_csv
-from sentiflow.sources.split_json import read_split_json, split_json_rejects
+from sentiflow.sources.split_json import _line_elements, read_split_json, split_json_rejects
 
 
 def test_split_file_keeps_order_and_rejects_bad_elements(spark, scratch):
@@ -36,6 +37,32 @@ def test_split_file_keeps_order_and_rejects_bad_elements(spark, scratch):
     assert rej == {2: "not_object", 3: "bad_label_id"}
 
 
+def test_split_file_reads_alike_in_every_layout(spark, scratch):
+    # Made-up examples, some of them odd: text like an array's parts, nested arrays, nulls.
+    elements = [json.dumps({"Sentence": f'{i} ],[ " , {{', "Encoded_sentiment": i % 3}) for i in range(3000)]
+    elements[7:10] = ["null", "[1, 2]", '"],"']
+    layouts = {"trailing": "[\n" + ",\n".join(elements) + "\n]\n", "leading": "[" + "\n,".join(elements) + "]",
+               "one_line": "[" + ", ".join(elements) + "]", "two_a_line": "[" + ",\n".join(map(",".join, zip(elements[::2], elements[1::2]))) + "]",
+               "broken": "[\n" + "\n".join(elements) + "\n]", "empty": "[]", "nothing": "", "nested": "[\n[\n1,\n2\n]\n]"}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, body in layouts.items():
+            path = os.path.join(scratch, f"{name} 1.json")
+            with open(path, "w", encoding="utf-8") as f:
+                f.write(body)
+            got = [tuple(r) for r in read_split_json(spark, path).orderBy("position").collect()]
+            bad = {r.position: r.reason for r in split_json_rejects(spark, path).collect()}
+            if name in ("trailing", "leading", "one_line", "two_a_line"):
+                assert got == [(i, f'{i} ],[ " , {{', None, i % 3) for i in range(3000) if i not in (7, 8, 9)], name
+                assert bad == dict.fromkeys((7, 8, 9), "not_object"), name
+            else:
+                assert (got, len(bad)) == ([], int(name == "nested")), name
+        # Lines of a file with one element each are read by many tasks.
+        assert _line_elements(spark, os.path.join(scratch, "leading 1.json")).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_json_lines_round_trip(spark, odd):
     out = publish.export_examples_json(spark, odd)
     d = ex.select_split(ex.distinct_examples(tables.feedback(spark, odd)), "test").select(*out.columns)

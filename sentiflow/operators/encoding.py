@@ -3,9 +3,9 @@
 The sequence of a text is the start id, the vocabulary id of each of its first
 30 tokens (the unknown id when no vocabulary entry has exactly that text) and
 the end id. Lookups are a broadcast hash join against the vocabulary, whose
-size is bounded by the model and checked before broadcasting; the join keeps
-the input's partitioning, so regrouping by example needs no extra shuffle when
-the input is already partitioned by its keys.
+size is checked before broadcasting; the join keeps the input's partitioning, so
+regrouping by example needs no extra shuffle when the input is already
+partitioned by its keys. A larger vocabulary is shuffled, but for frequent words.
 """
 
 from __future__ import annotations
@@ -16,18 +16,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sentiflow.functions.text import all_tokens, head_tokens
-from sentiflow.session import broadcast_if_small
+from sentiflow.operators.lookups import Lookup
 from sentiflow.settings import END_ID, MAX_TOKENS, PAD_ID, START_ID, UNK_ID
 
 
-def vocab_lookup(vocab: DataFrame) -> DataFrame:
-    """``(token, token_id)`` of the vocabulary, broadcast when its size allows."""
-    return broadcast_if_small(vocab.select(F.col("token").alias("_tok"),
-                                           F.col("token_id").alias("_vid")))
+def vocab_lookup(vocab: DataFrame) -> Lookup:
+    """``(_tok, _vid)``: the tokens of the vocabulary and their ids."""
+    return Lookup.of(vocab.select(F.col("token").alias("_tok"), F.col("token_id").alias("_vid")))
 
 
 def explode_sequence(df: DataFrame, vocab: DataFrame, text: str = "text",
-                     max_tokens: int = MAX_TOKENS, lookup: DataFrame | None = None) -> DataFrame:
+                     max_tokens: int = MAX_TOKENS, lookup: Lookup | None = None) -> DataFrame:
     """One row per sequence element: all input columns plus ``seq_pos`` and ``token_id``.
 
     Null text is read as empty and gives the sequence ``[start, end]``.
@@ -42,7 +41,7 @@ def explode_sequence(df: DataFrame, vocab: DataFrame, text: str = "text",
     )
     exploded = df.select("*", F.posexplode(framed).alias("seq_pos", "_el"))
     exploded = exploded.withColumn("_tok", F.col("_el.tok")).withColumn("_sid", F.col("_el.sid"))
-    joined = exploded.join(lookup if lookup is not None else vocab_lookup(vocab), on="_tok", how="left")
+    joined = (lookup if lookup is not None else vocab_lookup(vocab)).join(exploded, ["_tok"])
     return (joined.withColumn("token_id", F.coalesce(F.col("_sid"), F.col("_vid"), F.lit(UNK_ID)))
             .drop("_el", "_tok", "_sid", "_vid"))
 

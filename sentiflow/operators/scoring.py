@@ -5,6 +5,7 @@ means weight 0. The logit of class k is the sum of the weights of (id, k) over
 the id sequence of the text. Scoring explodes the sequence, looks up ids and
 weights with broadcast hash joins against the (model-sized, checked) tables and
 sums per example, all inside one stage when the input is partitioned by its keys.
+Tables too large to broadcast are shuffled, but for frequent tokens.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sentiflow.operators.encoding import explode_sequence, vocab_lookup
-from sentiflow.session import broadcast_if_small
+from sentiflow.operators.lookups import Lookup
 from sentiflow.settings import MAX_TOKENS, NUM_CLASSES
 
 
@@ -47,7 +48,8 @@ class ModelLookups:
         self.model_ids = list(model_ids)
         self.num_classes = num_classes
         self.tokens = vocab_lookup(vocab)
-        self.weights = broadcast_if_small(wide_weights(weights, self.model_ids, num_classes))
+        table = wide_weights(weights, self.model_ids, num_classes)
+        self.weights = Lookup.of(table.drop("model_id") if len(self.model_ids) == 1 else table)
 
 
 def score_text(df: DataFrame, vocab: DataFrame, weights: DataFrame, keys: Sequence[str],
@@ -64,16 +66,14 @@ def score_text(df: DataFrame, vocab: DataFrame, weights: DataFrame, keys: Sequen
     if lookups is None:
         lookups = ModelLookups(vocab, weights, model_ids, num_classes)
     seq = explode_sequence(df.select(*keys, text), vocab, text, max_tokens, lookup=lookups.tokens)
-    table = lookups.weights
     if len(model_ids) == 1:
-        table = table.drop("model_id")
-        joined = seq.join(table, on="token_id", how="left")
+        joined = lookups.weights.join(seq, ["token_id"])
         group = keys
     else:
         # Every sequence element meets every model, also where a model lacks the token.
         models = F.array(*[F.lit(m) for m in model_ids])
         seq = seq.withColumn("model_id", F.explode(models))
-        joined = seq.join(table, on=["model_id", "token_id"], how="left")
+        joined = lookups.weights.join(seq, ["model_id", "token_id"])
         group = [*keys, "model_id"]
     sums = [F.sum(F.coalesce(F.col(f"_w_{k}"), F.lit(0.0))).alias(f"logit_{k}")
             for k in range(num_classes)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sentiflow.operators import examples as ex
 from sentiflow.operators.scoring import cross_entropy, logit_cols, predicted_class, score_text
+from sentiflow.operators.training import fit_table_adam
 from sentiflow.plans import models, streams
 from sentiflow.sources import tables
 from sentiflow.sources.tables import MESSAGES_SCHEMA
@@ -67,7 +68,6 @@ def test_stream_fit_improves_the_start_model(spark, sf001, scratch):
 
 
 def test_table_adam_steps_match_numpy(spark):
-    from sentiflow.operators.training import fit_table_adam
     # Made-up encoded examples: id sequences with repeats, one per label.
     rows = [(1, 0, [0, 5, 5, 7, 2]), (2, 1, [0, 6, 2]), (3, 2, [0, 7, 3, 2]), (4, 0, [0, 5, 2]),
             (5, 2, [0, 3, 3, 3, 2]), (6, 1, [0, 4, 6, 2]), (7, 0, [0, 2])]
@@ -100,6 +100,18 @@ def test_table_adam_steps_match_numpy(spark):
     assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
 
 
+def test_table_adam_goes_on_until_the_loss_stops_falling(spark):
+    # Made-up encoded examples that the ids 5, 6 and 7 tell apart.
+    rows = [(i, i % 3, [0, 5 + i % 3, 2]) for i in range(30)]
+    enc = spark.createDataFrame(rows, "example_id long, label_id int, input_ids array<int>")
+    _, log = fit_table_adam(spark, enc, np.zeros((8, 3)), steps_per_epoch=1, epochs=12, lr=0.5, warmup=0, tolerance=0.3)
+    losses = [entry[5] for entry in log]
+    falls = [b < a * 0.7 for a, b in zip(losses, losses[1:])]
+    assert 1 < len(log) < 12 and all(falls[:-1]) and not falls[-1]
+    _, log = fit_table_adam(spark, enc.limit(0), np.zeros((8, 3)), steps_per_epoch=1, epochs=3, lr=0.5, warmup=0, tolerance=0.3)
+    assert [entry[3] for entry in log] == [0, 0]
+
+
 def test_table_adam_beats_majority(spark, sf001):
     w = models.train_table_adam(spark, sf001)
     assert _accuracy(spark, sf001, w, "table-adam") >= _majority_share(spark, sf001) + 0.1

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sentiflow.operators import examples as ex
 from sentiflow.operators import metrics
+from sentiflow.operators.pipeline_stage import TextClassifier
 from sentiflow.operators.scoring import (confidence, logit_cols, predicted_class, score_text,
                                          softmax_cols, top_two_margin)
 from sentiflow.session import run_dir
@@ -76,6 +79,21 @@ def score_examples(spark: SparkSession, tables_dir: str, model_id: str = EVAL_MO
     return scored.select("example_id", *logit_cols(), *softmax_cols(logit_cols()), "pred")
 
 
+def classify_with_saved_pipeline(spark: SparkSession, tables_dir: str, model_id: str = EVAL_MODEL,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Save a model as a Spark ML pipeline, load it back and classify every distinct example with it.
+
+    The pipeline has all it needs to run elsewhere: a step that trims the comments, the vocabulary and the
+    weights. Columns: example_id, logit_0 to logit_2, pred.
+    """
+    out_dir = out_dir or run_dir(spark, "classifier-pipeline")
+    weights = tables.weights(spark, tables_dir).filter(F.col("model_id") == model_id)
+    trim = SQLTransformer(statement="SELECT *, trim(text) AS comment FROM __THIS__")
+    PipelineModel([trim, TextClassifier(tables.vocab(spark, tables_dir), weights, inputCol="comment")]).write().save(out_dir)
+    examples = ex.distinct_examples(tables.feedback(spark, tables_dir)).select("example_id", "text")
+    return PipelineModel.load(out_dir).transform(examples).select("example_id", *logit_cols(), "pred")
+
+
 def calibration_bins(spark: SparkSession, tables_dir: str, model_id: str = EVAL_MODEL,
                      split: str = "test", n_bins: int = 10) -> DataFrame:
     """Confidence against accuracy in equal-width probability bins.
@@ -261,6 +279,10 @@ SELECT example_id, l0 AS logit_0, l1 AS logit_1, l2 AS logit_2,
 FROM scored
 """
 
+SAVED_PIPELINE_SCORES_SQL = scored_examples_cte("true", _EVAL_MODEL) + """
+SELECT example_id, l0 AS logit_0, l1 AS logit_1, l2 AS logit_2, pred FROM scored
+"""
+
 TEST_LOW_CONFIDENCE_SQL = scored_examples_cte("split = 'test'", _EVAL_MODEL) + """,
 c AS (SELECT *, exp([l0, l1, l2][pred + 1]) / (exp(l0) + exp(l1) + exp(l2)) AS confidence,
              list_sort([l0, l1, l2], 'DESC') AS s FROM scored)

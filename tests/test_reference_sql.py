@@ -64,6 +64,7 @@ CASES = [
     (evaluation.calibration_bins, evaluation.TEST_CALIBRATION_SQL),
     (evaluation.evaluate_feedback_split, evaluation.TEST_CLASS_REPORT_SQL),
     (evaluation.score_examples, evaluation.ALL_EXAMPLE_SCORES_SQL),
+    (evaluation.classify_with_saved_pipeline, evaluation.SAVED_PIPELINE_SCORES_SQL),
     (evaluation.low_confidence_examples, evaluation.TEST_LOW_CONFIDENCE_SQL),
     (evaluation.model_agreement, evaluation.TEST_MODEL_AGREEMENT_SQL),
     (evaluation.compare_models_on_split, evaluation.VAL_MODEL_RANKING_SQL),

@@ -8,6 +8,8 @@ even a heavily repeated id costs one row per map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def check_reason(df: DataFrame) -> DataFrame:
 
 
 def project_examples(df: DataFrame, text: str = "Sentence", label: str = "Sentiment",
-                     label_id: str = "Encoded_sentiment") -> DataFrame:
-    """Keep the three example fields of an export under their common names."""
-    return df.select(F.col(text).alias("text"), F.col(label).alias("label"),
+                     label_id: str = "Encoded_sentiment", keep: Sequence[str] = ()) -> DataFrame:
+    """The three example fields of an export under their common names, after the columns to ``keep``."""
+    return df.select(*keep, F.col(text).alias("text"), F.col(label).alias("label"),
                      F.col(label_id).alias("label_id"))

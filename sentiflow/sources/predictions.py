@@ -10,10 +10,10 @@ def write_predictions_csv(df: DataFrame, path: str, index: str = "row_idx", file
     """Write ``(index, gt, pred)`` as CSV whose header is ``,gt,pred``.
 
     Rows are range-partitioned on the index and sorted inside each file, so the
-    files in name order hold the rows in index order; each file has the header.
+    files in name order hold the rows in index order; each file has the header. Without
+    ``files`` their number follows the amount of data.
     """
     out = df.select(F.col(index).alias(""), "gt", "pred")
-    if files:
-        out = out.repartitionByRange(files, F.col(""))
+    out = out.repartitionByRange(files, F.col("")) if files else out.repartitionByRange(F.col(""))
     (out.sortWithinPartitions(F.col("")).write.mode("errorifexists")
      .option("header", True).option("emptyValue", "").csv(path))

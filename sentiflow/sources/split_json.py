@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sentiflow.operators.examples import project_examples
 from sentiflow.session import broadcast_if_small
 
-SPLIT_FIELDS = {"text": "Sentence", "label": "Sentiment", "label_id": "Encoded_sentiment"}
+# Text, label and class id as split files name them, with their types.
+SPLIT_FIELDS = {"Sentence": "string", "Sentiment": "string", "Encoded_sentiment": "int"}
 
 REJECT_NOT_OBJECT = "not_object"
 REJECT_BAD_LABEL_ID = "bad_label_id"
@@ -75,7 +77,7 @@ def _checked(spark: SparkSession, path: str) -> DataFrame:
     el = _elements(spark, path).withColumn("_v", F.try_parse_json("raw"))
     v = F.col("_v")
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    lid = F.variant_get(v, f"$.{SPLIT_FIELDS['label_id']}", "variant")
+    lid = F.variant_get(v, "$.Encoded_sentiment", "variant")
     lid_ok = (lid.isNull() | F.is_variant_null(lid)
               | ((F.schema_of_variant(lid) == "BIGINT") & F.try_variant_get(lid, "$", "int").isNotNull()))
     reason = (F.when(~is_object, F.lit(REJECT_NOT_OBJECT))
@@ -91,13 +93,8 @@ def read_split_json(spark: SparkSession, path: str) -> DataFrame:
     :func:`split_json_rejects` lists them.
     """
     c = _checked(spark, path).filter(F.col("reason").isNull())
-    v = F.col("_v")
-    return c.select(
-        F.col("position").cast("long"),
-        F.try_variant_get(v, f"$.{SPLIT_FIELDS['text']}", "string").alias("text"),
-        F.try_variant_get(v, f"$.{SPLIT_FIELDS['label']}", "string").alias("label"),
-        F.try_variant_get(v, f"$.{SPLIT_FIELDS['label_id']}", "int").alias("label_id"),
-    )
+    fields = [F.try_variant_get("_v", f"$.{name}", kind).alias(name) for name, kind in SPLIT_FIELDS.items()]
+    return project_examples(c.select(F.col("position").cast("long"), *fields), *SPLIT_FIELDS, keep=["position"])
 
 
 def split_json_rejects(spark: SparkSession, path: str) -> DataFrame:

@@ -140,3 +140,14 @@ def test_predictions_csv_header(spark, scratch):
     lines = open(files[0]).read().splitlines()
     assert lines[0] == ",gt,pred"
     assert lines[1:4] == ["0,0,1", "1,1,2", "2,2,0"]
+
+
+def test_prediction_files_in_name_order_hold_the_rows_in_index_order(spark, scratch):
+    df = spark.range(5000).select((4999 - F.col("id")).alias("row_idx"), (F.col("id") % 3).alias("gt"), F.lit(1).alias("pred")).repartition(7)
+    for name, files in (("four", 4), ("any", None)):
+        write_predictions_csv(df, f"{scratch}/{name}", files=files)
+        parts = sorted(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".csv"))
+        assert files is None or len(parts) == files
+        lines = [open(f"{scratch}/{name}/{f}", encoding="utf-8").read().splitlines() for f in parts]
+        assert all(own[0] == ",gt,pred" for own in lines)
+        assert [int(row.split(",")[0]) for own in lines for row in own[1:]] == list(range(5000))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sentiflow.llm import lexicon
 from sentiflow.llm.exact_dedup import misra_gries
 from sentiflow.llm.saved import saved
+from sentiflow.llm.words import distinct_words
 from sentiflow.session import run_dir
 from sentiflow.sources.tables import read_table
 
@@ -174,7 +175,7 @@ class Encoder:
         """The ids of each text."""
         split = [self.bpe.words(t) for t in texts]
         n_words = np.array([len(w) for w in split], np.int64)
-        code, distinct = pd.factorize(np.array([w for s in split for w in s], dtype=object))
+        code, distinct = distinct_words([w for s in split for w in s])
         number = lexicon.find(*self.arcs, [w.encode() for w in distinct])
         unseen = np.flatnonzero(number < 0)
         merged, merged_size = self.merge([distinct[i] for i in unseen])

@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ from tiktoken import Encoding
 
 from sentiflow.llm.bpe import TOKENIZER_FILE, ByteBpe
 from sentiflow.llm.saved import saved
-from sentiflow.llm.words import slices
+from sentiflow.llm.words import distinct_words, slices
 from sentiflow.sources.tables import read_table
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
@@ -122,15 +121,18 @@ class Aligner:
     def tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces by both tokenizers, one after another, and which pieces lack tokens because the bytes differ."""
         bad = np.zeros(len(pieces), bool)
-        starts = range(0, len(pieces), JOINED_PIECES)
-        joined = [" ".join(pieces[i:i + JOINED_PIECES]) for i in starts]
+        # White space at the end of a piece would form tokens with the space that joins it to the next one.
+        open_ends = [i for i, t in enumerate(pieces[:-1], 1) if t[-1].isspace()]
+        starts = sorted({*range(0, len(pieces), JOINED_PIECES), *open_ends})
+        ends = [*starts, len(pieces)][1:]
+        joined = [" ".join(pieces[i:j]) for i, j in zip(starts, ends, strict=True)]
         first, second = self._tokens(joined)
-        for k, i in enumerate(starts):
+        for k, (i, j) in enumerate(zip(starts, ends, strict=True)):
             if not self._same_bytes(joined[k], first[k], second[k]):
-                own = pieces[i:i + JOINED_PIECES]
+                own = pieces[i:j]
                 found = list(zip(*self._tokens(own), strict=True))
                 good = [self._same_bytes(t, *ids) for t, ids in zip(own, found, strict=True)]
-                bad[i:i + len(own)] = ~np.array(good)
+                bad[i:j] = ~np.array(good)
                 first[k], second[k] = ([t for ids, g in zip(found, good, strict=True) if g for t in ids[side]] for side in (0, 1))
         return *(np.fromiter(chain.from_iterable(ids), np.int64) for ids in (first, second)), bad
 
@@ -175,9 +177,9 @@ class Aligner:
     def align(self, texts: list[str | None]) -> list[pa.Array]:
         """The columns of :data:`ALIGNED` for each text."""
         split = [_CUT.split(t) if t else [] for t in texts]
-        code, distinct = pd.factorize(np.array(list(chain.from_iterable(split)), dtype=object))
+        code, distinct = distinct_words(list(chain.from_iterable(split)))
         doc = np.repeat(np.arange(len(texts)), np.array([len(s) for s in split], np.int64))
-        known = self.pieces(list(distinct))
+        known = self.pieces(distinct)
         bad = np.zeros(len(texts), bool)
         bad[doc[known.bad[code]]] = True
         code, doc = code[~bad[doc]], doc[~bad[doc]]

@@ -89,6 +89,15 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = SPACE) -> tuple[np.nda
     return words.hashes, words.at
 
 
+def distinct_words(words: list[str]) -> tuple[np.ndarray, list[str]]:
+    """The place of each word among the distinct ones, and these in the order in which they appear.
+
+    Unlike with ``pandas.factorize``, words that are equal up to a NUL character are told apart.
+    """
+    found = pa.array(words, pa.large_string()).dictionary_encode()
+    return found.indices.to_numpy().astype(np.int64), found.dictionary.to_pylist()
+
+
 def slices(batch: pa.RecordBatch | pa.Array, texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator:
     """``batch`` in slices whose ``texts`` have at most ``max_bytes``, or of a single row."""
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from sentiflow.llm import turn_repair
 from sentiflow.llm.host_rules import host_rates, judge_by_host, rules
 from sentiflow.llm.saved import saved
-from sentiflow.llm.token_alignment import align_documents, align_tokens, link_counts, read_tokenizer_pair, with_link_sums
+from sentiflow.llm.token_alignment import Aligner, align_documents, align_tokens, link_counts, read_tokenizer_pair, with_link_sums
 from sentiflow.llm.turn_repair import NEXT, Repair, Turn, repair_conversations, repair_report
 
 # Columns whose names the jobs use themselves.
@@ -96,6 +96,15 @@ def test_alignment_equals_the_tokenizers_libraries(spark, docs):
     assert found[9][0] == 0 and found[11][0] > 0
 
 
+def test_texts_aligned_together_stay_apart():
+    # Made-up texts: white space at the end of one and the start of the next, and words that are equal up to a NUL character.
+    texts = ["ends in spaces  ", " starts with one", " ", "  x", "line\n", "\n line", "a", "a\0t", "a\0", "\0", "a\0t a"]
+    n_first, n_second, n_groups, n_links, groups, *_ = (c.to_pylist() for c in Aligner(read_tokenizer_pair(*tokenizer_paths())).align(texts))
+    expected = [(a, b, len(g), links.total(), ";".join(",".join(map(str, i)) + "|" + ",".join(map(str, j)) for i, j in g))
+                for a, b, g, links in expected_alignment(texts)[0]]
+    assert list(zip(n_first, n_second, n_groups, n_links, groups, strict=True)) == expected
+
+
 def test_alignment_of_tables(spark, sf0001, nothing):
     rows = align_documents(spark, sf0001).collect()
     assert len({r.doc_id for r in rows}) == len(rows) == spark.read.parquet(f"{sf0001}/documents.parquet").count()

@@ -8,8 +8,9 @@ several documents share at the same leaf is constant, others are variable. A lin
 enough documents have it, or share the same three quarters of its fields at its leaf. Documents with
 equal or nearly equal texts count as one, so what only copies of a document share stays.
 
-Most lines are alone at their leaf. So the texts are first parsed to count leaves, and only the
-lines at leaves that enough documents reach are ever saved.
+Most lines are alone at their leaf. So the texts are first parsed to count leaves, and of the lines
+at leaves that too few documents reach, all but a few are dropped where they are parsed. Those few
+have no effect, since each template is counted again.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sentiflow.llm.components import connected_components
+from sentiflow.llm.key_filter import key_filter, may_have, possible_matches
 from sentiflow.llm.saved import saved
 from sentiflow.llm.text_sketch import nearly_equal, text_sketches
 from sentiflow.llm.words import SPACE, mix, slices, split_words
@@ -204,7 +206,7 @@ def _text_groups(texts: DataFrame, marked: DataFrame) -> DataFrame:
     the first and the last one of every bucket that it shares with others.
     """
     own = saved(marked.groupBy(F.col("text_hash").alias("group_hash")).agg(F.min("id").alias("group_id")), "marked-texts")
-    sketches = saved(text_sketches(texts).join(own, _same_row("group"))
+    sketches = saved(text_sketches(texts, key_filter(own, "group_hash")).join(own, _same_row("group"))
                      .select(F.col("text_hash").alias("node"), "sketch", "bands").dropDuplicates(["node"]), "text-sketches")
     buckets = sketches.select("node", F.explode("bands").alias("bucket"))
     ends = buckets.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
@@ -271,17 +273,23 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.struct("*").alias("record"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     schema = T.StructType([rows.schema["id"]]).add("text_hash", "long").add("place", "integer").add("first", "boolean")
-    schema = schema.add("key", "long").add("template", "long").add("leaf", "long").add("fields", "long").add("more_fields", "long").add("words", "integer")
+    schema = schema.add("template", "long").add("leaf", "long").add("fields", "long").add("more_fields", "long").add("words", "integer")
     filled = texts.where("text is not null")
     keys = saved(filled.mapInArrow(_parse_keys, "key long").groupBy("key").agg(F.count("*").alias("n"))
                  .where(F.col("n") >= min_documents), "line-keys")
-    lines = saved(_with_known(filled.mapInArrow(_parse, schema), "key", keys).drop("key"), "lines")
+    known = key_filter(keys, "key")
+
+    def parse_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _parse(batches):
+            yield found.filter(may_have(known, found.column("key"))).drop_columns(["key"])
+
+    lines = saved(filled.mapInArrow(parse_known, schema), "lines")
     candidates = saved(_candidates(lines, min_documents), "line-candidates")
     templates = saved(candidates.select("template", "n").distinct(), "line-candidates")
     marked = saved(_with_known(lines.select("id", "text_hash", "place", "template"), "template", templates), "marked-lines")
     recurring = _recurring(marked, _text_groups(texts, marked), candidates, min_documents)
     recurring = saved(recurring.join(templates, "template"), "recurring-lines")
-    marks = (_with_known(marked, "template", recurring).groupBy("id", "text_hash")
+    marks = (_with_known(possible_matches(marked, "template", recurring), "template", recurring).groupBy("id", "text_hash")
              .agg(F.collect_set("place").alias("places")).withColumnsRenamed({"id": "mark_id", "text_hash": "mark_hash"}))
 
     @F.arrow_udf("struct<text:string,n_dropped:int>")

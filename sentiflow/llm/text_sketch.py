@@ -6,10 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sentiflow.llm.key_filter import may_have
 from sentiflow.llm.words import mix, slices, word_hashes
 
 RUN_WORDS = 5
@@ -46,8 +48,8 @@ def sketch_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.take_along_axis(twice, place, axis=1).astype(np.uint16), runs > 0
 
 
-def text_sketches(texts: DataFrame) -> DataFrame:
-    """``id, text_hash, sketch, bands`` of each row of ``id, text_hash, text``.
+def text_sketches(texts: DataFrame, wanted: Broadcast | None = None) -> DataFrame:
+    """``id, text_hash, sketch, bands`` of each row of ``id, text_hash, text``, or of those whose hash may be in the filter ``wanted``.
 
     Texts that are at least 80 % alike share one of their ``bands`` but for one pair in ten thousand.
     Null texts and those of fewer than five words have no bands.
@@ -55,6 +57,8 @@ def text_sketches(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            if wanted is not None:
+                whole = whole.filter(may_have(wanted, whole.column("text_hash")))
             for batch in slices(whole, whole.column("text")):
                 sketches, known = sketch_texts(batch.column("text"))
                 h = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (len(sketches), BANDS))

@@ -9,14 +9,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from sentiflow.functions.subwords import PieceTree, piece_ids
 from sentiflow.operators import examples as ex
-from sentiflow.operators import wide_models
+from sentiflow.operators import example_blocks, wide_models
 from sentiflow.operators.scoring import predicted_class
-from sentiflow.operators.training import AdamState
-from sentiflow.operators.wide_models import adam_step, feature_logits, start_table, word_pair_counts
+from sentiflow.operators.training import AdamState, warmup_decay_rate
+from sentiflow.operators.wide_models import adam_step, feature_logits, fit_word_pairs, start_table, word_pair_counts
 from sentiflow.plans import models, tokens
 from sentiflow.session import written
 from sentiflow.sources import tables
@@ -50,6 +51,34 @@ def test_steps_equal_dense_adam(spark, monkeypatch):
     assert np.allclose([rows[f] for f in names], dense.weights, atol=1e-9) and len(rows) == len(names)
 
 
+def test_blocks_fit_the_weights_of_joined_steps(spark, monkeypatch):
+    monkeypatch.setattr(example_blocks, "BLOCK_EXAMPLES", 1)
+    texts = TEXTS * 2 + [("film noir", 0)]
+    examples = spark.createDataFrame([(i, t, k) for i, (t, k) in enumerate(texts)], "example_id long, text string, label_id int")
+    counts = written(word_pair_counts(examples, ["example_id", "label_id"]), "counts")
+    table, n_rows = written(start_table(counts), "table"), counts.count()
+    for step in (1, 2, 3):
+        table = written(adam_step(counts, table, step, warmup_decay_rate(step, 4, 0.3, 1), n_rows, len(texts)), "table")
+    expected = {r.feature: (r.uses, r.w_0, r.w_1, r.w_2) for r in table.collect()}
+    found = fit_word_pairs(examples, 3, 0.3).collect()
+    assert len(found) == len(expected)
+    assert all(np.allclose(expected[r.feature], (r.uses, r.w_0, r.w_1, r.w_2), atol=1e-9) for r in found)
+    assert fit_word_pairs(examples.limit(0), 3, 0.3).count() == 0
+
+
+def test_only_shared_features_leave_their_block():
+    rows = pa.table({"block": [1, 1], "label_id": pa.array([0, 2], pa.int32()), "words": [["good", "film", "good"], []]})
+    packed = example_blocks.pack_examples(rows).to_pylist()[0]
+    assert dict(zip(packed["features"], packed["uses"], strict=True)) == {"": 2, "good": 1, "film": 1, "good film": 1, "film good": 1}
+    # Block 0 has the empty feature and "good" too.
+    shared = [packed["features"].index(f) for f in ("", "good")]
+    links = np.array(shared).tobytes(), np.array([0, 5]).tobytes()
+    block = example_blocks.start_block(((packed["labels"], packed["lengths"], packed["columns"], 5), links), 2, 3, 2)
+    sent = {part: (ids.tolist(), g.tolist()) for part, (_, ids, g) in example_blocks.sent_gradients((1, block))}
+    assert sent.keys() == {0, 1} and sent[0][0] == [0] and sent[1][0] == [5]
+    assert np.allclose(sent[0][1], [[-1 / 6, 1 / 3]]) and np.allclose(sent[1][1], [[-2 / 3, 1 / 3]])
+
+
 def test_word_pair_model_beats_the_majority(spark, sf001):
     model = models.train_word_pair_model(spark, sf001)
     train = ex.labelled_examples(ex.select_split(tables.feedback(spark, sf001), "train"))
